@@ -1,0 +1,86 @@
+"""A table published as read-only SQLite files, for lookups where no keyed service is at hand."""
+
+import math
+import os
+import sqlite3
+import uuid
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from functools import partial
+from itertools import batched
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.plans.sizing import estimated_bytes
+from tallymill.sources.folders import mounted_path
+
+_INPUT_BYTES_PER_SHARD = 2 << 20
+# A reader may have every shard open, so this stays well below the usual limit on open files.
+_MAX_SHARDS = 256
+_KEYS_PER_STATEMENT = 900
+
+
+class LookupFiles:
+    """A connection to published files; a shard is opened when a key first needs it."""
+
+    def __init__(self, folder: str, shards: int):
+        self._folder = Path(folder)
+        self._shards = shards
+        self._open: dict[int, sqlite3.Connection] = {}
+
+    def look_up(self, keys: list) -> Iterator[tuple]:
+        """The published row of each of `keys` that has one."""
+        by_shard = defaultdict(list)
+        for key in keys:
+            by_shard[zlib.crc32(str(key).encode()) % self._shards].append(key)
+        for shard, shard_keys in by_shard.items():
+            if shard not in self._open:
+                address = (self._folder / f"{shard}.sqlite").as_uri()
+                self._open[shard] = sqlite3.connect(f"{address}?mode=ro&immutable=1", uri=True)
+            for chunk in batched(shard_keys, _KEYS_PER_STATEMENT):
+                query = f"SELECT * FROM entries WHERE field0 IN ({_placeholders(len(chunk))})"
+                yield from self._open[shard].execute(query, chunk)
+
+    def close(self) -> None:
+        """Close all shards that were opened."""
+        while self._open:
+            self._open.popitem()[1].close()
+
+
+def publish_lookup(rows: DataFrame, folder: str) -> Callable[[], LookupFiles]:
+    """Index `rows` by their first column, a unique integer or text, and return how to connect.
+
+    Each task builds one shard in `folder`, which must be new and mounted on all executors.
+    """
+    folder = os.path.abspath(mounted_path(folder))
+    os.makedirs(folder)
+    shards = max(1, min(_MAX_SHARDS, math.ceil(estimated_bytes(rows) / _INPUT_BYTES_PER_SHARD)))
+    width = len(rows.columns)
+
+    def build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A shard takes its name only when it is complete, so a retried task does no harm.
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        columns = ", ".join(f"field{number}" for number in range(width))
+        with closing(sqlite3.connect(draft)) as shard, shard:
+            shard.execute(f"CREATE TABLE entries ({columns}, PRIMARY KEY (field0)) WITHOUT ROWID")
+            for batch in batches:
+                entries = zip(*(column.to_pylist() for column in batch.columns))
+                shard.executemany(f"INSERT INTO entries VALUES ({_placeholders(width)})", entries)
+        os.rename(draft, f"{folder}/{TaskContext.get().partitionId()}.sqlite")
+        yield from ()
+
+    key = rows.columns[0]
+    shard_no = (F.crc32(F.col(key).cast("string")) % shards).cast("int")
+    sharded = rows.repartitionById(shards, shard_no).sortWithinPartitions(key)
+    sharded.mapInArrow(build_shard, rows.schema).write.save(format="noop", mode="append")
+    return partial(LookupFiles, folder, shards)
+
+
+def _placeholders(count: int) -> str:
+    return ", ".join("?" * count)
