@@ -48,7 +48,8 @@ def last_members(members: Column) -> Column:
 def member_value(members: Column, name: str, kind: str) -> Column:
     """The last member called `name` as a value of the scalar type `kind`; null for other kinds."""
     member = F.try_element_at(F.filter(members, lambda each: each["name"] == name), F.lit(-1))
-    return F.when(member["kind"] == kind, member["text"].try_cast(kind))
+    fitting = ["bigint", "double"] if kind == "double" else [kind]
+    return F.when(member["kind"].isin(fitting), member["text"].try_cast(kind))
 
 
 def _members(envelope: Column) -> Column:

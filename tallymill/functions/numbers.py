@@ -1,4 +1,4 @@
-"""Labels and means of numbers."""
+"""Labels, means and positions."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,6 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# `monotonically_increasing_id` counts the rows of a partition below this number.
+MAX_PARTITION_ROWS = 1 << 33
+
 
 class Band(NamedTuple):
     """A label for the values from `lowest` to `highest`, both included."""
@@ -29,3 +32,8 @@ def by_parity(value: Column, even: str | int, odd: str | int) -> Column:
 def whole_mean(total: Column, count: Column) -> Column:
     """`total / count` in exact integer arithmetic, truncated toward zero; null for a count of 0."""
     return F.call_function("div", total, F.nullif(count, F.lit(0)))
+
+
+def row_in_partition() -> Column:
+    """A row's position in its partition, counted from 0."""
+    return F.monotonically_increasing_id() % MAX_PARTITION_ROWS

@@ -1,5 +1,6 @@
 """Jobs over rows of a student's `name`, a `class_id` and a `score`."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import Band, band_label
 from tallymill.operators.joins import join, with_group_aggregates
+from tallymill.operators.mergeable import State
 from tallymill.operators.ranking import ascending, descending, rank_in_groups, sort_and_number
 
 # The grade bands, best first, and the grade of every other score, null and over 100 included.
@@ -65,3 +67,9 @@ def classes_with_scores_above(scores: DataFrame, threshold: int) -> DataFrame:
 def times_ten(scores: pa.Array) -> pa.Array:
     """Ten times each score, in 64 bits; a function for `register_scalar`."""
     return pc.multiply(scores.cast(pa.int64()), 10)
+
+
+def mean(state: State) -> np.ndarray:
+    """The mean of each state of a total and a count; a function for `register_aggregate`."""
+    total, count = state
+    return total / count

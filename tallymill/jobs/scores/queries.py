@@ -57,7 +57,9 @@ def score_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_mean_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's mean score, from a Python aggregate called in SQL over pre-folded scores."""
-    register_aggregate(spark, "mean_of", SUM_AND_COUNT, lambda state: state[0] / state[1], "double")
+    register_aggregate(spark, "mean_of", SUM_AND_COUNT, grading.mean, "double", over_lists=True)
     scores = partial_states(load(spark, data_dir, "class_scores"), ["name"], "score", SUM_AND_COUNT)
-    statement = "SELECT name, mean_of(score) AS mean_score FROM {scores} GROUP BY name"
-    return spark.sql(statement, scores=scores)
+    return spark.sql(
+        "SELECT name, mean_of(collect_list(score)) AS mean_score FROM {scores} GROUP BY name",
+        scores=scores,
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.components import connected_components
 from tallymill.operators.joins import join, with_group_aggregates
-from tallymill.plans.reuse import checkpointed
+from tallymill.plans.reuse import saved
 
 
 def identity_groups(views: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def identity_groups(views: DataFrame) -> DataFrame:
     Addresses are in one group if a chain of shared user ids connects them. A user's addresses are
     each linked to the smallest of them, which connects them all without forming pairs.
     """
-    sightings = checkpointed(views.where(F.col("ip") != "").select("ip", "user_id").distinct())
+    addressed = views.where(F.col("ip") != "")
+    sightings = saved(addressed.select("ip", "user_id").distinct(), "sightings")
     signed_in = sightings.where(F.col("user_id") != "")
     roaming = (
         signed_in.groupBy("user_id")

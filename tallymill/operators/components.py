@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join
-from tallymill.plans.reuse import checkpointed
+from tallymill.plans.reuse import saved
 
 # A few megabytes: below this, one more pass costs more to schedule than the rest takes to solve.
 DEFAULT_REMAINDER = 200_000
@@ -24,20 +24,20 @@ def connected_components(edges: DataFrame, remainder: int = DEFAULT_REMAINDER) -
 
     The graph is contracted until it has at most `remainder` edges, which one task then resolves.
     """
-    edges = checkpointed(_simplified(edges))
+    edges = saved(_simplified(edges), "edges")
     passes = []
     while edges.count() > remainder:
-        parents = checkpointed(_parents(edges, seed=len(passes)))
+        parents = saved(_parents(edges, seed=len(passes)), "parents")
         passes.append(parents)
-        edges = checkpointed(_contracted(edges, parents))
+        edges = saved(_contracted(edges, parents), "edges")
 
     labelled = edges.toDF("node", "component").schema
-    labels = checkpointed(edges.coalesce(1).mapInArrow(_label_remainder, labelled))
+    labels = saved(edges.coalesce(1).mapInArrow(_label_remainder, labelled), "components")
     for parents in reversed(passes):
         of_parents = labels.withColumnRenamed("node", "parent")
         joined = join(parents, of_parents, ["parent"], "left", right_is_unique=True)
         component = F.coalesce("component", "parent").alias("component")
-        labels = checkpointed(joined.select("node", component))
+        labels = saved(joined.select("node", component), "components")
     return labels
 
 

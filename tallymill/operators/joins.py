@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tallymill.plans.sizing import fits_broadcast
 from tallymill.plans.skew import PIECES, attach_bounded, hot_keys, row_salt
 
-JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
+JoinType = Literal["inner", "left", "right", "full", "semi", "anti"]
+
 MAX_LIST_MEMBERS = 10_000
 
 
@@ -17,7 +19,7 @@ def join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: JoinType = "inner",
     null_safe: bool = False,
     right_is_unique: bool = False,
 ) -> DataFrame:
@@ -28,8 +30,8 @@ def join(
     piece. Unlike adaptive execution, this also balances both sides of an outer join.
     `right_is_unique` promises one right row per key, which saves looking for hot keys there.
     """
-    if how not in JOIN_TYPES:
-        raise ValueError(f"unknown join type {how!r}; use one of {', '.join(JOIN_TYPES)}")
+    if how not in get_args(JoinType):
+        raise ValueError(f"unknown join type {how!r}; use one of {', '.join(get_args(JoinType))}")
     only_filters = how in ("semi", "anti")
     if only_filters:
         right, right_is_unique = right.select(*keys).distinct(), True
@@ -102,7 +104,7 @@ def _equal(left: str, right: str, null_safe: bool) -> Column:
     return F.col(left).eqNullSafe(F.col(right)) if null_safe else F.col(left) == F.col(right)
 
 
-def _is_broadcast(left: DataFrame, right: DataFrame, how: str) -> bool:
+def _is_broadcast(left: DataFrame, right: DataFrame, how: JoinType) -> bool:
     """Whether a side is small enough for Spark to broadcast it in this type of join."""
     if how in ("inner", "left", "semi", "anti") and fits_broadcast(right):
         return True

@@ -6,17 +6,15 @@ fold the rows where they are read, so that only small states are shuffled and me
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallymill.plans.sizing import shuffle_partitions
-
 State = tuple[np.ndarray, ...]
 
 _ROWS_PER_FOLD = 500_000
@@ -48,27 +46,25 @@ SUM_AND_COUNT = AggregateRules(
 def partial_states(
     rows: DataFrame, keys: Sequence[str], value: str, rules: AggregateRules
 ) -> DataFrame:
-    """Fold each task's rows by key, and bring the states of a key together in one partition.
+    """Fold each task's rows by key, without a shuffle, so that a key keeps a few rows per task.
 
     `value` then holds a state, or null where there were only nulls.
     """
     state_schema = StructType.fromDDL(rules.state_schema)
-    folder = _Folder(rules, to_arrow_type(state_schema))
+    reducer = _Reducer(rules, to_arrow_type(state_schema))
 
     def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
             waiting.append(batch)
             if sum(map(len, waiting)) >= _ROWS_PER_FOLD:
-                yield folder.fold_by_key(pa.concat_batches(waiting))
+                yield reducer.fold_by_key(pa.concat_batches(waiting))
                 waiting = []
         if waiting:
-            yield folder.fold_by_key(pa.concat_batches(waiting))
+            yield reducer.fold_by_key(pa.concat_batches(waiting))
 
     schema = StructType([rows.schema[key] for key in keys]).add(value, state_schema)
-    states = rows.select(*keys, value).mapInArrow(fold_rows, schema)
-    # States are small but costly to process, so Spark must not merge their partitions by size.
-    return states.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.select(*keys, value).mapInArrow(fold_rows, schema)
 
 
 def aggregate_by_key(
@@ -76,18 +72,18 @@ def aggregate_by_key(
 ) -> DataFrame:
     """One row per key that has a non-null `value`, with the fields of its final state."""
     states = partial_states(rows.where(F.col(value).isNotNull()), keys, value, rules)
-    folder = _Folder(rules, to_arrow_type(states.schema[value].dataType))
+    reducer = _Reducer(rules, to_arrow_type(states.schema[value].dataType))
 
     def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
-            merged = folder.fold_by_key(pa.concat_batches([*unfinished, batch]))
+            merged = reducer.fold_by_key(pa.concat_batches([*unfinished, batch]))
             unfinished = [merged[-1:]]
             yield merged[:-1]
         yield from unfinished
 
-    final = states.sortWithinPartitions(*keys).mapInArrow(merge_sorted, states.schema)
-    return final.select(*keys, f"{value}.*")
+    by_key = states.repartition(*keys).sortWithinPartitions(*keys)
+    return by_key.mapInArrow(merge_sorted, states.schema).select(*keys, f"{value}.*")
 
 
 def register_aggregate(
@@ -96,25 +92,30 @@ def register_aggregate(
     rules: AggregateRules,
     finish: Callable[[State], np.ndarray],
     return_type: str,
+    over_lists: bool = False,
 ) -> None:
-    """Make the rules callable in grouped SQL; `finish` turns final states into results.
+    """Make the rules callable in grouped SQL as `name(x)`; `finish` turns states into results.
 
-    The function takes plain values or the output of `partial_states`, with the same result.
-    Give it the latter wherever a group may be large. A group without values gives null.
+    `x` may hold plain values or, wherever a group may be large, the output of `partial_states`.
+    A group without values gives null. Spark calls `name(x)` once per group; for many groups, set
+    `over_lists` and write `name(collect_list(x))`, which finishes thousands of them per call.
     """
-    folder = _Folder(rules, to_arrow_type(StructType.fromDDL(rules.state_schema)))
+    reducer = _Reducer(rules, to_arrow_type(StructType.fromDDL(rules.state_schema)))
+
+    def aggregate_lists(lists: pa.Array) -> pa.Array:
+        groups = lists.value_parent_indices().to_numpy()
+        state, state_rows = reducer.fold_groups(groups, lists.flatten(), len(lists))
+        return pa.array(finish(state)).take(state_rows)
 
-    def aggregate(items):
-        items = items.drop_null() if items.null_count else items
-        if len(items) == 0:
-            return None
-        return finish(folder.fold(np.zeros(len(items), np.int64), items)).item(0)
+    def aggregate_group(items: pa.Array) -> Any:
+        return aggregate_lists(pa.ListArray.from_arrays([0, len(items)], items))[0].as_py()
 
-    spark.udf.register(name, F.arrow_udf(aggregate, return_type, ArrowUDFType.GROUPED_AGG))
+    function = aggregate_lists if over_lists else aggregate_group
+    spark.udf.register(name, F.arrow_udf(function, return_type))
 
 
 @dataclass(frozen=True)
-class _Folder:
+class _Reducer:
     """Applies the rules to neighbours in all groups at once, halving the groups with each step."""
 
     rules: AggregateRules
@@ -124,19 +125,25 @@ class _Folder:
         """Fold the last column by the others. Keys stay in order of first appearance."""
         *keys, items = batch.columns
         groups = _group_numbers(keys)
-        first_rows = np.unique(groups, return_index=True)[1]
-        filled = np.flatnonzero(items.is_valid().to_numpy(zero_copy_only=False))
-        filled = filled[np.argsort(groups[filled])]
-        state = self.fold(groups[filled], items.take(filled))
+        first_rows = np.flatnonzero(np.diff(np.maximum.accumulate(groups), prepend=-1))
+        state, state_rows = self.fold_groups(groups, items, len(first_rows))
         fields = [pa.array(part, field.type) for part, field in zip(state, self.state_type)]
-        has_state = np.bincount(groups[filled], minlength=len(first_rows)) > 0
-        state_rows = pa.array(np.cumsum(has_state) - 1, mask=~has_state)
         states = pa.StructArray.from_arrays(fields, type=self.state_type).take(state_rows)
         return batch.take(first_rows).set_column(len(keys), batch.schema.names[-1], states)
 
-    def fold(self, groups: np.ndarray, items: pa.Array) -> State:
+    def fold_groups(
+        self, groups: np.ndarray, items: pa.Array, count: int
+    ) -> tuple[State, pa.Array]:
+        """The states of the groups that have items, and each group's row in them or null."""
+        filled = np.flatnonzero(items.is_valid().to_numpy(zero_copy_only=False))
+        filled = filled[np.argsort(groups[filled])]
+        has_state = np.bincount(groups[filled], minlength=count) > 0
+        state_rows = pa.array(np.cumsum(has_state) - 1, mask=~has_state)
+        return self._fold_sorted(groups[filled], items.take(filled)), state_rows
+
+    def _fold_sorted(self, groups: np.ndarray, items: pa.Array) -> State:
         """One state per group, from values or states that are sorted by group."""
-        if items.type == self.state_type:
+        if pa.types.is_struct(items.type):
             state = tuple(part.to_numpy(zero_copy_only=False) for part in items.flatten())
         else:
             values = items.to_numpy(zero_copy_only=False)
@@ -175,7 +182,7 @@ def _select(state: State, rows: np.ndarray) -> State:
     return tuple(part[rows] for part in state)
 
 
-def _combine(state: State, paired: np.ndarray, rule: Callable, partners: State | np.ndarray) -> State:
+def _combine(state: State, paired: np.ndarray, rule: Callable, partners: Any) -> State:
     """A copy of `state` in which the `paired` rows have taken in their partners."""
     result = []
     for part, combined in zip(state, rule(_select(state, paired), partners)):

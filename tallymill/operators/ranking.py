@@ -7,14 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.plans.reuse import checkpointed
+from tallymill.functions.numbers import row_in_partition
+from tallymill.plans.reuse import checkpointed, saved
 from tallymill.plans.sizing import shuffle_partitions
 from tallymill.plans.skew import PIECES, attach_bounded, hot_keys
 
 _RANGE = "_range"
 _COPIES_PER_RUN = 50_000
-# `monotonically_increasing_id` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
 
 
 class Sort(NamedTuple):
@@ -59,8 +58,8 @@ def sort_and_number(rows: DataFrame, order: Sequence[Sort]) -> DataFrame:
     ranges before them. Only those sizes are collected.
     """
     ranges = _partition_by_range(rows, order).sortWithinPartitions(*_columns(order))
-    position = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    ranges = checkpointed(ranges.withColumns({_RANGE: F.spark_partition_id(), "_row": position}))
+    position = {_RANGE: F.spark_partition_id(), "_row": row_in_partition()}
+    ranges = checkpointed(ranges.withColumns(position))
     sizes = dict(ranges.groupBy(_RANGE).count().collect())
     starts = np.cumsum([1, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
     place = F.lit(starts)[F.col(_RANGE)] + F.col("_row")
@@ -150,7 +149,7 @@ def _split_hot_groups(
     tagged = attach_bounded(rows, hot, keys)
     crowded = tagged.where(F.col(PIECES).isNotNull()).drop(PIECES)
     ranges = _partition_by_range(crowded, [*map(ascending, keys), *order])
-    ranges = checkpointed(ranges.withColumn(_RANGE, F.spark_partition_id()))
+    ranges = saved(ranges.withColumn(_RANGE, F.spark_partition_id()), "hot-groups")
     ordinary = tagged.where(F.col(PIECES).isNull()).drop(PIECES).withColumns(whole)
     return ordinary.unionByName(_with_carries(ranges, amount, carries))
 

@@ -5,14 +5,13 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import ArrowUDFType
 
 
 def register_scalar(
     spark: SparkSession, name: str, function: Callable[..., pa.Array], return_type: str
 ) -> None:
-    """Make `function`, which maps one Arrow array per argument to one result array, known to SQL."""
-    spark.udf.register(name, F.arrow_udf(function, return_type, ArrowUDFType.SCALAR))
+    """Make `function`, which maps an Arrow array per argument to a result array, known to SQL."""
+    spark.udf.register(name, F.arrow_udf(function, return_type))
 
 
 def flat_map(
@@ -27,6 +26,6 @@ def flat_map(
     The elements come out as `name`, and their positions from 0 as `<name>_no`. Only `column` is
     sent to Python.
     """
-    to_lists = F.arrow_udf(function, f"array<{element_type}>", ArrowUDFType.SCALAR)
+    to_lists = F.arrow_udf(function, f"array<{element_type}>")
     others = [other for other in rows.columns if other != column]
     return rows.select(*others, F.posexplode(to_lists(column)).alias(f"{name}_no", name))

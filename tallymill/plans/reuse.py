@@ -41,6 +41,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` to the shared folder now and read them back, which cuts their lineage.
+
+    Unlike a checkpoint, the table loses its partitioning but can be read column by column and has
+    a true size. Loops need that: a checkpoint keeps Spark's estimate, which every join multiplies.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(
     rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER

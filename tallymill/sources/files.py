@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Quotes are doubled as in RFC 4180. An empty field is null, and a pair of quotes is empty text.
@@ -14,7 +15,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
-_FORMAT_OPTIONS = {
+FORMATS = {
     "parquet": {},
     "orc": {},
     "json": _MICROSECONDS,
@@ -26,6 +27,10 @@ def write_files(
     rows: DataFrame, path: str, file_format: str = "parquet", append: bool = False
 ) -> None:
     """Write `rows` to a new folder, or add them to it if `append`. Nothing is ever replaced."""
+    if file_format == "csv" and len(rows.columns) == 1:
+        (name,) = rows.columns
+        failure = F.raise_error("a lone null would be a blank line, which CSV readers skip")
+        rows = rows.select(F.coalesce(name, failure).alias(name))
     mode = "append" if append else "errorifexists"
     rows.write.save(path, file_format, mode, **_options(file_format))
 
@@ -45,6 +50,6 @@ def read_files(
 
 
 def _options(file_format: str) -> dict:
-    if file_format not in _FORMAT_OPTIONS:
-        raise ValueError(f"unknown format {file_format!r}; use {', '.join(_FORMAT_OPTIONS)}")
-    return _FORMAT_OPTIONS[file_format]
+    if file_format not in FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; use {', '.join(FORMATS)}")
+    return FORMATS[file_format]

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.numbers import row_in_partition
 from tallymill.functions.parsing import parse
 from tallymill.functions.text import fields
 from tallymill.plans.reuse import computed_once
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 class Screened(NamedTuple):
     """Input divided into the rows that fit and those set aside. No row is in both or neither."""
@@ -28,7 +31,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the `line` column to a new folder of UTF-8 text files."""
-    lines.select("line").write.text(path)
+    line = F.col("line")
+    # Readers drop a mark that opens a file, so a line that really begins with one gets a second.
+    at_risk = (row_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(guarded).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def keep_valid(lines: DataFrame, valid: Column, strict: bool, problem: str) -> DataFrame:

@@ -19,8 +19,9 @@ TEXT_NULL = "\\N"
 _TEXT_LAYOUT_AS_CSV = {
     "sep": TEXT_SEPARATOR,
     "nullValue": TEXT_NULL,
-    # The CSV source insists on a quote character, so it gets one that no stored field holds.
+    # The CSV source insists on quote and comment characters, so it gets ones that no field holds.
     "quote": "\r",
+    "comment": "\n",
     "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -84,6 +85,9 @@ def screen_for_text_layout(rows: DataFrame) -> Screened:
     unfit = F.lit(False)
     for name in texts:
         unfit |= F.col(name).rlike(f"[{TEXT_SEPARATOR}\r\n]") | (F.col(name) == TEXT_NULL)
+    if len(texts) == len(rows.columns):
+        # Such a row would be a line of only white space, which the CSV source skips.
+        unfit |= F.forall(F.array(*texts), lambda text: text.rlike(r"^[\x00-\x20]+\z"))
     fitting = rows.where(~unfit.eqNullSafe(True))
     accepted = fitting.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
     return Screened(accepted, rows.where(unfit))

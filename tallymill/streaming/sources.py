@@ -1,5 +1,7 @@
 """Streams of lines and rows from sockets and from folders that files arrive in."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,3 +52,11 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """
     lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
     return lines.select(F.col("timestamp").alias("received_at"), F.col("value").alias("line"))
+
+
+def line_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of socket://HOST:PORT, or of the text files that arrive at any other path."""
+    address = urlparse(source)
+    if address.scheme == "socket":
+        return socket_lines(spark, address.hostname, address.port)
+    return text_file_lines(spark, source)
