@@ -22,58 +22,54 @@ _STANDARD_JSON = {
 
 
 def object_members(line: Column) -> Column:
-    """The top-level members of `line` in written order, or null unless it is one JSON object.
+    """The top-level members of `line`, or null unless it is exactly one standard JSON object.
 
-    Each member is a struct of `name`, `kind` (bigint, double, boolean, string, array, struct, or
-    null for a JSON null) and `text`, the value with a string's escapes resolved.
+    Read the result with `member_value` or `member_kinds`. Of a repeated name, the last counts.
     """
     tagged = F.regexp_replace(line, _JSON_STRING, f'"{_TAG}$1')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":null}]}'))
     envelope = F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON)
     # Binding the envelope to a lambda argument parses the line once, not once per use.
-    return F.transform(F.array(envelope), _members)[0]
+    return F.transform(F.array(envelope), _members_if_whole)[0]
 
 
-def last_members(members: Column) -> Column:
-    """`members` without those whose name comes again later: a repeated field's last value counts."""
+def member_value(members: Column, name: str, kind: str) -> Column:
+    """The member `name` as a string, bigint, double or boolean; null if it is of another kind."""
+    named = F.filter(members, lambda member: member["key"] == _TAG + name)
+    value = F.try_element_at(named, F.lit(-1))["value"]
+    if kind == "string":
+        return F.when(value.startswith(_TAG), _untagged(value))
+    return parse(value, kind)
 
-    def is_last(member: Column, index: Column) -> Column:
-        later = F.slice(members["name"], index + 2, F.size(members))
-        return ~F.array_contains(later, member["name"])
 
-    has_repeats = F.size(F.array_distinct(members["name"])) < F.size(members)
-    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+def member_kinds(members: Column) -> Column:
+    """Each member's `name` and `kind`: bigint, double, boolean, string, array, struct or null."""
+    names = members["key"]
 
+    def is_last(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["key"])
 
-def member_value(members: Column, name: str, kind: str) -> Column:
-    """The last member called `name` as a value of the scalar type `kind`; null for other kinds."""
-    member = F.try_element_at(F.filter(members, lambda each: each["name"] == name), F.lit(-1))
-    fitting = ["bigint", "double"] if kind == "double" else [kind]
-    return F.when(member["kind"].isin(fitting), member["text"].try_cast(kind))
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.transform(F.when(has_repeats, F.filter(members, is_last)).otherwise(members), _kind)
 
 
-def _members(envelope: Column) -> Column:
+def _members_if_whole(envelope: Column) -> Column:
     items = envelope["items"]
     whole = envelope["damaged"].isNull() & F.map_contains_key(F.get(items, 1), "end")
-    return F.when(whole, F.transform(F.map_entries(items[0]), _member))
+    return F.when(whole, F.map_entries(items[0]))
 
 
-def _member(entry: Column) -> Column:
-    value = entry["value"]
-    quoted = value.startswith(_TAG)
+def _kind(member: Column) -> Column:
+    value = member["value"]
     kind = (
-        F.when(quoted, "string")
+        F.when(value.startswith(_TAG), "string")
         .when(value.startswith("{"), "struct")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .when(parse(value, "bigint").isNotNull(), "bigint")
         .when(value.isNotNull(), "double")
     )
-    return F.struct(
-        _untagged(entry["key"]).alias("name"),
-        kind.alias("kind"),
-        F.when(quoted, _untagged(value)).otherwise(value).alias("text"),
-    )
+    return F.struct(_untagged(member["key"]).alias("name"), kind.alias("kind"))
 
 
 def _untagged(text: Column) -> Column:

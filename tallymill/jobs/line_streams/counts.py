@@ -11,7 +11,7 @@ from tallymill.operators.ranking import ascending, descending, running_total, to
 from tallymill.plans.reuse import cached
 from tallymill.streaming import windows
 from tallymill.streaming.live import LiveTable
-from tallymill.streaming.store import Table, add_up, keep_greatest
+from tallymill.streaming.store import Table, Write, add_up, keep_greatest
 
 TIME = "received_at"
 KEY = ["line_key"]
@@ -104,14 +104,13 @@ class Leaderboard(LiveTable):
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.summarize(batch)) as added:
-            earlier = self.store.read("counts", touched_by=added)
-            counts = earlier.unionByName(added).transform(add_up("line_count"))
-            busiest_first = [descending("line_count"), ascending("line_key")]
-            leaders = top_per_group(counts, ["window_start"], busiest_first, self._size)
-            revised = leaders.withColumn("batch_id", F.lit(batch_id))
-            self.store.commit(batch_id, result=revised, counts=added)
+    def write_changes(self, batch: DataFrame, batch_id: int, write: Write) -> None:
+        added = write("counts", self.summarize(batch))
+        earlier = self.store.read("counts", touched_by=added)
+        counts = earlier.unionByName(added).transform(add_up("line_count"))
+        busiest_first = [descending("line_count"), ascending("line_key")]
+        leaders = top_per_group(counts, ["window_start"], busiest_first, self._size)
+        write("result", leaders.withColumn("batch_id", F.lit(batch_id)))
 
 
 class RunningCounts(LiveTable):
@@ -160,16 +159,13 @@ class RunningTotals(LiveTable):
             totals=Table("line_key string, carried bigint", add_up("carried")),
         )
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def write_changes(self, batch: DataFrame, batch_id: int, write: Write) -> None:
         with cached(self.summarize(batch)) as amounts:
             in_batch = running_total(amounts, KEY, [ascending("line_id")], F.col("amount"))
             carried = join(in_batch, self.store.read("totals"), KEY, "left", right_is_unique=True)
             total = F.col("running_total") + F.zeroifnull("carried")
-            self.store.commit(
-                batch_id,
-                result=carried.withColumn("running_total", total),
-                totals=amounts.groupBy(*KEY).agg(F.sum("amount").alias("carried")),
-            )
+            write("result", carried.withColumn("running_total", total))
+            write("totals", amounts.groupBy(*KEY).agg(F.sum("amount").alias("carried")))
 
 
 def _count_by_window(lines: DataFrame, seconds: int) -> DataFrame:

@@ -72,3 +72,8 @@ STREAM_RUNNING_SUMS = f"""
     SELECT line_id, line_key, (sum(coalesce(number, 0)) {_SO_FAR})::BIGINT AS running_total
     FROM ({_LINES})
 """
+
+STREAM_KEYED_STATE = f"""
+    SELECT line_key, sum(number)::BIGINT AS total, count(*) AS count
+    FROM ({_LINES}) WHERE number IS NOT NULL GROUP BY line_key
+"""

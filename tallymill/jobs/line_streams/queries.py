@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.line_streams import counts, lines
 from tallymill.jobs.line_streams.allowlist import Allowlist
+from tallymill.operators.mergeable import SUM_AND_COUNT
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources.datasets import load
 from tallymill.sources.files import read_files
 from tallymill.streaming import control
 from tallymill.streaming.control import WITHOUT_PAUSE
 from tallymill.streaming.feed import follow_feed
-from tallymill.streaming.live import LiveTable
+from tallymill.streaming.live import LiveTable, keyed_state
 from tallymill.streaming.replay import Replay
 from tallymill.streaming.sources import follow_dataset
 
@@ -107,6 +108,15 @@ def stream_running_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, partial(counts.RunningTotals, amount=F.col("number")))
 
 
+def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's total and count of numbers, kept by Python rules across batches and a restart."""
+    replay, folder = _replay(spark, data_dir), scratch_path(spark, "live-table")
+    table = keyed_state(spark, folder, "line_key string", "number", SUM_AND_COUNT)
+    numbers = lines.keyed_numbers(replay.stream())
+    replay.play_with_restart(lambda: table.start(numbers, WITHOUT_PAUSE))
+    return table.read()
+
+
 def _transformed(
     spark: SparkSession, data_dir: str, transformation: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -10,11 +10,14 @@ from tallymill.sources.text import parse_delimited, read_lines
 
 
 def load_people(
-    spark: SparkSession, layout: Literal["text", "json"], source: str, rejected_folder: str
-) -> DataFrame:
-    """Load people from space-separated text or JSON lines, and set bad lines aside."""
+    spark: SparkSession, layout: Literal["text", "json"], source: str, folder: str
+) -> None:
+    """Load people from space-separated text or JSON lines, and set bad lines aside.
+
+    Both are stored as Parquet in the new folder, under outcome=accepted and outcome=rejected.
+    """
     screen = {"text": loading.people_from_text, "json": loading.people_from_json}[layout]
-    return loading.publish_people(screen(read_lines(spark, source)), "people", rejected_folder)
+    loading.publish_people(screen(read_lines(spark, source)), "people", folder)
 
 
 def parse_text(

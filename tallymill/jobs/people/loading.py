@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import field
 from tallymill.operators.sets import stack
 from tallymill.sources.json_lines import parse_json_lines
-from tallymill.sources.text import Screened, parse_delimited, write_lines
+from tallymill.sources.screening import Screened
+from tallymill.sources.text import parse_delimited
 
 logger = logging.getLogger(__name__)
 
@@ -19,9 +20,8 @@ def people_from_text(lines: DataFrame) -> Screened:
     Lines without a whole number in second place are set aside.
     """
     parsed = parse_delimited(lines, "name string, age int", " ")
-    has_age = F.col("record.age").isNotNull()
-    people = parsed.where(has_age).select("record.*", F.col("record").alias("person"))
-    return Screened(people, parsed.where(~has_age).drop("record"))
+    people = parsed.select(*lines.columns, "record.*", F.col("record").alias("person"))
+    return Screened(people, F.col("age").isNotNull(), ["name", "age", "person"], lines.columns)
 
 
 def people_from_json(lines: DataFrame) -> Screened:
@@ -29,12 +29,12 @@ def people_from_json(lines: DataFrame) -> Screened:
     return parse_json_lines(lines, name="string", age="bigint")
 
 
-def publish_people(people: Screened, view: str, rejected_path: str) -> DataFrame:
-    """Offer the accepted people to SQL as `view`, and save the other lines as text files."""
-    write_lines(people.rejected, rejected_path)
-    people.accepted.createOrReplaceTempView(view)
-    logger.info("view %s has the schema %s", view, people.accepted.schema.simpleString())
-    return people.accepted.sparkSession.table(view)
+def publish_people(people: Screened, view: str, path: str) -> DataFrame:
+    """Store the people and the rejected lines at `path`, and offer the people to SQL as `view`."""
+    stored = people.save(path).accepted
+    stored.createOrReplaceTempView(view)
+    logger.info("view %s has the schema %s", view, stored.schema.simpleString())
+    return stored.sparkSession.table(view)
 
 
 def reconcile_names(text_lines: DataFrame, json_lines: DataFrame, users: DataFrame) -> DataFrame:

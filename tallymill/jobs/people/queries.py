@@ -14,16 +14,16 @@ from tallymill.sources.text import parse_delimited, read_lines
 def people_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in the text files, through the view `text_people`; bad lines are set aside."""
     lines = read_lines(spark, restore_text_files(spark, data_dir, "person_lines"))
-    rejected = scratch_path(spark, "rejected-people")
-    people = loading.publish_people(loading.people_from_text(lines), "text_people", rejected)
+    folder = scratch_path(spark, "people")
+    people = loading.publish_people(loading.people_from_text(lines), "text_people", folder)
     return people.select("name", "age")
 
 
 def people_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in the JSON files, through the view `json_people`; bad lines are set aside."""
     lines = read_lines(spark, restore_text_files(spark, data_dir, "person_json"))
-    rejected = scratch_path(spark, "rejected-people")
-    return loading.publish_people(loading.people_from_json(lines), "json_people", rejected)
+    folder = scratch_path(spark, "people")
+    return loading.publish_people(loading.people_from_json(lines), "json_people", folder)
 
 
 def people_runtime_schema(

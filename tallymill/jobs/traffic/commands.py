@@ -4,13 +4,11 @@ import logging
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs.traffic import log, reports
 from tallymill.jobs.traffic.identity import identity_groups
 from tallymill.jobs.traffic.incremental import DailyTraffic, HourlyTraffic
-from tallymill.operators.sampling import sample_by_key
 from tallymill.sources.text import read_lines
 from tallymill.streaming.sources import text_file_lines
 
@@ -47,8 +45,7 @@ def sample_visitors(
     spark: SparkSession, source: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Draw all log lines of a repeatable fraction of the visitors."""
-    views = log.page_views(read_lines(spark, source))
-    return sample_by_key(views, F.col("ip"), fraction, seed).select("line")
+    return log.sample_visitors(read_lines(spark, source), fraction, seed)
 
 
 def ingest_log(spark: SparkSession, source: str, table: str, location: str) -> DataFrame:

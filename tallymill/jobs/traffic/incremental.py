@@ -11,7 +11,7 @@ from tallymill.jobs.traffic.reports import visits
 from tallymill.plans.reuse import cached
 from tallymill.sources.datasets import from_rows
 from tallymill.streaming.live import LiveTable
-from tallymill.streaming.store import Table, add_up
+from tallymill.streaming.store import Table, Write, add_up
 
 
 class _Period(NamedTuple):
@@ -46,15 +46,13 @@ class _SiteTraffic(LiveTable):
             **side_tables,
         )
 
-    def commit_batch(self, batch: DataFrame, batch_id: int, **side_changes: DataFrame) -> None:
+    def write_changes(self, batch: DataFrame, batch_id: int, write: Write) -> None:
         with cached(self.summarize(batch)) as arrived:
             counted = self.store.read("counted", touched_by=arrived)
-            marked = arrived.join(counted.withColumn("known", F.lit(True)), counted.columns, "left")
-            is_new = F.col("known").isNull()
-            added = marked.groupBy(*self._keys).agg(
-                F.sum("views").alias("views"), F.count_if(is_new).alias("visitors")
-            )
-            self.store.commit(batch_id, result=added, counted=marked.where(is_new), **side_changes)
+            newcomers = write("counted", arrived.join(counted, counted.columns, "anti"))
+            views = arrived.select(*self._keys, "views", F.lit(0).alias("visitors"))
+            visitors = newcomers.select(*self._keys, F.lit(0), F.lit(1))
+            write("result", views.union(visitors).transform(add_up("views", "visitors")))
 
 
 class HourlyTraffic(_SiteTraffic):
@@ -76,8 +74,10 @@ class DailyTraffic:
         store.refresh()
         if not store.read("deliveries").where(F.col("name") == name).isEmpty():
             return False
-        receipt = from_rows(lines.sparkSession, [(name,)], "name string")
-        self._table.commit_batch(lines, store.last_batch + 1, deliveries=receipt)
+        batch_id = store.last_batch + 1
+        with store.committing(batch_id) as write:
+            self._table.write_changes(lines, batch_id, write)
+            write("deliveries", from_rows(lines.sparkSession, [(name,)], "name string"))
         return True
 
     def read(self) -> DataFrame:

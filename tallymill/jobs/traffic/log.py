@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import parse
 from tallymill.functions.periods import period_start
-from tallymill.functions.text import fields
+from tallymill.functions.text import field, fields
+from tallymill.operators.sampling import sample_by_key
 from tallymill.plans.reuse import computed_once
-from tallymill.sources.files import read_files
 from tallymill.sources.folders import Folder
-from tallymill.sources.text import Screened, keep_valid
+from tallymill.sources.screening import ACCEPTED_FOLDER, Screened
+from tallymill.sources.text import keep_valid
 
 # The tab-separated fields of a line, in order, with their types.
 LOG_FIELDS = {
@@ -49,51 +50,48 @@ def hourly(views: DataFrame) -> DataFrame:
     return timed.withColumn("hour_start", period_start(F.col("time"), 3600)).drop("time")
 
 
+def sample_visitors(lines: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """All page views of a seeded `fraction` of the addresses, as lines. Only those are split."""
+    chosen = sample_by_key(lines, field(F.col("line"), 0, "\t"), fraction, seed)
+    return page_views(chosen).select(*lines.columns)
+
+
+def screen(lines: DataFrame) -> Screened:
+    """The typed fields of the well-formed lines, and each other `line` with its first fault.
+
+    The user id may be empty, and is then null. Text fields are not checked.
+    """
+    typed = F.struct(*(parse(F.col(name), kind).alias(name) for name, kind in LOG_FIELDS.items()))
+    reason = (
+        F.when(F.col("field_count") != len(LOG_FIELDS), "wrong number of fields")
+        .when(F.col("typed.day").isNull(), "bad day")
+        .when(F.col("typed.time_ms").isNull(), "bad time")
+        .when(F.col("typed.user_id").isNull() & (F.col("user_id") != ""), "bad user id")
+    )
+    parsed = computed_once(_with_fields(lines), typed=typed)
+    checked = parsed.select("typed.*", "line", reason.alias("reason"))
+    return Screened(checked, F.col("reason").isNull(), list(LOG_FIELDS), ["line", "reason"])
+
+
 def ingest(lines: DataFrame, table: str, location: str) -> Screened:
     """Store the well-formed lines as a new table, partitioned by day, and quarantine the others.
 
-    One pass writes both to the new folder `location`, so a line cannot be lost between them.
-    Returns what was stored: the typed rows, and each other `line` with the `reason`.
+    The files of both lie in the new folder `location`. Returns what was stored.
     """
     spark = lines.sparkSession
     if spark.catalog.tableExists(table):
         raise ValueError(f"table {table} already exists")
-    _with_outcomes(lines).write.partitionBy("outcome", "day").parquet(location)
-
-    stored, quarantine = (f"{location}/outcome={name}" for name in ("accepted", "quarantined"))
-    for folder in (stored, quarantine):
-        Folder(spark, folder).create()
-    columns = ", ".join(f"{name} {kind}" for name, kind in LOG_FIELDS.items())
+    stored = screen(lines).save(location, partition_by=["day"])
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({columns}) "
+        f"CREATE TABLE IDENTIFIER(:table) ({stored.accepted.schema.toDDL()}) "
         "USING parquet PARTITIONED BY (day) LOCATION :location",
-        {"table": table, "location": Folder(spark, stored).uri},
+        {"table": table, "location": Folder(spark, f"{location}/{ACCEPTED_FOLDER}").uri},
     )
     spark.catalog.recoverPartitions(table)
-    quarantined = read_files(spark, quarantine, schema="line string, reason string, day date")
-    return Screened(spark.table(table).select(*LOG_FIELDS), quarantined.drop("day"))
+    return stored
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     split = computed_once(lines, pieces=fields(F.col("line"), "\t"))
     named = {name: F.get("pieces", index) for index, name in enumerate(LOG_FIELDS)}
     return split.withColumns({**named, "field_count": F.size("pieces")}).drop("pieces")
-
-
-def _with_outcomes(lines: DataFrame) -> DataFrame:
-    """Each line's `outcome`, with either its typed fields or its raw text and first fault."""
-    typed = F.struct(*(parse(F.col(name), kind).alias(name) for name, kind in LOG_FIELDS.items()))
-    reason = (
-        F.when(F.col("field_count") != len(LOG_FIELDS), "wrong number of fields")
-        .when(F.col("typed.day").isNull(), "bad day")
-        .when(F.col("typed.time_ms").isNull(), "bad time")
-        .when(F.col("typed.user_id").isNull() & (F.col("user_id") != ""), "bad user id")
-    )
-    checked = computed_once(_with_fields(lines), typed=typed).withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
-    return checked.select(
-        F.when(accepted, "accepted").otherwise("quarantined").alias("outcome"),
-        *(F.when(accepted, F.col("typed")[name]).alias(name) for name in LOG_FIELDS),
-        F.when(~accepted, F.col("line")).alias("line"),
-        "reason",
-    )

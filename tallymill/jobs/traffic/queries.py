@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallymill.jobs.traffic import log, reports
 from tallymill.jobs.traffic.identity import identity_groups
 from tallymill.jobs.traffic.incremental import DailyTraffic, HourlyTraffic
-from tallymill.operators.sampling import sample_by_key, sample_rows
+from tallymill.operators.sampling import sample_rows
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources.datasets import load, restore_text_files
-from tallymill.sources.text import Screened, read_lines
+from tallymill.sources.text import read_lines
 from tallymill.sources.warehouse import scratch_database
 from tallymill.streaming.control import WITHOUT_PAUSE
 from tallymill.streaming.replay import Replay, delivery_cuts
@@ -76,18 +76,19 @@ def site_views_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of a repeatable tenth of the visitors."""
-    sample = sample_by_key(_page_views(spark, data_dir), F.col("ip"), SAMPLE_FRACTION, SAMPLE_SEED)
-    return sample.select("line_id", "line")
+    return log.sample_visitors(load(spark, data_dir, "access_log"), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed warehouse table that the well-formed lines of the log files are loaded into."""
-    return _ingest(_log_files(spark, data_dir)).accepted
+    table = f"{scratch_database(spark, 'traffic')}.access_log"
+    log.ingest(_log_files(spark, data_dir), table, scratch_path(spark, "access-log"))
+    return spark.table(table).select(*log.LOG_FIELDS)
 
 
 def access_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that loading the log sets aside, each with its first fault."""
-    return _ingest(load(spark, data_dir, "access_log")).rejected
+    """The lines that loading the log would set aside, each with its first fault."""
+    return log.screen(load(spark, data_dir, "access_log")).rejected
 
 
 def site_traffic_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +115,3 @@ def _log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.page_views(load(spark, data_dir, "access_log"))
-
-
-def _ingest(lines: DataFrame) -> Screened:
-    spark = lines.sparkSession
-    table = f"{scratch_database(spark, 'traffic')}.access_log"
-    return log.ingest(lines, table, scratch_path(spark, "access-log"))

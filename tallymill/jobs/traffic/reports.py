@@ -19,7 +19,7 @@ _MAX_COMPARED_SITES = 16
 
 def visits(views: DataFrame, *keys: str) -> DataFrame:
     """The number of `views` per address within `keys`."""
-    return views.groupBy(*keys, "ip").agg(F.count("*").alias("views"))
+    return views.groupBy("ip", *keys).agg(F.count("*").alias("views"))
 
 
 def views_and_visitors(views: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.sizing import fits_broadcast
+from tallymill.plans.sizing import fits_broadcast, fits_hash_join
 from tallymill.plans.skew import PIECES, attach_bounded, hot_keys, row_salt
 
 JoinType = Literal["inner", "left", "right", "full", "semi", "anti"]
@@ -32,21 +32,16 @@ def join(
     """
     if how not in get_args(JoinType):
         raise ValueError(f"unknown join type {how!r}; use one of {', '.join(get_args(JoinType))}")
-    only_filters = how in ("semi", "anti")
-    if only_filters:
+    if how in ("semi", "anti"):
         right, right_is_unique = right.select(*keys).distinct(), True
     values = [name for side in (left, right) for name in side.columns if name not in keys]
 
     salts = []
     if not _is_broadcast(left, right, how):
-        hot_left = hot_keys(left, keys)
-        hot_right = None if right_is_unique else hot_keys(right, keys)
-        if hot_left is not None:
-            salts.append(("_left_piece", "_for_left_piece"))
-            left, right = _cut_hot_keys(left, right, hot_left, keys, null_safe, *salts[-1])
-        if hot_right is not None:
-            salts.append(("_right_piece", "_for_right_piece"))
-            right, left = _cut_hot_keys(right, left, hot_right, keys, null_safe, *salts[-1])
+        in_memory = fits_hash_join(right)
+        left, right, salts = _balanced(left, right, keys, null_safe, right_is_unique)
+        if in_memory:
+            right = right.hint("shuffle_hash")
 
     aliases = {key: f"_right_key_{key}" for key in keys}
     matches = [_equal(key, alias, null_safe) for key, alias in aliases.items()]
@@ -111,6 +106,22 @@ def _is_broadcast(left: DataFrame, right: DataFrame, how: JoinType) -> bool:
     return how in ("inner", "right") and fits_broadcast(left)
 
 
+def _balanced(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool, right_is_unique: bool
+) -> tuple[DataFrame, DataFrame, list[tuple[str, str]]]:
+    """Both sides with their hot keys cut, and the pairs of columns that must now match too."""
+    hot_left = hot_keys(left, keys)
+    hot_right = None if right_is_unique else hot_keys(right, keys)
+    salts = []
+    if hot_left is not None:
+        salts.append(("_left_piece", "_for_left_piece"))
+        left, right = _cut_hot_keys(left, right, hot_left, keys, null_safe, *salts[-1])
+    if hot_right is not None:
+        salts.append(("_right_piece", "_for_right_piece"))
+        right, left = _cut_hot_keys(right, left, hot_right, keys, null_safe, *salts[-1])
+    return left, right, salts
+
+
 def _cut_hot_keys(
     crowded: DataFrame,
     partners: DataFrame,

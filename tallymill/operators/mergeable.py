@@ -70,7 +70,10 @@ def partial_states(
 def aggregate_by_key(
     rows: DataFrame, keys: Sequence[str], value: str, rules: AggregateRules
 ) -> DataFrame:
-    """One row per key that has a non-null `value`, with the fields of its final state."""
+    """One row per key that has a non-null `value`, with the fields of its final state.
+
+    `value` may also be a struct that holds earlier states, which are then merged.
+    """
     states = partial_states(rows.where(F.col(value).isNotNull()), keys, value, rules)
     reducer = _Reducer(rules, to_arrow_type(states.schema[value].dataType))
 

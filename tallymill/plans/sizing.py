@@ -10,10 +10,22 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the size up to which the session broadcasts a side of a join."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether an even share of `rows` per shuffle partition is within that size.
+
+    A shuffled join can then keep that side in memory and need not sort the other.
+    """
+    spark = rows.sparkSession
+    return estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

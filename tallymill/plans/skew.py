@@ -16,9 +16,10 @@ from tallymill.plans.sizing import estimated_bytes, shuffle_partitions
 MIN_ROWS_SETTING = "spark.tallymill.hotKey.minRows"
 PIECES = "_pieces"
 
-_DEFAULT_MIN_ROWS = 20_000
+# Below this, one task is done with a key sooner than the key can be split.
+_DEFAULT_MIN_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_TYPICAL_ROW_BYTES = 50
+_STORED_ROW_BYTES = 10
 # Several pieces per fair share even out the chance placement of pieces in partitions.
 _PIECES_PER_SHARE = 8
 
@@ -31,7 +32,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    if estimated_bytes(rows) < min_rows * _TYPICAL_ROW_BYTES:
+    if estimated_bytes(rows) < min_rows * _STORED_ROW_BYTES:
         return None
     partitions = shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)

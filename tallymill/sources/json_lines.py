@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_objects import last_members, member_value, object_members
+from tallymill.functions.json_objects import member_kinds, member_value, object_members
 from tallymill.plans.reuse import computed_once
-from tallymill.sources.text import Screened
+from tallymill.sources.screening import Screened
 
 _BLANK = r"^\s*\z"
 
@@ -16,11 +16,10 @@ def parse_json_lines(lines: DataFrame, **kinds: str) -> Screened:
     A field is null unless its value is of the given kind: string, bigint, double or boolean.
     Other lines are set aside, except blank ones.
     """
-    parsed = computed_once(lines, _members=object_members(F.col("line")))
-    members = F.col("_members")
-    values = (member_value(members, name, kind).alias(name) for name, kind in kinds.items())
-    rejected = parsed.where(members.isNull() & ~F.col("line").rlike(_BLANK)).drop("_members")
-    return Screened(parsed.where(members.isNotNull()).select(*values), rejected)
+    line, members = F.col("line"), F.col("_members")
+    parsed = computed_once(lines.where(~line.rlike(_BLANK)), _members=object_members(line))
+    values = {name: member_value(members, name, kind) for name, kind in kinds.items()}
+    return Screened(parsed.withColumns(values), members.isNotNull(), list(kinds), lines.columns)
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Unlike Spark's own inference, the fields stay a table and are never gathered in one place.
     """
     parsed = computed_once(lines, _members=object_members(F.col("line")))
-    members = parsed.select(F.inline(last_members(F.col("_members"))))
+    members = parsed.select(F.inline(member_kinds(F.col("_members"))))
     by_kind = members.groupBy("name", "kind").agg(F.count("kind").alias("filled"))
     kinds = F.count("kind")
     field_type = (

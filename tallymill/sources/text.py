@@ -2,7 +2,6 @@
 
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +16,6 @@ from tallymill.plans.reuse import computed_once
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-class Screened(NamedTuple):
-    """Input divided into the rows that fit and those set aside. No row is in both or neither."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per `line` of the UTF-8 text files at `path`: a file, a folder or a glob."""
     return spark.read.text(path).select(F.col("value").alias("line"))

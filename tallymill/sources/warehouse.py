@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources.datasets import from_rows
-from tallymill.sources.text import Screened
+from tallymill.sources.screening import Screened
 
 # Hive's text layout: one line per row, this separator and null marker, and no quoting.
 TEXT_SEPARATOR = "\x01"
@@ -79,7 +79,7 @@ def insert_into(rows: DataFrame, table: str) -> None:
 def screen_for_text_layout(rows: DataFrame) -> Screened:
     """Set aside rows with a text that would end its field or line early, or read as null.
 
-    Empty texts become null in the accepted rows, because readers of the layout disagree on them.
+    Empty texts become null first, because readers of the layout disagree on them.
     """
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     unfit = F.lit(False)
@@ -88,9 +88,8 @@ def screen_for_text_layout(rows: DataFrame) -> Screened:
     if len(texts) == len(rows.columns):
         # Such a row would be a line of only white space, which the CSV source skips.
         unfit |= F.forall(F.array(*texts), lambda text: text.rlike(r"^[\x00-\x20]+\z"))
-    fitting = rows.where(~unfit.eqNullSafe(True))
-    accepted = fitting.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
-    return Screened(accepted, rows.where(unfit))
+    normalized = rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    return Screened(normalized, ~unfit.eqNullSafe(True), rows.columns, rows.columns)
 
 
 def stored_tables(spark: SparkSession, database: str) -> dict[str, str]:

@@ -8,17 +8,20 @@ and the stream holds no state that grows.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallymill.operators.mergeable import AggregateRules, aggregate_by_key
 from tallymill.streaming import control
-from tallymill.streaming.store import BatchStore, Table
+from tallymill.streaming.store import BatchStore, Table, Write
 
 
 class LiveTable:
     """The table `result` at `path`, into which the summary of each batch is merged once.
 
     The stream's checkpoint lies in the same folder, because batch ids mean something only as long
-    as the two stay together. Subclasses with `side_tables` override `commit_batch`.
+    as the two stay together. Subclasses with `side_tables` override `write_changes`.
     """
 
     def __init__(
@@ -40,7 +43,7 @@ class LiveTable:
     def start(
         self, stream: DataFrame, interval: str | None = None, mode: str = "append"
     ) -> StreamingQuery:
-        """Follow `stream` from where the last run stopped; without `interval`, until it is drained."""
+        """Follow `stream` from where the last run stopped; without `interval`, until drained."""
         self.store.refresh()
         checkpoint = f"{self.store.path}/checkpoint"
         return control.start(stream, control.to_callback(self.apply), checkpoint, interval, mode)
@@ -48,8 +51,24 @@ class LiveTable:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it is the repeat of one that is already committed."""
         if batch_id > self.store.last_batch:
-            self.commit_batch(batch, batch_id)
+            with self.store.committing(batch_id) as write:
+                self.write_changes(batch, batch_id, write)
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit the changes that a new batch makes."""
-        self.store.commit(batch_id, result=self.summarize(batch))
+    def write_changes(self, batch: DataFrame, batch_id: int, write: Write) -> None:
+        """Write the changes that a new batch makes to each table."""
+        write("result", self.summarize(batch))
+
+
+def keyed_state(
+    spark: SparkSession, path: str, key_schema: str, value: str, rules: AggregateRules
+) -> LiveTable:
+    """Each key's state, which the caller's rules advance with the column `value` of every batch."""
+    keys = StructType.fromDDL(key_schema).names
+    state = F.struct(*StructType.fromDDL(rules.state_schema).names)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return aggregate_by_key(rows, keys, value, rules)
+
+    schema = f"{key_schema}, {rules.state_schema}"
+    table = Table(schema, lambda states: fold(states.withColumn(value, state)))
+    return LiveTable(spark, path, table, fold)

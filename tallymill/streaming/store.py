@@ -8,7 +8,8 @@ to read logarithmic in the number of batches.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from tallymill.sources.datasets import from_rows
 from tallymill.sources.folders import Folder
 
+Write = Callable[[str, DataFrame], DataFrame]
+
 DEFAULT_MERGE_EVERY = 8
 
 _PERIOD = "_period"
@@ -29,9 +32,10 @@ _MAX_LISTED_PERIODS = 1000
 class Table:
     """A stored table's columns, and how the changes of several batches combine.
 
-    `merge` must be associative; without it, changes are simply appended. In a `snapshot` table,
-    each batch replaces the one before. `period` is an integer SQL expression, such as a row's day,
-    by which readers can skip the parts of the table that a batch does not touch.
+    `merge` must be associative, and a batch's own changes must be merged already. Without it,
+    changes are simply appended. In a `snapshot` table, each batch replaces the one before. `period`
+    is an integer SQL expression, such as a row's day, by which readers can skip the parts of the
+    table that a batch does not touch.
     """
 
     schema: str
@@ -109,14 +113,31 @@ class BatchStore:
 
     def commit(self, batch_id: int, **changes: DataFrame) -> None:
         """Add a batch's changes to every table, all or none. A known batch changes nothing."""
+        if batch_id > self.last_batch:
+            with self.committing(batch_id) as write:
+                for name, rows in changes.items():
+                    write(name, rows)
+
+    @contextmanager
+    def committing(self, batch_id: int) -> Iterator[Write]:
+        """Commit a new batch if the block, which must write to every table, ends without error.
+
+        `write(name, changes)` returns the changes as stored, so others can be derived from them.
+        """
         if batch_id <= self.last_batch:
-            return
-        self._write(batch_id, batch_id, changes)
-        while len(tail := self._live[-self._merge_every :]) == self._merge_every:
-            if len({commit.last - commit.first for commit in tail}) > 1:
-                break
-            merged = {name: self._read(name, tail) for name in self._tables}
-            self._write(tail[0].first, tail[-1].last, merged)
+            raise ValueError(f"batch {batch_id} is already committed")
+        commit, pending = _Commit(batch_id, batch_id, uuid.uuid4().hex), set(self._tables)
+
+        def write(name: str, changes: DataFrame) -> DataFrame:
+            self._write(commit, name, changes)
+            pending.remove(name)
+            return self._read(name, [commit])
+
+        yield write
+        if pending:
+            raise ValueError(f"batch {batch_id} has no changes for {', '.join(sorted(pending))}")
+        self._publish(commit)
+        self._merge_equal_spans()
 
     def read(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
         """A table's rows; with `touched_by`, at least those in the periods that it has rows in."""
@@ -139,18 +160,29 @@ class BatchStore:
     def _is_covered(self, first: int, last: int) -> bool:
         return any(commit.first <= first and last <= commit.last for commit in self._live)
 
-    def _write(self, first: int, last: int, changes: Mapping[str, DataFrame]) -> None:
-        commit = _Commit(first, last, uuid.uuid4().hex)
-        for name, table in self._tables.items():
-            rows = changes[name].to(StructType.fromDDL(table.schema))
-            if table.period:
-                rows = rows.withColumn(_PERIOD, F.expr(table.period).cast("bigint"))
-                rows = rows.sortWithinPartitions(_PERIOD)
-            rows.write.parquet(self._folder(commit, name))
+    def _merge_equal_spans(self) -> None:
+        """Merge the newest commits for as long as enough of them cover equally many batches."""
+        while len(newest := self._live[-self._merge_every :]) == self._merge_every:
+            if len({commit.last - commit.first for commit in newest}) > 1:
+                return
+            merged = _Commit(newest[0].first, newest[-1].last, uuid.uuid4().hex)
+            for name in self._tables:
+                self._write(merged, name, self._read(name, newest))
+            self._publish(merged)
+
+    def _write(self, commit: _Commit, name: str, rows: DataFrame) -> None:
+        table = self._tables[name]
+        rows = rows.to(StructType.fromDDL(table.schema))
+        if table.period:
+            rows = rows.withColumn(_PERIOD, F.expr(table.period).cast("bigint"))
+            rows = rows.sortWithinPartitions(_PERIOD)
+        rows.write.parquet(self._folder(commit, name))
+
+    def _publish(self, commit: _Commit) -> None:
         self._markers.add_marker(commit.name)
-        self._live = [*(earlier for earlier in self._live if earlier.last < first), commit]
+        self._live = [*(earlier for earlier in self._live if earlier.last < commit.first), commit]
 
-    def _read(self, name: str, commits: Sequence[_Commit], wanted: Column | None = None) -> DataFrame:
+    def _read(self, name: str, commits: list[_Commit], wanted: Column | None = None) -> DataFrame:
         table = self._tables[name]
         if not commits:
             return from_rows(self._spark, [], table.schema)
@@ -159,7 +191,9 @@ class BatchStore:
         folders = [self._folder(commit, name) for commit in commits]
         rows = self._spark.read.schema(f"{table.schema}, {_PERIOD} bigint").parquet(*folders)
         rows = (rows if wanted is None else rows.where(wanted)).drop(_PERIOD)
-        return table.merge(rows).select(*rows.columns) if table.merge else rows
+        if table.merge is None or len(commits) == 1:
+            return rows
+        return table.merge(rows).select(*rows.columns)
 
     def _folder(self, commit: _Commit, name: str) -> str:
         return f"{self.path}/changes/{commit.name}/{name}"

@@ -60,12 +60,12 @@ def test_join_on_several_keys_of_which_one_is_null(table, as_if_large):
 def test_a_hot_key_is_spread_over_the_tasks_of_a_full_join(spark, configure, hot_key):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
-    left = spark.range(200_000).withColumn("key", key)
+    left = spark.range(1_000_000).withColumn("key", key)
     right = spark.range(1000).toDF("key")
 
     sizes = join(left, right, ["key"], "full").groupBy(F.spark_partition_id()).count()
 
-    assert sizes.agg(F.max("count")).first()[0] < 50_000
+    assert sizes.agg(F.max("count")).first()[0] < 250_000
 
 
 def test_unknown_join_types_are_refused(table):

@@ -39,13 +39,13 @@ def test_ranks_equal_those_of_a_plain_window(table, either_size):
 def test_a_hot_group_of_copies_is_ranked_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(200_000, numPartitions=16).select(key.alias("key"), key.alias("value"))
+    rows = spark.range(400_000, numPartitions=16).select(key.alias("key"), key.alias("value"))
 
     ranked = rank_in_groups(rows, ["key"], [ascending("value")])
 
-    assert largest_partition(ranked) < 70_000
+    assert largest_partition(ranked) < 140_000
     summary = F.max("rank"), F.max("row_no"), F.count_distinct("row_no")
-    assert rows_of(ranked.where("key = 0").agg(*summary)) == [(1, 100_000, 100_000)]
+    assert rows_of(ranked.where("key = 0").agg(*summary)) == [(1, 200_000, 200_000)]
 
 
 def test_running_totals_skip_nulls_and_follow_the_order(table, either_size):

@@ -67,12 +67,12 @@ def test_a_column_computed_once_is_not_copied_into_filters(spark):
 
 def test_hot_keys_are_found_with_pieces_by_their_share(spark):
     key = F.expr("CASE WHEN id % 10 < 4 THEN 1 WHEN id % 10 < 6 THEN NULL ELSE id END")
-    hot = hot_keys(spark.range(500_000).select(key.alias("key")), ["key"])
+    hot = hot_keys(spark.range(2_500_000).select(key.alias("key")), ["key"])
     pieces = dict(rows_of(hot.select("key", PIECES)))
     assert pieces.keys() == {1, None}
     assert pieces[1] > pieces[None] > 1
 
 
 def test_even_or_small_tables_have_no_hot_keys(spark):
-    assert hot_keys(spark.range(1_000_000).selectExpr("id % 40 AS key"), ["key"]) is None
+    assert hot_keys(spark.range(8_000_000).selectExpr("id % 40 AS key"), ["key"]) is None
     assert hot_keys(spark.range(100).selectExpr("0 AS key"), ["key"]) is None

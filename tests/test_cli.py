@@ -91,17 +91,20 @@ def test_weather_commands(run, folder, stored):
     assert list(stored("forecast")) == [(date(2021, 6, 2), 1, pytest.approx(39))]
 
 
-def test_people_commands(spark, run, folder, stored):
+def test_people_commands(run, folder, stored):
     text = write_text(folder("text/a.txt"), "Ada 36", "nobody")
     objects = write_text(folder("json/a.json"), '{"name":"Ada"}', "17")
-    run("load-people", "text", text, folder("bad/text"), folder("from-text"))
-    run("load-people", "json", objects, folder("bad/json"), folder("from-json"))
+    run("load-people", "text", text, folder("from-text"))
+    run("load-people", "json", objects, folder("from-json"))
     run("parse-text", text, "name string, age double", folder("parsed"))
     run("infer-json-fields", objects, folder("fields"))
 
-    assert stored("from-text") == bag([("Ada", 36, ("Ada", 36))])
-    assert stored("from-json") == bag([("Ada", None)])
-    assert bag(spark.read.text(folder("bad/*"))) == bag([("nobody",), ("17",)])
+    assert stored("from-text") == bag(
+        [("Ada", 36, ("Ada", 36), None, "accepted"), (None, None, None, "nobody", "rejected")]
+    )
+    assert stored("from-json") == bag(
+        [("Ada", None, None, "accepted"), (None, None, "17", "rejected")]
+    )
     assert stored("parsed") == bag([("Ada", 36.0), ("nobody", None)])
     assert stored("fields") == bag([("name", "string", 1)])
 
