@@ -1,4 +1,4 @@
-"""Commands over a stream of lines; `source` is socket://HOST:PORT or a folder of text files."""
+"""Commands over the lines of socket://HOST:PORT, feed:LOCATION or a folder of text files."""
 
 from typing import Literal
 
@@ -17,7 +17,8 @@ _TABLES = {
     "sliding-sums": counts.sliding_sums,
     "partials": counts.window_partials,
     "top-keys": counts.Leaderboard,
-    "running": counts.RunningCounts,
+    "running-counts": counts.RunningCounts,
+    "running-totals": counts.RunningTotals,
 }
 TableKind = Literal[*_TABLES]
 
@@ -30,7 +31,10 @@ def parse_lines(
     interval: str = "5 seconds",
     drain: bool = False,
 ) -> StreamingQuery:
-    """Split lines from socket://HOST:PORT or a folder in two, and print or store each batch."""
+    """Split each line of a stream into two fields, and print or store every batch.
+
+    The source is socket://HOST:PORT, feed:LOCATION or a folder that text files arrive in.
+    """
     output = control.to_files(folder) if folder else control.to_console()
     parsed = two_fields(line_stream(spark, source))
     return control.start(parsed, output, checkpoint, None if drain else interval)
@@ -44,7 +48,11 @@ def count_lines(
     interval: str = "1 second",
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep a table of counts over the lines from socket://HOST:PORT or a folder."""
+    """Keep a table of counts over a stream of lines.
+
+    The source is socket://HOST:PORT, feed:LOCATION or a folder that text files arrive in.
+    Running totals follow the lines' ids, which only a feed has.
+    """
     table = _TABLES[kind](spark, store)
     return table.start(line_stream(spark, source), None if drain else interval)
 

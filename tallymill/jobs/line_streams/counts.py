@@ -9,6 +9,7 @@ from tallymill.jobs.words.counting import word_rows
 from tallymill.operators.joins import join
 from tallymill.operators.ranking import ascending, descending, running_total, top_per_group
 from tallymill.plans.reuse import cached
+from tallymill.session import changed_setting
 from tallymill.streaming import windows
 from tallymill.streaming.live import LiveTable
 from tallymill.streaming.store import Table, Write, add_up, keep_greatest
@@ -117,9 +118,14 @@ class RunningCounts(LiveTable):
     """Every key's `line_count` and `positive_count` so far, published whole after each batch.
 
     That is one entry per key however long the stream runs, so Spark's state store keeps them.
+    Each of its `state_partitions` costs a task per batch, so there is one per core by default.
+    Their number is fixed at the first start: give it if the cluster grows on demand.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
+        self._partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
         table = Table("line_key string, line_count bigint, positive_count bigint", snapshot=True)
         super().__init__(spark, path, table, lambda counts: counts)
 
@@ -132,7 +138,8 @@ class RunningCounts(LiveTable):
                 F.count_if(F.col("number") > 0).alias("positive_count"),
             )
         )
-        return super().start(counts, interval, mode="complete")
+        with changed_setting(stream.sparkSession, "spark.sql.shuffle.partitions", self._partitions):
+            return super().start(counts, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.last_batch:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs.topics import records
+from tallymill.jobs.topics.pacing import take_in_paced
 from tallymill.streaming import control
-from tallymill.streaming.brokers import Subscription, broker_at
+from tallymill.streaming.brokers import RecordFiles, Subscription, broker_at
 from tallymill.streaming.sources import follow_files
 
 _TABLES = {
@@ -33,7 +34,7 @@ def decode_records(
     drain: bool = False,
 ) -> StreamingQuery:
     """Read topics at kafka://HOST:PORT or in a folder as text, and print or store each batch."""
-    stream = broker_at(broker, group).subscribe(spark, Subscription(topics), checkpoint)
+    stream = broker_at(broker, group=group).subscribe(spark, Subscription(topics), checkpoint)
     output = control.to_files(folder) if folder else control.to_console()
     return control.start(records.decode(stream), output, checkpoint, None if drain else interval)
 
@@ -46,18 +47,38 @@ def consume(
     topics: Sequence[str] = (),
     pattern: str | None = None,
     from_latest: bool = False,
+    seek: Sequence[str] = (),
     group: str | None = None,
+    partitions: Sequence[str] = (),
+    max_records: int | None = None,
     interval: str = "1 second",
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep a table of the topics at kafka://HOST:PORT or in a folder, using each record once."""
-    subscription = Subscription(topics, pattern, from_latest)
-    stream = broker_at(broker, group).subscribe(spark, subscription, store)
+    """Keep a table of the topics at kafka://HOST:PORT or in a folder, using each record once.
+
+    --seek takes PARTITION=OFFSET. Three options are for Kafka only: --group, --partitions
+    (TOPIC=COUNT, needed to seek) and --max-records (per batch).
+    """
+    starts = {int(number): offset for number, offset in _numbers_by_name(seek).items()}
+    source = broker_at(
+        broker,
+        group=group,
+        partitions=_numbers_by_name(partitions),
+        max_records_per_batch=max_records,
+    )
+    stream = source.subscribe(spark, Subscription(topics, pattern, from_latest, starts), store)
     return _TABLES[kind](spark, store).start(stream, None if drain else interval)
 
 
+def take_in_backlog(
+    spark: SparkSession, kind: TableKind, archive: str, store: str, rate: int, seconds: int = 1
+) -> None:
+    """Fill a new table from record files, at a rate per second that no partition may exceed."""
+    take_in_paced(RecordFiles(archive).read(spark), _TABLES[kind](spark, store), rate, seconds)
+
+
 def read_consumed(spark: SparkSession, kind: TableKind, store: str) -> DataFrame:
-    """Read the table that consume keeps."""
+    """Read the table that consume or take-in-backlog keeps."""
     return _TABLES[kind](spark, store).read()
 
 
@@ -75,3 +96,7 @@ def publish(
     rows = follow_files(spark, source, schema)
     outgoing, output = records.encode(rows, topic, *rows.columns), broker_at(broker).output()
     return control.start(outgoing, output, checkpoint, None if drain else interval)
+
+
+def _numbers_by_name(settings: Sequence[str]) -> dict[str, int]:
+    return {name: int(number) for name, number in (setting.split("=") for setting in settings)}

@@ -11,6 +11,7 @@ from tallymill.sources.datasets import load
 from tallymill.streaming import control
 from tallymill.streaming.brokers import RecordFiles, Subscription
 from tallymill.streaming.live import LiveTable
+from tallymill.streaming.offsets import total_ranges
 from tallymill.streaming.replay import Replay
 from tallymill.streaming.sources import dataset_glob, follow_dataset
 
@@ -52,7 +53,7 @@ def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an audited consumer of all topics has read of each partition, and where it continues."""
     audit = records.offset_audit(spark, scratch_path(spark, "offset-audit"))
     _consume_with_restart(spark, data_dir, Subscription(pattern=".*"), audit)
-    return audit.positions()
+    return total_ranges(audit.read())
 
 
 def topic_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:

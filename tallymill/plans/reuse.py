@@ -9,8 +9,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.session import changed_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks share the application's process."""
@@ -57,7 +61,9 @@ def cached(
     rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
 ) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs read them; lost blocks are recomputed."""
-    rows.persist(level)
+    # Otherwise even a tiny result keeps every shuffle partition, and is written to as many files.
+    with changed_setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+        rows.persist(level)
     try:
         yield rows
     finally:

@@ -24,6 +24,8 @@ class LiveTable:
     as the two stay together. Subclasses with `side_tables` override `write_changes`.
     """
 
+    output_mode = "append"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -40,13 +42,11 @@ class LiveTable:
         self.store.refresh()
         return self.store.read("result")
 
-    def start(
-        self, stream: DataFrame, interval: str | None = None, mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow `stream` from where the last run stopped; without `interval`, until drained."""
         self.store.refresh()
-        checkpoint = f"{self.store.path}/checkpoint"
-        return control.start(stream, control.to_callback(self.apply), checkpoint, interval, mode)
+        output, checkpoint = control.to_callback(self.apply), f"{self.store.path}/checkpoint"
+        return control.start(stream, output, checkpoint, interval, self.output_mode)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it is the repeat of one that is already committed."""

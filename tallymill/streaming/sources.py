@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources.datasets import SCHEMAS
+from tallymill.streaming.feed import follow_feed
 
 # A long backlog is worked off in batches of this size, so a failure repeats only that much.
 MAX_BYTES_PER_BATCH = 256 << 30
+# Spark would silently skip a file that is moved in over a week after it was written.
+_MAX_FILE_AGE = "36500d"
 
 
 def follow_files(
@@ -20,7 +23,7 @@ def follow_files(
     max_files: int | None = None,
 ) -> DataFrame:
     """The rows of the files in and below `path` as they arrive, up to `max_files` per batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
     if max_files is None:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     else:
@@ -55,8 +58,10 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def line_stream(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of socket://HOST:PORT, or of the text files that arrive at any other path."""
+    """The lines of socket://HOST:PORT, of feed:LOCATION, or of the text files at any other path."""
     address = urlparse(source)
     if address.scheme == "socket":
         return socket_lines(spark, address.hostname, address.port)
+    if address.scheme == "feed":
+        return follow_feed(spark, source.removeprefix("feed:"))
     return text_file_lines(spark, source)

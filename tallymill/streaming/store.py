@@ -34,8 +34,8 @@ class Table:
 
     `merge` must be associative, and a batch's own changes must be merged already. Without it,
     changes are simply appended. In a `snapshot` table, each batch replaces the one before. `period`
-    is an integer SQL expression, such as a row's day, by which readers can skip the parts of the
-    table that a batch does not touch.
+    is an integer SQL expression that is never null, such as a row's day, by which readers can skip
+    the parts of the table that a batch does not touch.
     """
 
     schema: str
@@ -203,7 +203,7 @@ def _in_periods(rows: DataFrame, period: str) -> Column:
     """A filter on the stored period that Parquet can use to skip row groups."""
     distinct = rows.select(F.expr(period).cast("bigint").alias(_PERIOD)).distinct()
     earliest = [row[0] for row in distinct.orderBy(_PERIOD).limit(_MAX_LISTED_PERIODS).collect()]
-    listed = F.col(_PERIOD).isin(earliest)
+    listed = F.expr(f"{_PERIOD} IN ({', '.join(map(str, earliest)) or 'NULL'})")
     if len(earliest) < _MAX_LISTED_PERIODS:
         return listed
     return listed | (F.col(_PERIOD) > earliest[-1])

@@ -1,10 +1,10 @@
 import os
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 import pytest
 
 from tallymill.plans.skew import MIN_ROWS_SETTING
-from tallymill.session import build_session
+from tallymill.session import build_session, changed_setting
 from tallymill.sources.datasets import from_rows
 from tests.odd_data import write_odd_data
 
@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Tests are short, so start-up counts for more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone that is not a whole hour from UTC exposes any dependence on local time.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -59,19 +63,8 @@ def lines(table):
 @pytest.fixture
 def configure(spark):
     """Changes a session setting until the test ends."""
-
-    @contextmanager
-    def changed(name, value):
-        previous = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        yield
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
-
     with ExitStack() as stack:
-        yield lambda name, value: stack.enter_context(changed(name, value))
+        yield lambda name, value: stack.enter_context(changed_setting(spark, name, value))
 
 
 @pytest.fixture

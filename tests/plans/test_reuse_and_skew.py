@@ -60,6 +60,13 @@ def test_the_cache_is_released_even_after_a_failure(spark):
     assert rows.storageLevel == StorageLevel.NONE
 
 
+def test_a_small_cached_result_is_not_scattered_over_many_files(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "200")
+    with reuse.cached(spark.range(1000).selectExpr("id % 500").distinct()) as rows:
+        rows.write.parquet(str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/*.parquet"))) == 1
+
+
 def test_a_column_computed_once_is_not_copied_into_filters(spark):
     digests = reuse.computed_once(spark.range(9), digest=F.md5(F.col("id").cast("string")))
     assert physical_plan(digests.where("digest > '8'")).count("md5(") == 1

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.sources.datasets import SCHEMAS, dataset_path
 from tallymill.streaming import control
 from tallymill.streaming.feed import follow_feed
 from tallymill.streaming.replay import Replay
-from tallymill.streaming.sources import line_stream
+from tallymill.streaming.sources import follow_dataset, line_stream
 from tallymill.streaming.windows import sliding_totals
 from tests.helpers import at, bag, rows_of, write_text
 
@@ -55,6 +56,21 @@ def test_draining_again_adds_only_what_is_new(spark, folder):
     assert bag(control.drain_to_files(stream, folder("out"))) == {("a",): 2, ("",): 1}
 
 
+def test_a_file_that_arrives_long_after_it_was_written_is_read(spark, folder):
+    stream = line_stream(spark, write_text(folder("inbox/new.txt"), "new")).select("line")
+    control.drain_to_files(stream, folder("out"))
+    write_text(folder("inbox/old.txt"), "old")
+    os.utime(folder("inbox/old.txt"), (86400, 86400))
+    assert bag(control.drain_to_files(stream, folder("out"))) == {("new",): 1, ("old",): 1}
+
+
+def test_a_data_set_may_be_a_folder_of_files(spark, table, folder):
+    pairs = table(SCHEMAS["left_pairs"], [("a", 1), ("b", 2)])
+    pairs.write.parquet(dataset_path(folder("data"), "left_pairs"))
+    stream = follow_dataset(spark, folder("data"), "left_pairs")
+    assert bag(control.drain_to_files(stream, folder("out"))) == bag(pairs)
+
+
 def test_sockets_and_files_give_the_same_columns(spark, folder):
     socket = line_stream(spark, "socket://feed.example:9999")
     files = line_stream(spark, write_text(folder("inbox/1.txt")))
@@ -87,7 +103,7 @@ def test_the_feed_continues_after_the_last_segment_read(spark, tmp_path, folder)
     add_segment("_unfinished.parquet", 99)
     control.drain_to_files(follow_feed(spark, str(feed)), folder("out"))
     add_segment("002.parquet", 2)
-    received = control.drain_to_files(follow_feed(spark, str(feed)), folder("out"))
+    received = control.drain_to_files(line_stream(spark, f"feed:{feed}"), folder("out"))
 
     assert bag(received) == bag((line_id, at(0.000001), " é ") for line_id in (1, 2))
 

@@ -155,14 +155,20 @@ def test_line_stream_commands(run, folder, stored):
 
 def test_topic_commands(run, table, folder, stored):
     schema, broker = "item string, amount int", folder("broker")
-    table(schema, [("k", -1)] * 2).write.parquet(folder("rows"))
+    table(schema, [("k", -1)] * 2).coalesce(1).write.parquet(folder("rows"))
     subscription = ["--topics", "t", "--drain"]
     run("publish", folder("rows"), schema, broker, "t", folder("publisher"), "--drain")
     run("decode-records", broker, folder("consumer"), "--folder", folder("decoded"), *subscription)
     run("consume", "counts", broker, folder("store"), *subscription)
     run("read-consumed", "counts", folder("store"), folder("counts"))
+    run("consume", "counts", broker, folder("tail"), "--seek", "0=1", *subscription)
+    run("read-consumed", "counts", folder("tail"), folder("tail-counts"))
+    run("take-in-backlog", "offsets", broker, folder("audit"), "1")
+    run("read-consumed", "offsets", folder("audit"), folder("batches"))
     assert [row[:3] for row in stored("decoded")] == [("k", "-1", "t")] * 2
     assert stored("counts") == bag([("k", "-1", 2)])
+    assert stored("tail-counts") == bag([("k", "-1", 1)])
+    assert stored("batches") == bag([(0, "t", 0, 0, 1, 1), (1, "t", 0, 1, 2, 1)])
 
 
 def test_named_queries_run_over_a_data_folder(run, odd_dir, folder, stored):
