@@ -41,11 +41,10 @@ class Allowlist:
 
     def filter(self, lines: DataFrame) -> DataFrame:
         """The key and number of each line that the list of its time allows, with that `list_no`."""
-        self._store.refresh()
-        keyed = keyed_numbers(lines)
+        keyed, entries = keyed_numbers(lines), self._store.reopened().read("entries")
         time, until = F.col("received_at"), F.col("valid_until")
         in_force = (time >= F.col("valid_from")) & (until.isNull() | (time < until))
-        listed = join(keyed, self._store.read("entries"), ["number"]).where(in_force)
+        listed = join(keyed, entries, ["number"]).where(in_force)
         return listed.select(*keyed.columns, "list_no")
 
     def allowed_lines(self, path: str) -> LiveTable:

@@ -99,7 +99,12 @@ class Leaderboard(LiveTable):
                 keep_greatest(["window_start", "place"], ["batch_id"]),
             ),
             lambda lines: _count_by_window(lines, seconds),
-            counts=Table(_WINDOW_COUNTS, add_up("line_count"), "unix_seconds(window_start)"),
+            counts=Table(
+                _WINDOW_COUNTS,
+                add_up("line_count"),
+                period="unix_seconds(window_start)",
+                periods_per_folder=3600,
+            ),
         )
 
     def read(self) -> DataFrame:

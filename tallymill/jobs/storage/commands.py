@@ -10,8 +10,10 @@ from tallymill.jobs.storage import transfers
 from tallymill.operators.layout import compact
 from tallymill.sources import warehouse
 from tallymill.sources.database import Database
+from tallymill.sources.datasets import from_rows
 from tallymill.sources.files import read_files
 from tallymill.sources.text import read_lines
+from tallymill.streaming.store import BatchStore
 
 
 def copy_table(
@@ -72,5 +74,10 @@ def compact_files(
     compact(spark, source, folder, max_files, file_format)
 
 
+def list_obsolete(spark: SparkSession, store: str) -> DataFrame:
+    """List what a stream's stored table no longer needs, for a retention job to delete."""
+    return from_rows(spark, zip(BatchStore(spark, store, {}).obsolete_paths()), "path string")
+
+
 def _database(url: str, properties_file: str | None) -> Database:
     return Database(url, json.loads(Path(properties_file).read_text()) if properties_file else {})

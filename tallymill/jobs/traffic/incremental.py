@@ -24,7 +24,7 @@ class _Period(NamedTuple):
 
 
 _DAY = _Period("day", "date", "unix_date(day)", dated)
-_HOUR = _Period("hour_start", "timestamp", "unix_seconds(hour_start)", hourly)
+_HOUR = _Period("hour_start", "timestamp", "unix_seconds(hour_start) div 3600", hourly)
 
 
 class _SiteTraffic(LiveTable):

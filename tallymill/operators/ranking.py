@@ -124,7 +124,7 @@ def _columns(order: Sequence[Sort]) -> list[Column]:
 def _partition_by_range(rows: DataFrame, order: Sequence[Sort]) -> DataFrame:
     """Spread rows over consecutive ranges of `order`; copies of one row may fill several ranges.
 
-    Spark samples new range bounds on every run, so the result must be saved before it is used twice.
+    Spark samples new range bounds on every run, so save the result before using it twice.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(*_columns(order), "_origin").drop("_origin")
@@ -159,7 +159,8 @@ def _with_carries(
 ) -> DataFrame:
     result = ranges
     for name, keys in carries.items():
-        earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        by_range = Window.partitionBy(*keys).orderBy(_RANGE)
+        earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
         sums = ranges.groupBy(*keys, _RANGE).agg(F.sum(amount).alias(name))
         # Only a range's first group can have begun earlier, which leaves one row per range at most.
         continued = sums.withColumn(name, F.sum(name).over(earlier)).where(F.col(name).isNotNull())

@@ -1,4 +1,4 @@
-"""Sessions and their settings. The library runs on any session; the command line builds its own."""
+"""Sessions and settings. The library runs on any session; the command line builds its own."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python call site of every column slows streams, which build a plan per batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state lives off the heap, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

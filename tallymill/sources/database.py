@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -101,7 +102,7 @@ class Database:
             f"FROM {table}) sliced WHERE slice_no >= 0 GROUP BY slice_no"
         )
         return [
-            _Slice(conditions[int(number)], int(rows), dict(zip(columns, zip(ends[::2], ends[1::2]))))
+            _Slice(conditions[int(number)], int(rows), dict(zip(columns, batched(ends, 2))))
             for number, rows, *ends in self._summary(spark, query)
         ]
 

@@ -1,4 +1,4 @@
-"""Databases, managed tables and views in the session's catalog, with or without a Hive metastore."""
+"""Databases, managed tables and views in the catalog, with or without a Hive metastore."""
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -117,7 +117,7 @@ def catalog_contents(spark: SparkSession, databases: Sequence[str] | None = None
 def run_sql(
     spark: SparkSession, views: Mapping[str, DataFrame], statements: Sequence[str]
 ) -> DataFrame:
-    """Register `views` under their names, run the statements in order and return the last result."""
+    """Register `views` by name, run the statements in order and return the last result."""
     if not statements:
         raise ValueError("there is no statement to run")
     for name, rows in views.items():

@@ -39,8 +39,7 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The result as of the last committed batch."""
-        self.store.refresh()
-        return self.store.read("result")
+        return self.store.reopened().read("result")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow `stream` from where the last run stopped; without `interval`, until drained."""

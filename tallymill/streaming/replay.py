@@ -1,6 +1,7 @@
 """Backfills: feeding an archived table to a streaming job, one delivery after another."""
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class Replay:
         self._inbox.create()
 
     @classmethod
-    def in_order(cls, rows: DataFrame, position: Column, count: int = DEFAULT_DELIVERIES) -> "Replay":
+    def in_order(cls, rows: DataFrame, position: Column, count: int = DEFAULT_DELIVERIES) -> Self:
         """Deliveries of similar size that follow the integer `position`."""
         passed = ((position > cut).cast("int") for cut in delivery_cuts(rows, position, count))
         return cls(rows, sum(passed, F.lit(0)))

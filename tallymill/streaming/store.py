@@ -2,9 +2,8 @@
 
 A batch writes only its own changes, to a new folder, and then creates one marker file. Readers
 follow the markers, so they see all of a batch's tables or none of them, and they merge the changes
-by each table's rule. The work per batch thus depends on the batch, not on the size of the table.
-Every so often the changes of several batches are merged for good, which keeps the number of folders
-to read logarithmic in the number of batches.
+by each table's rule. No batch rewrites the table. Every so often the changes of several batches are
+merged for good, which keeps the number of folders to read logarithmic in the number of batches.
 """
 
 import uuid
@@ -13,19 +12,21 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources.datasets import from_rows
 from tallymill.sources.folders import Folder
 
+Merge = Callable[[DataFrame], DataFrame]
 Write = Callable[[str, DataFrame], DataFrame]
 
 DEFAULT_MERGE_EVERY = 8
 
 _PERIOD = "_period"
-_MAX_LISTED_PERIODS = 1000
+_SPAN = "span"
+_MAX_LISTED_PERIODS = 2000
 
 
 @dataclass(frozen=True)
@@ -33,18 +34,20 @@ class Table:
     """A stored table's columns, and how the changes of several batches combine.
 
     `merge` must be associative, and a batch's own changes must be merged already. Without it,
-    changes are simply appended. In a `snapshot` table, each batch replaces the one before. `period`
-    is an integer SQL expression that is never null, such as a row's day, by which readers can skip
-    the parts of the table that a batch does not touch.
+    changes are simply appended. In a `snapshot` table, each batch replaces the one before.
+
+    `period` is an integer SQL expression that is never null, such as a row's day. Rows are sorted
+    by it, and merged rows filed with `periods_per_folder`, so a batch can skip all other periods.
     """
 
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    period: str | None = None
+    merge: Merge | None = None
     snapshot: bool = False
+    period: str | None = None
+    periods_per_folder: int = 1
 
 
-def add_up(*measures: str) -> Callable[[DataFrame], DataFrame]:
+def add_up(*measures: str) -> Merge:
     """A merge rule that sums `measures` over the rows that agree on all other columns."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def add_up(*measures: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def keep_greatest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def keep_greatest(keys: Sequence[str], order: Sequence[str]) -> Merge:
     """A merge rule that keeps each key's row with the greatest values in the columns `order`."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -72,10 +75,22 @@ class _Commit(NamedTuple):
     last: int
     attempt: str
 
+    @classmethod
+    def from_name(cls, name: str) -> "_Commit":
+        first, last, attempt = name.split("-")
+        return cls(int(first), int(last), attempt)
+
     @property
     def name(self) -> str:
         return f"{self.first:012d}-{self.last:012d}-{self.attempt}"
 
+    @property
+    def batches(self) -> int:
+        return self.last - self.first + 1
+
+    def supersedes(self, other: "_Commit") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
 
 class BatchStore:
     """Named tables in one folder that change together. It takes one writer at a time."""
@@ -94,6 +109,7 @@ class BatchStore:
         self._tables = tables
         self._merge_every = merge_every
         self._markers = Folder(spark, f"{path}/commits")
+        self._live: list[_Commit] = []
         self.refresh()
 
     @property
@@ -103,14 +119,16 @@ class BatchStore:
 
     def refresh(self) -> None:
         """Catch up with what another process has committed."""
-        parts = (name.split("-") for name in self._markers.names())
-        commits = [_Commit(int(first), int(last), attempt) for first, last, attempt in parts]
-        live = []
+        commits, live = map(_Commit.from_name, self._markers.names()), []
         for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last)):
             if not live or commit.first > live[-1].last:
                 live.append(commit)
         self._live = live
 
+    def reopened(self) -> "BatchStore":
+        """The store as it is now, for a reader on another thread than the writer's."""
+        return BatchStore(self._spark, self.path, self._tables, self._merge_every)
+
     def commit(self, batch_id: int, **changes: DataFrame) -> None:
         """Add a batch's changes to every table, all or none. A known batch changes nothing."""
         if batch_id > self.last_batch:
@@ -137,73 +155,81 @@ class BatchStore:
         if pending:
             raise ValueError(f"batch {batch_id} has no changes for {', '.join(sorted(pending))}")
         self._publish(commit)
-        self._merge_equal_spans()
+        self._merge_newest()
 
     def read(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
         """A table's rows; with `touched_by`, at least those in the periods that it has rows in."""
-        wanted = None
+        periods = None
         if touched_by is not None and self._live:
-            wanted = _in_periods(touched_by, self._tables[name].period)
-        return self._read(name, self._live, wanted)
+            periods = _listed_periods(touched_by, self._tables[name].period)
+        return self._read(name, self._live, periods)
 
     def obsolete_paths(self) -> list[str]:
         """What merges and failed attempts left behind; safe to delete once running reads end."""
-        self.refresh()
-        live = {commit.name for commit in self._live}
         return [
             f"{folder.path}/{name}"
             for folder in (self._markers, Folder(self._spark, f"{self.path}/changes"))
             for name in folder.names()
-            if name not in live and self._is_covered(*map(int, name.split("-")[:2]))
+            if any(live.supersedes(_Commit.from_name(name)) for live in self._live)
         ]
 
-    def _is_covered(self, first: int, last: int) -> bool:
-        return any(commit.first <= first and last <= commit.last for commit in self._live)
-
-    def _merge_equal_spans(self) -> None:
+    def _merge_newest(self) -> None:
         """Merge the newest commits for as long as enough of them cover equally many batches."""
         while len(newest := self._live[-self._merge_every :]) == self._merge_every:
-            if len({commit.last - commit.first for commit in newest}) > 1:
+            if len({commit.batches for commit in newest}) > 1:
                 return
             merged = _Commit(newest[0].first, newest[-1].last, uuid.uuid4().hex)
             for name in self._tables:
                 self._write(merged, name, self._read(name, newest))
             self._publish(merged)
 
-    def _write(self, commit: _Commit, name: str, rows: DataFrame) -> None:
-        table = self._tables[name]
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.period:
-            rows = rows.withColumn(_PERIOD, F.expr(table.period).cast("bigint"))
-            rows = rows.sortWithinPartitions(_PERIOD)
-        rows.write.parquet(self._folder(commit, name))
-
     def _publish(self, commit: _Commit) -> None:
         self._markers.add_marker(commit.name)
         self._live = [*(earlier for earlier in self._live if earlier.last < commit.first), commit]
 
-    def _read(self, name: str, commits: list[_Commit], wanted: Column | None = None) -> DataFrame:
+    def _write(self, commit: _Commit, name: str, rows: DataFrame) -> None:
+        table, subfolders = self._tables[name], []
+        rows = rows.to(StructType.fromDDL(table.schema))
+        if table.period:
+            rows = rows.withColumn(_PERIOD, F.expr(table.period).cast("bigint"))
+            if commit.batches > 1:
+                span, subfolders = F.floor(F.col(_PERIOD) / table.periods_per_folder), [_SPAN]
+                rows = rows.withColumn(_SPAN, span).hint("rebalance", _SPAN)
+            rows = rows.sortWithinPartitions(*subfolders, _PERIOD)
+        rows.write.parquet(self._folder(commit, name), partitionBy=subfolders)
+
+    def _read(
+        self, name: str, commits: Sequence[_Commit], periods: Sequence[int] | None = None
+    ) -> DataFrame:
         table = self._tables[name]
-        if not commits:
-            return from_rows(self._spark, [], table.schema)
         if table.snapshot:
             commits = commits[-1:]
-        folders = [self._folder(commit, name) for commit in commits]
-        rows = self._spark.read.schema(f"{table.schema}, {_PERIOD} bigint").parquet(*folders)
-        rows = (rows if wanted is None else rows.where(wanted)).drop(_PERIOD)
-        if table.merge is None or len(commits) == 1:
-            return rows
-        return table.merge(rows).select(*rows.columns)
+        paths = [path for commit in commits for path in self._paths(commit, name, periods)]
+        if not paths or periods == []:
+            return from_rows(self._spark, [], table.schema)
+        reader = self._spark.read.schema(f"{table.schema}, {_PERIOD} bigint")
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        if periods is not None:
+            rows = rows.where(f"{_PERIOD} IN ({', '.join(map(str, periods))})")
+        rows = rows.drop(_PERIOD)
+        return table.merge(rows).select(*rows.columns) if table.merge and commits[1:] else rows
+
+    def _paths(self, commit: _Commit, name: str, periods: Sequence[int] | None) -> list[str]:
+        """The folders of a commit that may hold rows of `periods`."""
+        folder = self._folder(commit, name)
+        if periods is None or commit.batches == 1:
+            return [folder]
+        per_folder = self._tables[name].periods_per_folder
+        wanted = {f"{_SPAN}={period // per_folder}" for period in periods}
+        present = Folder(self._spark, folder).names()
+        return [f"{folder}/{span}" for span in present if span in wanted]
 
     def _folder(self, commit: _Commit, name: str) -> str:
         return f"{self.path}/changes/{commit.name}/{name}"
 
 
-def _in_periods(rows: DataFrame, period: str) -> Column:
-    """A filter on the stored period that Parquet can use to skip row groups."""
+def _listed_periods(rows: DataFrame, period: str) -> list[int] | None:
+    """The periods that `rows` lie in, or None, which stands for all, if they are too many."""
     distinct = rows.select(F.expr(period).cast("bigint").alias(_PERIOD)).distinct()
-    earliest = [row[0] for row in distinct.orderBy(_PERIOD).limit(_MAX_LISTED_PERIODS).collect()]
-    listed = F.expr(f"{_PERIOD} IN ({', '.join(map(str, earliest)) or 'NULL'})")
-    if len(earliest) < _MAX_LISTED_PERIODS:
-        return listed
-    return listed | (F.col(_PERIOD) > earliest[-1])
+    listed = distinct.orderBy(_PERIOD).limit(_MAX_LISTED_PERIODS + 1).collect()
+    return [row[0] for row in listed] if len(listed) <= _MAX_LISTED_PERIODS else None

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         # Tests are short, so start-up counts for more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone that is not a whole hour from UTC exposes any dependence on local time.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

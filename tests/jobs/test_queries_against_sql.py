@@ -1,5 +1,6 @@
 """Every query whose result is also stated in SQL must agree with DuckDB, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -22,16 +23,33 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results, computed side by side because small jobs mostly wait."""
+
+    def compute(name, data_dir):
+        session = spark.newSession()
+        rows = QUERIES[name](session, data_dir).toArrow()
+        assert not session.streams.active
+        return rows
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(compute, name, request.getfixturevalue(data))
+        for name, data in ((case["name"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, request, name, data):
-    query, data_dir = QUERIES[name], request.getfixturevalue(data)
-    statement = getattr(import_module("..duckdb_sql", query.__module__), name.upper())
-
-    actual, expected = query(spark, data_dir).toArrow(), run_duckdb(data_dir, statement)
+def test_query_matches_its_sql(results, request, name, data):
+    statement = getattr(import_module("..duckdb_sql", QUERIES[name].__module__), name.upper())
+    expected = run_duckdb(request.getfixturevalue(data), statement)
+    actual = results[name, data].result()
 
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert bag(actual) == bag(expected)
     assert expected.num_rows > 0
-    assert not spark.streams.active

@@ -85,7 +85,7 @@ def test_identity_groups_equal_a_flood_fill(spark, request, data):
 def test_estimates_stay_near_the_exact_figures(spark, request, data):
     data_dir = request.getfixturevalue(data)
     exact = rows_of(run_duckdb(data_dir, duckdb_sql.SITE_TOTALS))
-    sketched = {site: rest for site, *rest in rows_of(queries.site_visitors_approx(spark, data_dir))}
+    sketched = {row[0]: row[1:] for row in rows_of(queries.site_visitors_approx(spark, data_dir))}
     sampled = dict(rows_of(queries.site_views_from_sample(spark, data_dir)))
 
     assert sampled.keys() <= sketched.keys() == {site for site, _, _ in exact}

@@ -17,8 +17,8 @@ AWKWARD_NAMES = [
     *["NULL", "null", "\\N", " \\N", "\\", "#a", '"', '""', '"a" b', "a,b", "a\tb", " "],
     *["a\nb", "a\r\nb", "\r", "\n", "a\x01b", "\x00a", "\ufeffa", "x" * 40_000, None],
 ]
-ODD_NUMBERS = ["0", "-0", "+3", "003", "-7", "2147483647", "2147483648", "-2147483648", "1.0", "1e1"]
-ODD_NUMBERS += ["", "-", "x", "3x", "\u0663", "3\u2028", "3\u0085", "0x3", "9" * 30]
+ODD_NUMBERS = ["0", "-0", "+3", "003", "-7", "2147483647", "2147483648", "-2147483648", "1.0"]
+ODD_NUMBERS += ["1e1", "", "-", "x", "3x", "\u0663", "3\u2028", "3\u0085", "0x3", "9" * 30]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tallymill.jobs.scores.grading import mean
 from tallymill.operators.lookup import enrich
 from tallymill.operators.mergeable import (
     SUM_AND_COUNT,
@@ -44,7 +45,8 @@ def test_flat_map_gives_no_one_or_many_rows(table):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_rules_give_the_same_however_rows_are_divided(table, configure, partitions):
     configure(ARROW_BATCH_ROWS, "3")
-    rows = table(PAIRS, [*skewed_pairs(300, seed=7), ("only null", None), *[("big", 2**31 - 1)] * 3])
+    extremes = [("only null", None)] + [("big", 2**31 - 1)] * 3
+    rows = table(PAIRS, skewed_pairs(300, seed=7) + extremes)
     expected = rows.dropna(subset="value").groupBy("key").agg(F.sum("value"), F.count("value"))
     states = aggregate_by_key(rows.repartition(partitions), ["key"], "value", SUM_AND_COUNT)
     assert bag(states) == bag(expected)
@@ -77,7 +79,7 @@ def test_a_hot_key_leaves_a_task_as_few_states(spark):
 
 @pytest.mark.parametrize("over_lists", [False, True])
 def test_a_registered_aggregate_takes_values_or_partial_states(spark, table, over_lists):
-    register_aggregate(spark, "own_mean", SUM_AND_COUNT, lambda s: s[0] / s[1], "double", over_lists)
+    register_aggregate(spark, "own_mean", SUM_AND_COUNT, mean, "double", over_lists)
     argument = "collect_list(value)" if over_lists else "value"
     statement = f"SELECT key, own_mean({argument}) FROM {{rows}} GROUP BY key"
     values = table(PAIRS, [("a", 3), ("a", None), ("a", 4), (None, -1), ("only null", None)])

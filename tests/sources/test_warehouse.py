@@ -34,7 +34,8 @@ def test_a_text_table_has_hives_layout_on_disk(spark, table, database, folder, t
 
 
 def test_rows_that_would_be_blank_lines_are_set_aside(table):
-    screened = warehouse.screen_for_text_layout(table("a string, b string", [(" ", "\t"), (" ", "")]))
+    rows = table("a string, b string", [(" ", "\t"), (" ", "")])
+    screened = warehouse.screen_for_text_layout(rows)
     assert rows_of(screened.accepted) == [(" ", None)]
     assert rows_of(screened.rejected) == [(" ", "\t")]
 

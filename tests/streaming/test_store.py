@@ -8,7 +8,7 @@ from tests.helpers import bag, physical_plan
 
 COUNTS = "key bigint, n bigint"
 TABLES = {
-    "sums": Table(COUNTS, add_up("n"), period="key"),
+    "sums": Table(COUNTS, add_up("n"), period="key", periods_per_folder=10),
     "highs": Table(COUNTS, keep_greatest(["key"], ["n"])),
     "log": Table(COUNTS),
     "last": Table(COUNTS, snapshot=True),
@@ -70,8 +70,27 @@ def test_a_batch_reads_only_the_periods_that_it_touches(spark, open_store, table
     store.commit(0, sums=spark.range(3000).selectExpr("id AS key", "1 AS n"))
 
     few = store.read("sums", touched_by=table("key bigint", [(2,), (2900,)]))
-    many = store.read("sums", touched_by=spark.range(500, 2500).toDF("key"))
+    many = store.read("sums", touched_by=spark.range(300, 2500).toDF("key"))
 
     assert bag(few) == bag([(2, 1), (2900, 1)])
     assert "PushedFilters: [In(_period" in physical_plan(few)
-    assert bag(many) >= bag((key, 1) for key in range(500, 2500))
+    assert bag(many) >= bag((key, 1) for key in range(300, 2500))
+
+
+def test_merged_rows_of_other_periods_are_not_even_listed(spark, open_store, table):
+    store = open_store("sums", merge_every=2)
+    for batch_id in range(2):
+        store.commit(batch_id, sums=spark.range(-20, 20).selectExpr("id AS key", "1 AS n"))
+
+    touched = store.read("sums", touched_by=table("key bigint", [(-1,), (-10,), (19,), (99,)]))
+
+    assert bag(touched) == bag([(-1, 2), (-10, 2), (19, 2)])
+    assert len({Path(file).parent for file in touched.inputFiles()}) == 2
+    assert store.read("sums", touched_by=table("key bigint", [(99,)])).isEmpty()
+
+
+def test_a_batch_must_write_every_table(open_store, table):
+    store = open_store("sums", "log")
+    with pytest.raises(ValueError, match="no changes for log"):
+        store.commit(0, sums=table(COUNTS, []))
+    assert store.reopened().last_batch == -1

@@ -182,8 +182,8 @@ def test_a_hive_text_table_outlives_the_process_that_made_it(tmp_path):
     """Hive support is fixed when a session starts, so this takes processes of its own."""
 
     def run_python(code):
-        package_root = str(Path(tallymill.__file__).parents[1])
-        command = [sys.executable, "-c", f"import sys; sys.path.insert(0, {package_root!r})\n{code}"]
+        root = str(Path(tallymill.__file__).parents[1])
+        command = [sys.executable, "-c", f"import sys; sys.path.insert(0, {root!r})\n{code}"]
         return subprocess.run(
             command, cwd=tmp_path, capture_output=True, text=True, check=True, timeout=300
         ).stdout
