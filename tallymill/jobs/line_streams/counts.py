@@ -158,7 +158,8 @@ class RunningTotals(LiveTable):
 
     `amount` is 1 per line unless another expression, such as the column `number`, is given. A
     state function would see all of a busy key's lines in one task; here a batch is totalled in
-    parallel and then shifted by the totals that earlier batches left in a side table.
+    parallel and then shifted by the totals that earlier batches left in a side table. Lines may
+    be in any order within a batch, but the batches must follow the order of `line_id`.
     """
 
     def __init__(self, spark: SparkSession, path: str, amount: Column | int = 1):

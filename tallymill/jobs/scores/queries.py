@@ -56,7 +56,10 @@ def score_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_mean_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each student's mean score, from a Python aggregate called in SQL over pre-folded scores."""
+    """Each student's mean score, from a Python aggregate called in SQL.
+
+    The scores are folded where they are read, so a student's list holds one state per task.
+    """
     register_aggregate(spark, "mean_of", SUM_AND_COUNT, grading.mean, "double", over_lists=True)
     scores = partial_states(load(spark, data_dir, "class_scores"), ["name"], "score", SUM_AND_COUNT)
     return spark.sql(

@@ -41,10 +41,11 @@ TOPIC_RESUME_COUNTS = f"""
 
 TOPIC_RATE_LIMITED_INTAKE = f"""
     WITH queued AS (
-        SELECT *, row_number() OVER (PARTITION BY partition_no ORDER BY msg_offset) - 1 AS ahead,
-               (SELECT (count(*) + 2) // 3 AS third FROM ({TOPIC_DECODE_RECORDS})
-                GROUP BY partition_no ORDER BY third DESC LIMIT 1) AS max_records
-        FROM ({_ITEM_ACTIONS}))
+        SELECT *,
+               rank() OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - 1 AS ahead,
+               (SELECT (count(*) + 2) // 3 AS third FROM topic_records
+                GROUP BY topic, partition_no ORDER BY third DESC LIMIT 1) AS max_records
+        FROM (SELECT DISTINCT topic, partition_no, msg_offset FROM topic_records))
     SELECT ahead // max_records AS batch_id, topic, partition_no, {_RANGE}, count(*) AS records,
            max_records
     FROM queued GROUP BY batch_id, topic, partition_no, max_records

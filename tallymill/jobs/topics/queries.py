@@ -73,7 +73,7 @@ def topic_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_rate_limited_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets taken in per batch and partition, under a cap that needs three batches."""
-    backlog = load(spark, data_dir, "topic_records").where(F.col("topic") == TOPIC)
+    backlog = load(spark, data_dir, "topic_records")
     rate = pacing.rate_to_clear(backlog, seconds=3)
     audit = records.offset_audit(spark, scratch_path(spark, "offset-audit"))
     pacing.take_in_paced(backlog, audit, rate)

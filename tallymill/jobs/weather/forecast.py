@@ -67,7 +67,8 @@ def _features(cutoff: date) -> list[Column]:
 
 def _least_squares(days: DataFrame, features: list[Column]) -> list[float]:
     names = [f"x{number}" for number in range(len(features))]
-    products = (f"sum(readings * {a} * {b})" for a in names for b in [*names, "mean"])
+    # A day's readings share its weather and may be copies, so many of them add only a little.
+    products = (f"sum(sqrt(readings) * {a} * {b})" for a in names for b in [*names, "mean"])
     sums = days.withColumns(dict(zip(names, features))).selectExpr(*products).first()
     equations = np.array([value or 0.0 for value in sums]).reshape(len(names), -1)
     penalty = np.diag([0.0] + [_RIDGE_PENALTY] * (len(names) - 1))

@@ -35,9 +35,10 @@ class AggregateRules:
     merge: Callable[[State, State], State]
 
 
+# For whole numbers.
 SUM_AND_COUNT = AggregateRules(
     state_schema="total bigint, count bigint",
-    start=lambda values: (values.astype(np.int64), np.ones(len(values), np.int64)),
+    start=lambda values: (values.astype(np.int64, casting="safe"), np.ones(len(values), np.int64)),
     add=lambda state, values: (state[0] + values, state[1] + 1),
     merge=lambda left, right: (left[0] + right[0], left[1] + right[1]),
 )

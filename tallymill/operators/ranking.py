@@ -121,13 +121,16 @@ def _columns(order: Sequence[Sort]) -> list[Column]:
     return [F.desc(sort.column) if sort.descending else F.asc(sort.column) for sort in order]
 
 
-def _partition_by_range(rows: DataFrame, order: Sequence[Sort]) -> DataFrame:
+def _partition_by_range(
+    rows: DataFrame, order: Sequence[Sort], count: int | None = None
+) -> DataFrame:
     """Spread rows over consecutive ranges of `order`; copies of one row may fill several ranges.
 
     Spark samples new range bounds on every run, so save the result before using it twice.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*_columns(order), "_origin").drop("_origin")
+    how_many = [] if count is None else [count]
+    return tagged.repartitionByRange(*how_many, *_columns(order), "_origin").drop("_origin")
 
 
 def _split_hot_groups(
@@ -142,16 +145,22 @@ def _split_hot_groups(
     Adds `_RANGE`, and for each entry of `carries` a column with the sum of `amount` over the rows
     in earlier ranges that agree on the entry's columns. Other groups stay whole, with sums of 0.
     """
-    whole = {_RANGE: F.lit(0), **dict.fromkeys(carries, F.lit(0).cast("bigint"))}
+    nothing_carried = dict.fromkeys(carries, F.lit(0).cast("bigint"))
     hot = hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumns(whole)
+        return rows.withColumns({_RANGE: F.lit(0), **nothing_carried})
+    partitions = shuffle_partitions(rows.sparkSession)
     tagged = attach_bounded(rows, hot, keys)
     crowded = tagged.where(F.col(PIECES).isNotNull()).drop(PIECES)
-    ranges = _partition_by_range(crowded, [*map(ascending, keys), *order])
+    # Hot rows compress so well that Spark, going by their size, would merge the ranges again.
+    count = min(partitions, sum(row[0] for row in hot.select(PIECES).collect()))
+    ranges = _partition_by_range(crowded, [*map(ascending, keys), *order], count)
     ranges = saved(ranges.withColumn(_RANGE, F.spark_partition_id()), "hot-groups")
-    ordinary = tagged.where(F.col(PIECES).isNull()).drop(PIECES).withColumns(whole)
-    return ordinary.unionByName(_with_carries(ranges, amount, carries))
+    # Each partition gets one range, and the whole groups are dealt out beside the ranges.
+    beside = {_RANGE: F.pmod(F.hash(*keys), F.lit(partitions)), **nothing_carried}
+    whole = tagged.where(F.col(PIECES).isNull()).drop(PIECES).withColumns(beside)
+    everything = whole.unionByName(_with_carries(ranges, amount, carries))
+    return everything.repartitionById(partitions, _RANGE)
 
 
 def _with_carries(

@@ -48,8 +48,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .toArrow()
     )
     counts = largest.column(len(keys)).to_pylist()
-    shares = (count * partitions / counts[0] for count in counts[1:])
-    pieces = [math.ceil(share * _PIECES_PER_SHARE) for share in shares if share > 0.5]
+    pieces = [
+        min(count, math.ceil(_PIECES_PER_SHARE * partitions * count / counts[0]))
+        for count in counts[1:]
+        if 2 * partitions * count > counts[0]
+    ]
     if not pieces:
         return None
     table = largest.slice(1, len(pieces)).set_column(len(keys), PIECES, pa.array(pieces))

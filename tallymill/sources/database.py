@@ -121,13 +121,29 @@ def configured_database(spark: SparkSession) -> Database:
     if "url" in settings:
         return Database(settings.pop("url"), settings)
     if not runs_in_one_process(spark):
-        raise RuntimeError(
-            f"set {SETTINGS_PREFIX}url: executors cannot share an embedded database"
-        )
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url: executors cannot share an embedded database")
+    return _embedded_database(spark)
+
+
+def _embedded_database(spark: SparkSession) -> Database:
+    """The application's own Derby database in the shared folder, started on first use."""
     folder = f"{mounted_path(shared_folder(spark))}/database-{spark.sparkContext.applicationId}"
-    # Derby would otherwise leave its log in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-    return Database(f"jdbc:derby:{folder};create=true", connections=4)
+    url = f"jdbc:derby:{folder};create=true"
+    start_up = {
+        "derby.stream.error.file": f"{folder}.log",
+        # Bulk writers that take turns on a table lock are faster than ones that lock every row.
+        "derby.storage.rowLocking": "false",
+        "derby.locks.waitTimeout": "-1",
+    }
+    # Derby takes these from the whole JVM, where they must not reach an embedded metastore.
+    properties = spark._jvm.System.getProperties()
+    added = [name for name in start_up if properties.putIfAbsent(name, start_up[name]) is None]
+    try:
+        spark._jvm.java.sql.DriverManager.getConnection(url).close()
+    finally:
+        for name in added:
+            properties.remove(name)
+    return Database(url, connections=4)
 
 
 def _cut(part: _Slice, step: int) -> list[str]:

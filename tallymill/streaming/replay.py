@@ -1,5 +1,6 @@
 """Backfills: feeding an archived table to a streaming job, one delivery after another."""
 
+import math
 from collections.abc import Callable
 from typing import Self
 
@@ -8,17 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.plans.reuse import scratch_path
+from tallymill.plans.sizing import estimated_bytes
 from tallymill.sources.folders import Folder
 from tallymill.streaming.control import running
-from tallymill.streaming.sources import follow_files
+from tallymill.streaming.sources import MAX_BYTES_PER_BATCH, follow_files
 
-DEFAULT_DELIVERIES = 3
+MIN_DELIVERIES = 3
+MAX_DELIVERIES = 1000
 
 
-def delivery_cuts(rows: DataFrame, position: Column, count: int = DEFAULT_DELIVERIES) -> list[int]:
+def delivery_cuts(rows: DataFrame, position: Column, count: int = MIN_DELIVERIES) -> list[int]:
     """Values of the integer `position` that divide `rows` into `count` runs of similar size."""
+    if count < 2:
+        return []
     quantiles = [number / count for number in range(1, count)]
-    return rows.agg(F.percentile_approx(position, quantiles, 1000)).first()[0] or []
+    return rows.agg(F.percentile_approx(position, quantiles, 100 * count)).first()[0] or []
 
 
 class Replay:
@@ -39,10 +44,11 @@ class Replay:
         self._inbox.create()
 
     @classmethod
-    def in_order(cls, rows: DataFrame, position: Column, count: int = DEFAULT_DELIVERIES) -> Self:
-        """Deliveries of similar size that follow the integer `position`."""
-        passed = ((position > cut).cast("int") for cut in delivery_cuts(rows, position, count))
-        return cls(rows, sum(passed, F.lit(0)))
+    def in_order(cls, rows: DataFrame, position: Column, size: int = MAX_BYTES_PER_BATCH) -> Self:
+        """Deliveries that follow the integer `position`: one per `size` bytes, three at least."""
+        count = min(MAX_DELIVERIES, max(MIN_DELIVERIES, math.ceil(estimated_bytes(rows) / size)))
+        cuts = F.lit(delivery_cuts(rows, position, count))
+        return cls(rows, F.size(F.filter(cuts, lambda cut: position > cut)))
 
     @property
     def inbox(self) -> str:
@@ -50,8 +56,8 @@ class Replay:
         return self._inbox.uri
 
     def stream(self) -> DataFrame:
-        """The rows that arrive in the inbox."""
-        return follow_files(self._spark, self.inbox, self._schema)
+        """The rows that arrive. A delivery's files are in no order, so it is never split."""
+        return follow_files(self._spark, self.inbox, self._schema, max_bytes=None)
 
     def deliver(self, query: StreamingQuery | None = None) -> None:
         """Move the next delivery, if any, to the inbox, and wait until `query` has processed it."""

@@ -21,13 +21,17 @@ def follow_files(
     schema: StructType | str,
     file_format: str = "parquet",
     max_files: int | None = None,
+    max_bytes: int | None = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The rows of the files in and below `path` as they arrive, up to `max_files` per batch."""
+    """The rows of the files in and below `path` as they arrive.
+
+    A batch takes up to `max_files` of them, or else up to `max_bytes`, or else all that are there.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
-    if max_files is None:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    else:
+    if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.load(path, file_format, schema)
 
 

@@ -66,3 +66,20 @@ def test_the_forecast_copes_with_little_or_nothing_to_learn_from(table, past, ex
     forecast = SeasonalForecast(table(READINGS, [*past, (CUTOFF, 3)]), CUTOFF)
     assert forecast.predictions().first().predicted == pytest.approx(expected)
     assert forecast.errors().first().monthly_mean_rmse == pytest.approx(abs(expected - 3))
+
+
+def test_the_forecast_stays_finite_for_extreme_dates_and_readings(spark, odd_dir):
+    held_out = f"""
+        SELECT reading_date, count(*) FROM ({duckdb_sql.READINGS})
+        WHERE year(reading_date) >= 2020 GROUP BY reading_date
+    """
+    forecast = rows_of(queries.temperature_forecast(spark, odd_dir))
+    assert bag(row[:2] for row in forecast) == bag(run_duckdb(odd_dir, held_out))
+    assert all(math.isfinite(predicted) for *_, predicted in forecast)
+
+
+def test_a_flood_of_copies_of_one_reading_does_not_take_over_the_model(table):
+    past = [(CUTOFF - timedelta(days), 10) for days in range(1, 8000)]
+    copies = [(date(2010, 7, 4), 20)] * 4000
+    forecast = SeasonalForecast(table(READINGS, [*past, *copies, (date(2020, 7, 4), 10)]), CUTOFF)
+    assert forecast.predictions().first().predicted == pytest.approx(10, abs=1)

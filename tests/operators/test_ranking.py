@@ -43,7 +43,7 @@ def test_a_hot_group_of_copies_is_ranked_by_many_tasks(spark, configure):
 
     ranked = rank_in_groups(rows, ["key"], [ascending("value")])
 
-    assert largest_partition(ranked) < 140_000
+    assert largest_partition(ranked) < 80_000
     summary = F.max("rank"), F.max("row_no"), F.count_distinct("row_no")
     assert rows_of(ranked.where("key = 0").agg(*summary)) == [(1, 200_000, 200_000)]
 

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallymill.jobs.scores.grading import mean
+from tallymill.jobs.words.counting import split_words
 from tallymill.operators.lookup import enrich
 from tallymill.operators.mergeable import (
     SUM_AND_COUNT,
@@ -32,6 +33,12 @@ def test_a_scalar_function_takes_several_arguments_and_nulls(spark, table):
     assert rows_of(spark.sql("SELECT difference(a, b) FROM {rows}", rows=rows)) == [(2,), (None,)]
 
 
+def test_a_function_that_returns_lists_gives_many_rows_in_sql(spark, lines):
+    register_scalar(spark, "words_of", split_words, "array<string>")
+    statement = "SELECT line_id, word FROM {rows} LATERAL VIEW explode(words_of(line)) AS word"
+    assert bag(spark.sql(statement, rows=lines("a b ", " "))) == bag([(0, "a"), (0, "b")])
+
+
 def test_flat_map_gives_no_one_or_many_rows(table):
     def count_up(limits):
         return pa.array([None if n is None else list(range(1, n + 1)) for n in limits.to_pylist()])

@@ -91,6 +91,11 @@ def test_a_replay_delivers_consecutive_runs_across_a_restart(spark, folder):
     assert batches == {0: [0, 1, 2], 1: [3, 4, 5], 2: [6, 7, 8]}
 
 
+def test_a_larger_archive_is_replayed_in_more_deliveries(spark):
+    replay = Replay.in_order(spark.range(2**31 - 50, 2**31 + 50), F.col("id"), size=100)
+    assert replay.waiting == list(range(8))
+
+
 def test_the_feed_continues_after_the_last_segment_read(spark, tmp_path, folder):
     feed = tmp_path / "feed"
     feed.mkdir()
