@@ -1,7 +1,7 @@
 """The command line. Every public function of a job package's `commands` module is a command.
 
 A function's required parameters are the command's arguments and the others its options. If it
-returns a table, the command also takes a target for it; if it returns a stream, the command runs
+returns a table, the command also takes `--output` for it; if it returns a stream, the command runs
 until it is stopped.
 """
 
@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(command):
             _add_argument(subparser, parameter)
         if inspect.signature(command).return_annotation is DataFrame:
-            subparser.add_argument("target", nargs="?", help="a new folder or table; else print")
+            subparser.add_argument("-o", "--output", help="a new folder or table; default: print")
             subparser.add_argument("--format", choices=[*FORMATS, "table"], default="parquet")
     return parser
 
@@ -72,7 +72,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if isinstance(result, StreamingQuery):
         run_until_stopped(result)
     elif isinstance(result, DataFrame):
-        _deliver(result, arguments.target, arguments.format)
+        _deliver(result, arguments.output, arguments.format)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

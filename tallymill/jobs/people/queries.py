@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallymill.jobs.people import loading
 from tallymill.operators.sets import stack
 from tallymill.plans.reuse import scratch_path
-from tallymill.sources.datasets import load, restore_text_files
+from tallymill.sources.datasets import load, load_text_files
 from tallymill.sources.json_lines import infer_fields
-from tallymill.sources.text import parse_delimited, read_lines
+from tallymill.sources.text import parse_delimited
 
 
 def people_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in the text files, through the view `text_people`; bad lines are set aside."""
-    lines = read_lines(spark, restore_text_files(spark, data_dir, "person_lines"))
+    lines = load_text_files(spark, data_dir, "person_lines")
     folder = scratch_path(spark, "people")
     people = loading.publish_people(loading.people_from_text(lines), "text_people", folder)
     return people.select("name", "age")
@@ -21,7 +21,7 @@ def people_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in the JSON files, through the view `json_people`; bad lines are set aside."""
-    lines = read_lines(spark, restore_text_files(spark, data_dir, "person_json"))
+    lines = load_text_files(spark, data_dir, "person_json")
     folder = scratch_path(spark, "people")
     return loading.publish_people(loading.people_from_json(lines), "json_people", folder)
 
@@ -30,7 +30,7 @@ def people_runtime_schema(
     spark: SparkSession, data_dir: str, schema: str = "name string, age int, sex int"
 ) -> DataFrame:
     """Every line of the text files under `schema`, with null for missing or bad fields."""
-    lines = read_lines(spark, restore_text_files(spark, data_dir, "person_lines"))
+    lines = load_text_files(spark, data_dir, "person_lines")
     return parse_delimited(lines, schema, " ").select("record.*")
 
 

@@ -26,7 +26,7 @@ def copy_table(
 ) -> None:
     """Copy a table of the database at a JDBC address to a new table there.
 
-    --split-on names integer columns along which to read in parallel. --properties-file is a JSON
+    --split-on names numeric columns along which to read in parallel. --properties-file is a JSON
     object of connection properties, such as user and password.
     """
     transfers.copy_table(spark, _database(url, properties_file), table, new_table, split_on)
@@ -67,6 +67,11 @@ def list_catalog(spark: SparkSession) -> DataFrame:
     return warehouse.catalog_contents(spark)
 
 
+def read_text_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read the bare files of a Hive text table under a schema such as "name string, age int"."""
+    return warehouse.read_text_layout(spark, folder, schema)
+
+
 def compact_files(
     spark: SparkSession, source: str, folder: str, max_files: int, file_format: str = "parquet"
 ) -> None:

@@ -6,6 +6,7 @@ settings name; see `configured_database`.
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,14 +106,19 @@ def warehouse_save_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.unionByName(names, allowMissingColumns=True)
 
 
-def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A report in plain SQL over three views: each student's scores, age and mentions in text."""
+def sql_over_views(
+    spark: SparkSession, data_dir: str, statements: Sequence[str] = STUDENT_REPORT_STATEMENTS
+) -> DataFrame:
+    """The result of SQL statements over the views `people`, `lines` and `scores`.
+
+    By default they report each student's scores, age and number of mentions in the text.
+    """
     views = {
         "people": people_from_json(load(spark, data_dir, "person_json")).accepted,
         "lines": load(spark, data_dir, "text_lines"),
         "scores": load(spark, data_dir, "class_scores"),
     }
-    return warehouse.run_sql(spark, views, STUDENT_REPORT_STATEMENTS)
+    return warehouse.run_sql(spark, views, statements)
 
 
 def users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

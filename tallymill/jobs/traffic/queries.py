@@ -10,8 +10,7 @@ from tallymill.jobs.traffic.identity import identity_groups
 from tallymill.jobs.traffic.incremental import DailyTraffic, HourlyTraffic
 from tallymill.operators.sampling import sample_rows
 from tallymill.plans.reuse import scratch_path
-from tallymill.sources.datasets import load, restore_text_files
-from tallymill.sources.text import read_lines
+from tallymill.sources.datasets import load, load_text_files
 from tallymill.sources.warehouse import scratch_database
 from tallymill.streaming.control import WITHOUT_PAUSE
 from tallymill.streaming.replay import Replay, delivery_cuts
@@ -110,7 +109,7 @@ def stream_site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, restore_text_files(spark, data_dir, "access_log"))
+    return load_text_files(spark, data_dir, "access_log")
 
 
 def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:

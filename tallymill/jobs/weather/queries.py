@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.weather import readings
 from tallymill.jobs.weather.forecast import SeasonalForecast
-from tallymill.sources.datasets import load, restore_text_files
-from tallymill.sources.text import read_lines
+from tallymill.sources.datasets import load, load_text_files
 
 FORECAST_FROM = date(2020, 1, 1)
 
@@ -17,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 def hottest_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two hottest distinct days of every month in the files of readings."""
-    lines = read_lines(spark, restore_text_files(spark, data_dir, "temperature_lines"))
+    lines = load_text_files(spark, data_dir, "temperature_lines")
     hottest = readings.hottest_days(readings.parse_readings(lines), count=2)
     return hottest.select("year", "month", "place", "day", "temperature")
 

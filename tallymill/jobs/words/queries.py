@@ -6,19 +6,19 @@ from tallymill.jobs.words import counting
 from tallymill.operators.sampling import frequent_values
 from tallymill.operators.user_functions import flat_map
 from tallymill.plans.reuse import scratch_path
-from tallymill.sources.datasets import load, restore_text_files
+from tallymill.sources.datasets import load, load_text_files
 from tallymill.sources.text import read_lines, write_lines
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the text files."""
-    lines = read_lines(spark, restore_text_files(spark, data_dir, "text_lines"))
+    lines = load_text_files(spark, data_dir, "text_lines")
     return counting.count_words(lines)
 
 
 def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different words occur once, twice and so on; the counts are saved on the way."""
-    lines = read_lines(spark, restore_text_files(spark, data_dir, "text_lines"))
+    lines = load_text_files(spark, data_dir, "text_lines")
     return counting.save_counts_and_histogram(lines, scratch_path(spark, "word-counts"))
 
 

@@ -23,15 +23,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only local mode may go without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallymill-")
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not configured and not runs_in_one_process(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallymill-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -61,6 +58,9 @@ def cached(
     rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
 ) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs read them; lost blocks are recomputed."""
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     # Otherwise even a tiny result keeps every shuffle partition, and is written to as many files.
     with changed_setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
         rows.persist(level)

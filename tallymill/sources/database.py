@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -36,7 +36,7 @@ class Database:
     min_rows_per_read: int = 250_000
 
     def read(self, spark: SparkSession, table: str, split_on: Sequence[str] = ()) -> DataFrame:
-        """Read a table with its schema, in slices of similar size along integer columns.
+        """Read a table with its schema, in slices of similar size along numeric columns.
 
         Equal ranges of an id would leave a sparse or skewed table to one task, so the database
         counts each range and crowded ones are cut again. The slices are read at different moments,
@@ -152,10 +152,13 @@ def _cut(part: _Slice, step: int) -> list[str]:
     if not varying:
         return []
     column = varying[step % len(varying)]
-    low, high = map(int, part.bounds[column])
+    low, high = map(math.floor, part.bounds[column])
     width = (high - low) // _RANGES_PER_CUT + 1
-    tests = [f"BETWEEN {at} AND {min(at + width - 1, high)}" for at in range(low, high + 1, width)]
-    return [f"{part.condition} AND {column} {test}" for test in [*tests, "IS NULL"]]
+    edges = range(low + width, high + width + 1, width)
+    # Ranges that touch and are open at both ends leave out no value, not even a fraction.
+    inner = (f">= {start} AND {column} < {end}" for start, end in pairwise(edges))
+    tests = [f"< {edges[0]}", *inner, f">= {edges[-1]}", "IS NULL"]
+    return [f"{part.condition} AND {column} {test}" for test in tests]
 
 
 def _pack(slices: Sequence[_Slice], tasks: int) -> list[str]:

@@ -8,7 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.plans.reuse import scratch_path
-from tallymill.sources.text import write_lines
+from tallymill.sources.folders import Folder
+from tallymill.sources.text import read_lines, write_lines
 
 _ARCHIVED_LINES = "line_id bigint, line string"
 _PAIRS = "pair_key string, amount int"
@@ -42,11 +43,16 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
-def restore_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Turn archived lines back into a new folder of text files, for jobs that read raw files."""
-    folder = scratch_path(spark, name)
-    write_lines(load(spark, data_dir, name), folder)
-    return folder
+def load_text_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a data set's raw text files from its folder `<name>`.
+
+    Where only the archive of their lines is left, the files are first restored from that.
+    """
+    folder = f"{data_dir}/{name}"
+    if not Folder(spark, folder).exists():
+        folder = scratch_path(spark, name)
+        write_lines(load(spark, data_dir, name), folder)
+    return read_lines(spark, folder)
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -27,14 +27,17 @@ class Folder:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._hadoop_path(self.path))
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
-        folder = self._hadoop_path(self.path)
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
+        entries = self._files.listStatus(self._hadoop_path(self.path)) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources.datasets import from_rows
+from tallymill.sources.folders import Folder
 from tallymill.sources.screening import Screened
 
 # Hive's text layout: one line per row, this separator and null marker, and no quoting.
@@ -31,7 +32,7 @@ _TEXT_LAYOUT_AS_CSV = {
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database whose managed tables lie in `location`, or else in the warehouse folder."""
     statement = "CREATE DATABASE IDENTIFIER(:name)" + (" LOCATION :location" if location else "")
-    spark.sql(statement, {"name": name, "location": location})
+    spark.sql(statement, {"name": name, "location": location and Folder(spark, location).uri})
 
 
 def scratch_database(spark: SparkSession, purpose: str) -> str:

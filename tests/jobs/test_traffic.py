@@ -97,8 +97,10 @@ def test_estimates_stay_near_the_exact_figures(spark, request, data):
     assert abs(sum(sampled.values()) - total) <= 15 * math.sqrt(total)
 
 
-def test_the_log_sample_is_a_tenth_of_the_lines_unchanged(spark, larger_dir):
-    everything = bag(run_duckdb(larger_dir, "SELECT line_id, line FROM access_log"))
-    sample = bag(queries.log_sample_seeded(spark, larger_dir))
+@pytest.mark.parametrize("data", ["larger_dir", "odd_dir"])
+def test_the_log_sample_is_a_tenth_of_the_lines_unchanged(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    everything = bag(run_duckdb(data_dir, "SELECT line_id, line FROM access_log"))
+    sample = bag(queries.log_sample_seeded(spark, data_dir))
     assert sample <= everything
     assert abs(len(sample) - len(everything) / 10) <= 1.5 * math.sqrt(len(everything))

@@ -1,10 +1,7 @@
-from collections import Counter
-
 import pytest
 
-from tallymill.jobs.storage.queries import rebalance_rows
 from tallymill.jobs.words import counting, duckdb_sql, queries
-from tests.helpers import bag, rows_of, run_duckdb
+from tests.helpers import bag, rows_of, run_duckdb, write_text
 
 TEXT = ["red fox", "red owl", "red elk", "grey owl"]
 
@@ -16,6 +13,11 @@ def test_the_histogram_comes_with_the_counts_it_was_made_from(spark, lines, fold
     assert bag(histogram) == bag([(1, 3), (2, 1), (3, 1)])
 
 
+def test_raw_text_files_in_a_data_folder_are_read_where_they_lie(spark, folder):
+    write_text(folder("data/text_lines/a.txt"), "red owl red")
+    assert dict(rows_of(queries.word_count(spark, folder("data")))) == {"red": 2, "owl": 1}
+
+
 def test_ties_among_frequent_words_go_to_the_smaller_word(lines, either_size):
     kept = counting.keep_most_frequent(lines(*TEXT), count=3)
     assert bag(kept.select("word")) == {("red",): 3, ("owl",): 2, ("elk",): 1}
@@ -31,11 +33,3 @@ def test_frequent_words_are_all_found_and_nearly_exact(spark, request, data):
     assert {word for word, count in exact.items() if count >= total / 1000} <= found.keys()
     for word, estimate in found.items():
         assert exact[word] >= total / 2000 >= abs(estimate - exact[word])
-
-
-def test_text_lines_are_rebalanced_evenly_and_unchanged(spark, larger_dir):
-    rows = rows_of(rebalance_rows(spark, larger_dir))
-    sizes = Counter(shard for *_, shard in rows)
-    assert bag(row[:2] for row in rows) == bag(run_duckdb(larger_dir, "FROM text_lines"))
-    assert sizes.keys() == {0, 1, 2}
-    assert max(sizes.values()) < 0.35 * len(rows)

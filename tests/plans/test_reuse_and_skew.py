@@ -14,7 +14,9 @@ from tests.helpers import bag, physical_plan, rows_of
 def session_without_shared_folder(master):
     spark = Mock()
     spark.conf.get.return_value = None
-    spark.sparkContext.getCheckpointDir.return_value = None
+    folders = [None]
+    spark.sparkContext.getCheckpointDir.side_effect = lambda: folders[-1]
+    spark.sparkContext.setCheckpointDir.side_effect = folders.append
     spark.sparkContext.master = master
     return spark
 
@@ -30,6 +32,7 @@ def test_local_mode_makes_its_own_shared_folder(tmp_path, monkeypatch):
     spark = session_without_shared_folder("local[2]")
     folder = reuse.shared_folder(spark)
     assert Path(folder).parent == tmp_path
+    assert reuse.shared_folder(spark) == folder
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
@@ -60,6 +63,13 @@ def test_the_cache_is_released_even_after_a_failure(spark):
     assert rows.storageLevel == StorageLevel.NONE
 
 
+def test_the_callers_own_cache_is_left_alone(spark):
+    with reuse.cached(spark.range(11)) as rows:
+        with reuse.cached(rows):
+            pass
+        assert rows.storageLevel != StorageLevel.NONE
+
+
 def test_a_small_cached_result_is_not_scattered_over_many_files(spark, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", "200")
     with reuse.cached(spark.range(1000).selectExpr("id % 500").distinct()) as rows:

@@ -39,6 +39,14 @@ def test_sparse_and_skewed_ids_are_read_evenly_and_once(spark, table, database,
     assert max(sizes) < len(rows) / 4
 
 
+def test_no_fraction_falls_between_two_ranges_and_filters_hold(spark, table, database, name):
+    rows = [(n / 7,) for n in range(-200, 200)]
+    database.create_table(table("score double", rows), name)
+    stored = database.read(spark, name, ["score"])
+    assert bag(stored) == bag(rows)
+    assert bag(stored.where("score >= 0")) == bag(rows[200:])
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)] * 30, [(7, 7)] * 30 + [(None, 7)]])
 def test_tables_that_cannot_be_cut_are_read_whole(spark, table, database, name, rows):
     database.create_table(table(SCORES, rows), name)

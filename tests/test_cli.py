@@ -33,8 +33,8 @@ def test_every_command_explains_itself(command, capsys):
 def test_results_go_to_the_console_to_files_or_to_a_table(spark, run, folder, capsys):
     text = write_text(folder("text/a.txt"), "red fox", "red ")
     run("count-words", text)
-    run("count-words", text, folder("orc"), "--format", "orc")
-    run("count-words", text, "counted_words", "--format", "table", "--keep-trailing")
+    run("count-words", text, "-o", folder("orc"), "--format", "orc")
+    run("count-words", text, "-o", "counted_words", "--format", "table", "--keep-trailing")
 
     assert "|red |2 " in capsys.readouterr().out
     assert dict(rows_of(spark.read.orc(folder("orc")))) == {"red": 2, "fox": 1}
@@ -43,10 +43,10 @@ def test_results_go_to_the_console_to_files_or_to_a_table(spark, run, folder, ca
 
 def test_word_commands(spark, run, folder, stored):
     text = write_text(folder("text/a.txt"), "red fox red")
-    run("word-histogram", text, folder("counts"), folder("histogram"))
+    run("word-histogram", text, folder("counts"), "-o", folder("histogram"))
     run("append-word-counts", text, folder("counts"))
     run("export-word-counts", text, folder("export"))
-    run("frequent-words", text, folder("frequent"), "--share", "0.6")
+    run("frequent-words", text, "-o", folder("frequent"), "--share", "0.6")
 
     assert stored("histogram") == bag([(1, 1), (2, 1)])
     assert stored("counts") == {("red", 2): 2, ("fox", 1): 2}
@@ -57,11 +57,11 @@ def test_word_commands(spark, run, folder, stored):
 def test_log_reports(run, folder, stored):
     texts = [log_line("1", site="a")] * 3 + [log_line(ip, site="b") for ip in "12"] + ["short"]
     logs = write_text(folder("logs/1.log"), *texts)
-    run("top-sites", logs, folder("top"), "--by", "visitors", "--count", "1")
-    run("visitor-changes", logs, folder("changes"))
-    run("group-addresses", logs, folder("groups"))
-    run("sample-visitors", logs, folder("sample"), "--fraction", "1")
-    run("ingest-log", logs, "log_from_command", folder("table"), folder("faults"))
+    run("top-sites", logs, "-o", folder("top"), "--by", "visitors", "--count", "1")
+    run("visitor-changes", logs, "-o", folder("changes"))
+    run("group-addresses", logs, "-o", folder("groups"))
+    run("sample-visitors", logs, "-o", folder("sample"), "--fraction", "1")
+    run("ingest-log", logs, "log_from_command", folder("table"), "-o", folder("faults"))
 
     assert stored("top") == bag([(1, "b", 2)])
     assert ("b", date(2024, 3, 1), 0, 2, 0) in stored("changes")
@@ -77,16 +77,18 @@ def test_traffic_tables(run, folder, stored):
     write_text(folder("logs/2.log"), log_line("1"), log_line("2"))
     run("follow-log", logs, folder("hourly"), "--drain")
     for period in ("daily", "hourly"):
-        run("read-traffic", period, folder(period), folder(f"{period}-rows"))
+        run("read-traffic", period, folder(period), "-o", folder(f"{period}-rows"))
+    run("list-obsolete", folder("hourly"), "-o", folder("obsolete"))
 
+    assert not stored("obsolete")
     assert stored("daily-rows") == bag([(date(2024, 3, 1), "s", 1, 1)])
     assert stored("hourly-rows") == bag([(at(1709251200), "s", 3, 2)])
 
 
 def test_weather_commands(run, folder, stored):
     readings = write_text(folder("readings/a.txt"), "2019-6-1\t38", "2019-6-1\t40", "2021-6-2\t31")
-    run("hottest-days", readings, folder("hottest"), "--strict")
-    run("forecast-temperature", readings, "2020-01-01", folder("forecast"))
+    run("hottest-days", readings, "-o", folder("hottest"), "--strict")
+    run("forecast-temperature", readings, "2020-01-01", "-o", folder("forecast"))
     assert stored("hottest") == bag([(2019, 6, 1, 40, 1), (2021, 6, 2, 31, 1)])
     assert list(stored("forecast")) == [(date(2021, 6, 2), 1, pytest.approx(39))]
 
@@ -96,8 +98,8 @@ def test_people_commands(run, folder, stored):
     objects = write_text(folder("json/a.json"), '{"name":"Ada"}', "17")
     run("load-people", "text", text, folder("from-text"))
     run("load-people", "json", objects, folder("from-json"))
-    run("parse-text", text, "name string, age double", folder("parsed"))
-    run("infer-json-fields", objects, folder("fields"))
+    run("parse-text", text, "name string, age double", "-o", folder("parsed"))
+    run("infer-json-fields", objects, "-o", folder("fields"))
 
     assert stored("from-text") == bag(
         [("Ada", 36, ("Ada", 36), None, "accepted"), (None, None, None, "nobody", "rejected")]
@@ -113,13 +115,14 @@ def test_table_commands(run, table, folder, stored):
     scores, ages = folder("scores"), folder("ages")
     table("name string, class_id bigint, score int", [("a", 1, 95)] * 2).write.parquet(scores)
     table("name string, age int", [("b", 9)]).write.parquet(ages)
-    run("join-tables", ages, scores, folder("joined"), "--keys", "name", "--how", "left")
-    run("combine-tables", "intersect", scores, scores, folder("common"))
-    run("key-statistics", ages, folder("statistics"), "--keys", "name", "--value", "age")
-    run("grade-scores", scores, folder("graded"))
-    run("total-scores", scores, folder("totals"))
+    run("join-tables", ages, scores, "-o", folder("joined"), "--keys", "name", "--how", "left")
+    run("combine-tables", "intersect", scores, scores, "-o", folder("common"))
+    run("key-statistics", ages, "-o", folder("statistics"), "--keys", "name", "--value", "age")
+    run("grade-scores", scores, "-o", folder("graded"))
+    run("total-scores", scores, "-o", folder("totals"))
     run("compact-files", scores, folder("compact"), "1")
-    run("sql", folder("sql"), "--views", f"v=parquet:{ages}", "--statements", "SELECT age FROM v")
+    view = f"ages=parquet:{ages}"
+    run("sql", "--views", view, "--statements", "SELECT age FROM ages", "-o", folder("sql"))
 
     assert stored("joined") == bag([("b", 9, None, None)])
     assert stored("common") == bag([("a", 1, 95)])
@@ -130,6 +133,12 @@ def test_table_commands(run, table, folder, stored):
     assert stored("sql") == bag([(9,)])
 
 
+def test_a_text_table_is_read_without_its_metastore(run, folder, stored):
+    files = write_text(folder("people/part-0"), "Ada\x0129", "\\N\x0124")
+    run("read-text-table", files, "name string, age int", "-o", folder("rows"))
+    assert stored("rows") == bag([("Ada", 29), (None, 24)])
+
+
 def test_database_commands(spark, run, table, tmp_path):
     database = configured_database(spark)
     database.create_table(table("id bigint, name string, age int", [(1, "a", 9)]), "pupils")
@@ -148,7 +157,7 @@ def test_line_stream_commands(run, folder, stored):
     run("parse-lines", inbox, folder("checkpoint"), "--folder", folder("parsed"), "--drain")
     run("parse-lines", inbox, folder("console-checkpoint"), "--drain")
     run("count-lines", "tumbling", inbox, folder("store"), "--drain")
-    run("read-line-counts", "tumbling", folder("store"), folder("counts"))
+    run("read-line-counts", "tumbling", folder("store"), "-o", folder("counts"))
     assert {row[1:] for row in stored("parsed")} == {("k", "1"), ("k", None)}
     assert [row[1:] for row in stored("counts")] == [("k", 2)]
 
@@ -160,11 +169,11 @@ def test_topic_commands(run, table, folder, stored):
     run("publish", folder("rows"), schema, broker, "t", folder("publisher"), "--drain")
     run("decode-records", broker, folder("consumer"), "--folder", folder("decoded"), *subscription)
     run("consume", "counts", broker, folder("store"), *subscription)
-    run("read-consumed", "counts", folder("store"), folder("counts"))
+    run("read-consumed", "counts", folder("store"), "-o", folder("counts"))
     run("consume", "counts", broker, folder("tail"), "--seek", "0=1", *subscription)
-    run("read-consumed", "counts", folder("tail"), folder("tail-counts"))
+    run("read-consumed", "counts", folder("tail"), "-o", folder("tail-counts"))
     run("take-in-backlog", "offsets", broker, folder("audit"), "1")
-    run("read-consumed", "offsets", folder("audit"), folder("batches"))
+    run("read-consumed", "offsets", folder("audit"), "-o", folder("batches"))
     assert [row[:3] for row in stored("decoded")] == [("k", "-1", "t")] * 2
     assert stored("counts") == bag([("k", "-1", 2)])
     assert stored("tail-counts") == bag([("k", "-1", 1)])
@@ -172,7 +181,7 @@ def test_topic_commands(run, table, folder, stored):
 
 
 def test_named_queries_run_over_a_data_folder(run, odd_dir, folder, stored):
-    run("query", "score_band_counts", odd_dir, folder("bands"))
+    run("query", "score_band_counts", odd_dir, "-o", folder("bands"))
     assert len(stored("bands")) == 3
     with pytest.raises(SystemExit, match="unknown query"):
         run("query", "no_such_query", odd_dir)
