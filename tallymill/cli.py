@@ -24,6 +24,14 @@ from tallymill.streaming.control import run_until_stopped
 
 CONSOLE_ROWS = 100
 
+# What the parameters mean that many commands share.
+_SHARED_HELP = {
+    "checkpoint": "a folder for the stream's progress; give it again to continue",
+    "drain": "end when the input that is there has been used up",
+    "interval": "the time between batches",
+    "store": "the folder of the stored table and its progress",
+}
+
 
 def public_functions(module_name: str) -> dict[str, Callable]:
     """The public functions that the job packages define in their modules of that name."""
@@ -40,7 +48,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the named queries over a data folder."""
     queries = public_functions("queries")
     if name not in queries:
-        raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(queries))}")
+        raise SystemExit(f"unknown query {name!r}; see `query --help`")
     return queries[name](spark, data_dir)
 
 
@@ -52,9 +60,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in {"query": query, **public_functions("commands")}.items():
-        description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
-            name.replace("_", "-"), help=description.splitlines()[0], description=description
+            name.replace("_", "-"),
+            help=_summary(command),
+            description=inspect.getdoc(command),
+            epilog=_query_list() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)
         for parameter in _parameters(command):
@@ -86,6 +97,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _query_list() -> str:
+    entries = (f"  {name}: {_summary(each)}" for name, each in public_functions("queries").items())
+    return "\n".join(["queries:", *entries])
+
+
 def _parameters(command: Callable) -> list[inspect.Parameter]:
     """A command's parameters after the session."""
     return list(inspect.signature(command).parameters.values())[1:]
@@ -103,11 +123,13 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings = {"type": get_args(kind)[0], "nargs": "+"}
     else:
         settings = {"type": kind}
+    settings["help"] = _SHARED_HELP.get(parameter.name, "")
     if required and parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, **settings)
         return
     if not required:
-        settings |= {"default": parameter.default, "help": "default: %(default)r"}
+        settings["default"] = parameter.default
+        settings["help"] += " (default: %(default)r)"
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **settings)
 
 

@@ -15,6 +15,7 @@ from tallymill.sources.datasets import from_rows
 
 _OVERLAP_SCHEMA = "site_a string, site_b string, shared bigint, only_a bigint, only_b bigint"
 _MAX_COMPARED_SITES = 16
+_DAYS_PER_STRETCH = 30
 
 
 def visits(views: DataFrame, *keys: str) -> DataFrame:
@@ -56,19 +57,20 @@ def visit_frequencies(views: DataFrame) -> DataFrame:
 def visitor_changes(dated_views: DataFrame) -> DataFrame:
     """Per site and day with a view: visitors `kept`, `gained` and `lost` since the day before.
 
-    Each view is also filed under the following day, so grouping replaces a self-join.
+    A visitor's days at a site are shuffled as the bits of one number, which replaces a self-join.
     """
-    days = F.posexplode(F.array("day", F.date_add("day", 1))).alias("days_ago", "day")
-    today, before = F.col("today"), F.col("before")
-    presence = (
-        dated_views.select("site", "ip", days)
-        .groupBy("site", "day", "ip")
-        .agg((F.min("days_ago") == 0).alias("today"), (F.max("days_ago") == 1).alias("before"))
-    )
-    changes = presence.groupBy("site", "day").agg(
-        F.count_if(today & before).alias("kept"),
-        F.count_if(~before).alias("gained"),
-        F.count_if(~today).alias("lost"),
+    today, before = F.bit_get("days", F.col("bit")) == 1, F.bit_get("days", F.col("bit") - 1) == 1
+    day = F.date_from_unix_date(F.col("first_day") + F.col("bit") - 1)
+    changes = (
+        _days_present(dated_views)
+        .withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(_DAYS_PER_STRETCH))))
+        .where(today | before)
+        .groupBy("site", day.alias("day"))
+        .agg(
+            F.count_if(today & before).alias("kept"),
+            F.count_if(~before).alias("gained"),
+            F.count_if(~today).alias("lost"),
+        )
     )
     return changes.where(F.col("kept") + F.col("gained") > 0)
 
@@ -123,3 +125,19 @@ def estimated_views(sampled_views: DataFrame, fraction: float) -> DataFrame:
     """Every sampled site's page views, scaled up from a sample of `fraction` of the log."""
     estimate = F.round(F.count("*") / fraction).cast("bigint")
     return sampled_views.groupBy("site").agg(estimate.alias("estimated_views"))
+
+
+def _days_present(dated_views: DataFrame) -> DataFrame:
+    """Per site, address and stretch of days: `days`, with bit 1 for a view on its `first_day`.
+
+    Higher bits stand for the following days. Bit 0 repeats the last day of the stretch before.
+    """
+    number = F.unix_date("day")
+    start = number - F.pmod(number, F.lit(_DAYS_PER_STRETCH))
+    is_last = number - start == _DAYS_PER_STRETCH - 1
+    stretches = F.when(is_last, F.array(start, number + 1)).otherwise(F.array(start))
+    return (
+        dated_views.withColumn("first_day", F.explode(stretches))
+        .groupBy("ip", "site", "first_day")
+        .agg(F.expr("bit_or(shiftleft(1, unix_date(day) - first_day + 1))").alias("days"))
+    )

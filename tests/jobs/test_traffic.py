@@ -1,5 +1,6 @@
 import math
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -27,6 +28,20 @@ def test_a_short_line_fails_a_strict_report(lines):
         reports.most_viewed(views, 1).collect()
 
 
+def test_visitor_changes_equal_set_differences_over_many_months(table):
+    draw = random.Random(5)
+    days = [date(1969, 10, 20) + timedelta(n) for n in range(150)]
+    seen = {day: set(draw.sample("abcd", draw.randint(0, 4))) for day in days}
+    views = [("s", day, ip) for day in days for ip in seen[day]] * 2
+    expected = [
+        ("s", day, len(today & before), len(today - before), len(before - today))
+        for day, today, before in zip(days, seen.values(), [set(), *seen.values()])
+        if today
+    ]
+    changes = reports.visitor_changes(table("site string, day date, ip string", views))
+    assert bag(changes) == bag(expected)
+
+
 def test_overlap_lists_sites_that_share_nobody_and_needs_two_sites(lines):
     views = log.page_views(lines(log_line("1", site="a"), log_line("2", site="b")))
     assert rows_of(reports.audience_overlap(views, 5)) == [("a", "b", 0, 1, 1)]
