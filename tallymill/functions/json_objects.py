@@ -21,47 +21,51 @@ _STANDARD_JSON = {
 }
 
 
-def object_members(line: Column) -> Column:
-    """The top-level members of `line`, or null unless it is exactly one standard JSON object.
-
-    Read the result with `member_value` or `member_kinds`. Of a repeated name, the last counts.
-    """
+def parse_object(line: Column) -> Column:
+    """`line` parsed for the other functions here. Give it a column, so that it is parsed once."""
     tagged = F.regexp_replace(line, _JSON_STRING, f'"{_TAG}$1')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":null}]}'))
-    envelope = F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON)
-    # Binding the envelope to a lambda argument parses the line once, not once per use.
-    return F.transform(F.array(envelope), _members_if_whole)[0]
+    return F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON)
+
+
+def is_object(parsed: Column) -> Column:
+    """Whether the line was exactly one standard JSON object; only then has it members to read."""
+    members, following = (F.get(parsed["items"], index) for index in (0, 1))
+    reached_end = F.map_contains_key(following, "end").eqNullSafe(True)
+    return parsed["damaged"].isNull() & members.isNotNull() & reached_end
 
 
-def member_value(members: Column, name: str, kind: str) -> Column:
-    """The member `name` as a string, bigint, double or boolean; null if it is of another kind."""
-    named = F.filter(members, lambda member: member["key"] == _TAG + name)
-    value = F.try_element_at(named, F.lit(-1))["value"]
+def member_value(parsed: Column, name: str, kind: str) -> Column:
+    """The last member called `name` as a string, bigint, double or boolean, if it is one."""
+    members = F.get(parsed["items"], 0)
+    from_end = F.array_position(F.reverse(F.map_keys(members)), _TAG + name).cast("int")
+    value = F.get(F.map_values(members), F.size(members) - from_end)
     if kind == "string":
         return F.when(value.startswith(_TAG), _untagged(value))
     return parse(value, kind)
 
 
-def member_kinds(members: Column) -> Column:
-    """Each member's `name` and `kind`: bigint, double, boolean, string, array, struct or null."""
-    names = members["key"]
+def distinct_members(parsed: Column) -> Column:
+    """An array of the top-level members; of a repeated name, only the last is kept."""
+    members = F.map_entries(F.get(parsed["items"], 0))
+    names = F.map_keys(F.get(parsed["items"], 0))
 
     def is_last(member: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["key"])
 
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(F.when(has_repeats, F.filter(members, is_last)).otherwise(members), _kind)
+    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
 
 
-def _members_if_whole(envelope: Column) -> Column:
-    items = envelope["items"]
-    whole = envelope["damaged"].isNull() & F.map_contains_key(F.get(items, 1), "end")
-    return F.when(whole, F.map_entries(items[0]))
+def member_name(member: Column) -> Column:
+    """A member's name, with its escapes resolved."""
+    return _untagged(member["key"])
 
 
-def _kind(member: Column) -> Column:
+def member_kind(member: Column) -> Column:
+    """What a member holds: bigint, double, boolean, string, array or struct; null for null."""
     value = member["value"]
-    kind = (
+    return (
         F.when(value.startswith(_TAG), "string")
         .when(value.startswith("{"), "struct")
         .when(value.startswith("["), "array")
@@ -69,7 +73,6 @@ def _kind(member: Column) -> Column:
         .when(parse(value, "bigint").isNotNull(), "bigint")
         .when(value.isNotNull(), "double")
     )
-    return F.struct(_untagged(member["key"]).alias("name"), kind.alias("kind"))
 
 
 def _untagged(text: Column) -> Column:

@@ -44,11 +44,14 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first `count` rows with their `place`.
 
-    Spark trims the groups before the shuffle for counts up to its setting
-    `spark.sql.optimizer.windowGroupLimitThreshold`. For larger ones, filter `rank_in_groups`.
+    Spark trims the groups before the shuffle, but only for counts up to a threshold. Beyond it,
+    the groups are numbered in full, with hot ones split.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_columns(order)))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_columns(order)))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+    first = rank_in_groups(rows, keys, order).where(F.col("row_no") <= count)
+    return first.select(*rows.columns, F.col("row_no").cast("int").alias("place"))
 
 
 def sort_and_number(rows: DataFrame, order: Sequence[Sort]) -> DataFrame:
@@ -106,6 +109,9 @@ def number_repeated_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[S
     """
     copies = F.col("_copies")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    # Without ties, a task that runs again gives out the same places.
+    sorted_on = {*keys, *(sort.column for sort in order)}
+    order = [*order, *(ascending(name) for name in rows.columns if name not in sorted_on)]
     last = F.col("running_total")
     run_starts = F.sequence(last - copies + 1, last, F.lit(_COPIES_PER_RUN))
     runs = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_objects import member_kinds, member_value, object_members
+from tallymill.functions import json_objects
 from tallymill.plans.reuse import computed_once
 from tallymill.sources.screening import Screened
 
@@ -16,10 +16,10 @@ def parse_json_lines(lines: DataFrame, **kinds: str) -> Screened:
     A field is null unless its value is of the given kind: string, bigint, double or boolean.
     Other lines are set aside, except blank ones.
     """
-    line, members = F.col("line"), F.col("_members")
-    parsed = computed_once(lines.where(~line.rlike(_BLANK)), _members=object_members(line))
-    values = {name: member_value(members, name, kind) for name, kind in kinds.items()}
-    return Screened(parsed.withColumns(values), members.isNotNull(), list(kinds), lines.columns)
+    parsed = F.col("_parsed")
+    values = {name: json_objects.member_value(parsed, name, kind) for name, kind in kinds.items()}
+    rows = _parsed(lines.where(~F.col("line").rlike(_BLANK))).withColumns(values)
+    return Screened(rows, json_objects.is_object(parsed), list(kinds), lines.columns)
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -28,15 +28,26 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Whole and other numbers together are doubles; any other mixture, or only nulls, is a string.
     Unlike Spark's own inference, the fields stay a table and are never gathered in one place.
     """
-    parsed = computed_once(lines, _members=object_members(F.col("line")))
-    members = parsed.select(F.inline(member_kinds(F.col("_members"))))
-    by_kind = members.groupBy("name", "kind").agg(F.count("kind").alias("filled"))
-    kinds = F.count("kind")
+    parsed, member = F.col("_parsed"), F.col("member")
+    by_kind = (
+        _parsed(lines)
+        .where(json_objects.is_object(parsed))
+        .select(F.explode(json_objects.distinct_members(parsed)).alias("member"))
+        .groupBy(
+            json_objects.member_name(member).alias("field_name"),
+            json_objects.member_kind(member).alias("kind"),
+        )
+        .count()
+    )
+    kind, kinds = F.col("kind"), F.count("kind")
     field_type = (
-        F.when(kinds == 1, F.max("kind"))
-        .when((kinds == 2) & F.every(F.col("kind").isin("bigint", "double")), "double")
+        F.when(kinds == 1, F.max(kind))
+        .when((kinds == 2) & F.every(kind.isin("bigint", "double")), "double")
         .otherwise("string")
     )
-    return by_kind.groupBy(F.col("name").alias("field_name")).agg(
-        field_type.alias("field_type"), F.sum("filled").alias("filled")
-    )
+    filled = F.sum(F.when(kind.isNotNull(), F.col("count")).otherwise(0))
+    return by_kind.groupBy("field_name").agg(field_type.alias("field_type"), filled.alias("filled"))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return computed_once(lines, _parsed=json_objects.parse_object(F.col("line")))

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -89,7 +90,9 @@ def test_top_rows_break_ties_also_for_the_last_place(table):
     assert rows_of(top_rows(rows, order, 2)) == [(1, "z", 2), (2, "b", 1)]
 
 
-def test_top_per_group_keeps_short_groups_whole(table):
+@pytest.mark.parametrize("threshold", ["1000", "1"])
+def test_top_per_group_keeps_short_groups_whole(table, configure, threshold):
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
     rows = table(PAIRS, [("a", 1), ("a", 3), ("a", 3), (None, 0)])
     top = top_per_group(rows, ["key"], [descending("value")], 2)
     assert bag(top) == bag([("a", 3, 1), ("a", 3, 2), (None, 0, 1)])
