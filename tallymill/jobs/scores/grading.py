@@ -10,6 +10,7 @@ from tallymill.functions.numbers import Band, band_label
 from tallymill.operators.joins import join, with_group_aggregates
 from tallymill.operators.mergeable import State
 from tallymill.operators.ranking import ascending, descending, rank_in_groups, sort_and_number
+from tallymill.plans.sizing import fits_broadcast, shuffle_partitions
 
 # The grade bands, best first, and the grade of every other score, null and over 100 included.
 GRADE_BANDS = (Band("good", 90, 100), Band("you", 80, 89))
@@ -61,7 +62,11 @@ def sorted_scores(scores: DataFrame) -> DataFrame:
 def classes_with_scores_above(scores: DataFrame, threshold: int) -> DataFrame:
     """Each of a student's class entries with each of that student's scores above `threshold`."""
     passed = scores.where(F.col("score") > threshold).select("name", "score")
-    return join(scores.select("name", "class_id"), passed, ["name"])
+    entries = scores.select("name", "class_id")
+    if fits_broadcast(entries):
+        # A table that one task reads can still yield more pairs than one task should produce.
+        entries = entries.repartition(shuffle_partitions(scores.sparkSession))
+    return join(entries, passed, ["name"])
 
 
 def times_ten(scores: pa.Array) -> pa.Array:

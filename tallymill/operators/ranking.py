@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import row_in_partition
 from tallymill.plans.reuse import checkpointed, saved
-from tallymill.plans.sizing import shuffle_partitions
+from tallymill.plans.sizing import estimated_bytes, shuffle_partitions
 from tallymill.plans.skew import PIECES, attach_bounded, hot_keys
 
 _RANGE = "_range"
 _COPIES_PER_RUN = 50_000
+_BYTES_PER_RANGE = 4 << 20
 
 
 class Sort(NamedTuple):
@@ -60,7 +61,9 @@ def sort_and_number(rows: DataFrame, order: Sequence[Sort]) -> DataFrame:
     Ranges of the order are sorted and numbered side by side, then shifted by the sizes of the
     ranges before them. Only those sizes are collected.
     """
-    ranges = _partition_by_range(rows, order).sortWithinPartitions(*_columns(order))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(cores, estimated_bytes(rows) // _BYTES_PER_RANGE)
+    ranges = _partition_by_range(rows, order, wanted).sortWithinPartitions(*_columns(order))
     position = {_RANGE: F.spark_partition_id(), "_row": row_in_partition()}
     ranges = checkpointed(ranges.withColumns(position))
     sizes = dict(ranges.groupBy(_RANGE).count().collect())
@@ -127,16 +130,16 @@ def _columns(order: Sequence[Sort]) -> list[Column]:
     return [F.desc(sort.column) if sort.descending else F.asc(sort.column) for sort in order]
 
 
-def _partition_by_range(
-    rows: DataFrame, order: Sequence[Sort], count: int | None = None
-) -> DataFrame:
+def _partition_by_range(rows: DataFrame, order: Sequence[Sort], wanted: int) -> DataFrame:
     """Spread rows over consecutive ranges of `order`; copies of one row may fill several ranges.
 
-    Spark samples new range bounds on every run, so save the result before using it twice.
+    There are as many as `wanted`, up to one per shuffle partition. The number is fixed because
+    copies compress so well that Spark, going by size, would merge their ranges again. Spark samples
+    new bounds on every run, so save the result before using it twice.
     """
+    count = min(wanted, shuffle_partitions(rows.sparkSession))
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    how_many = [] if count is None else [count]
-    return tagged.repartitionByRange(*how_many, *_columns(order), "_origin").drop("_origin")
+    return tagged.repartitionByRange(count, *_columns(order), "_origin").drop("_origin")
 
 
 def _split_hot_groups(
@@ -158,9 +161,8 @@ def _split_hot_groups(
     partitions = shuffle_partitions(rows.sparkSession)
     tagged = attach_bounded(rows, hot, keys)
     crowded = tagged.where(F.col(PIECES).isNotNull()).drop(PIECES)
-    # Hot rows compress so well that Spark, going by their size, would merge the ranges again.
-    count = min(partitions, sum(row[0] for row in hot.select(PIECES).collect()))
-    ranges = _partition_by_range(crowded, [*map(ascending, keys), *order], count)
+    pieces = sum(row[0] for row in hot.select(PIECES).collect())
+    ranges = _partition_by_range(crowded, [*map(ascending, keys), *order], pieces)
     ranges = saved(ranges.withColumn(_RANGE, F.spark_partition_id()), "hot-groups")
     # Each partition gets one range, and the whole groups are dealt out beside the ranges.
     beside = {_RANGE: F.pmod(F.hash(*keys), F.lit(partitions)), **nothing_carried}

@@ -37,8 +37,7 @@ def test_ranks_equal_those_of_a_plain_window(table, either_size):
     assert bag(ranked) == bag(expected)
 
 
-def test_a_hot_group_of_copies_is_ranked_by_many_tasks(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_hot_group_of_copies_is_ranked_by_many_tasks(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(400_000, numPartitions=16).select(key.alias("key"), key.alias("value"))
 
@@ -59,8 +58,7 @@ def test_running_totals_skip_nulls_and_follow_the_order(table, either_size):
     assert bag(running_total(steps, ["key"], [ascending("step")], F.col("value"))) == bag(expected)
 
 
-def test_sorting_numbers_all_rows_and_delivers_them_in_order(table, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_sorting_numbers_all_rows_and_delivers_them_in_order(table):
     rows = table(PAIRS, skewed_pairs(300, seed=5))
     expected = rows_of(rows.orderBy(F.desc("key"), "value"))
     numbered = sort_and_number(rows, [descending("key"), ascending("value")])
@@ -68,8 +66,7 @@ def test_sorting_numbers_all_rows_and_delivers_them_in_order(table, configure):
     assert numbered.rdd.getNumPartitions() > 1
 
 
-def test_sorting_spreads_copies_of_one_row(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_sorting_spreads_copies_of_one_row(spark):
     copies = spark.range(8000, numPartitions=16).select((F.col("id") * 0).alias("x"))
     assert largest_partition(sort_and_number(copies, [ascending("x")])) <= 2000
 
