@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymill.operators.mergeable import AggregateRules, aggregate_by_key
+from tallymill.sources.folders import Folder
 from tallymill.streaming import control
 from tallymill.streaming.store import BatchStore, Table, Write
 
@@ -45,6 +46,8 @@ class LiveTable:
         """Follow `stream` from where the last run stopped; without `interval`, until drained."""
         self.store.refresh()
         output, checkpoint = control.to_callback(self.apply), f"{self.store.path}/checkpoint"
+        if self.store.last_batch >= 0 and not Folder(stream.sparkSession, checkpoint).exists():
+            raise ValueError(f"{checkpoint} is missing, so new batches would pass for repeats")
         return control.start(stream, output, checkpoint, interval, self.output_mode)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

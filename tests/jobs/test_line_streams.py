@@ -61,6 +61,13 @@ def test_a_crash_and_restart_loses_and_doubles_nothing(
     assert bag(table_at(spark, folder("table")).read().where("line_key = 'x'")) == bag(rows_of_x)
 
 
+def test_a_table_without_its_checkpoint_refuses_to_continue(spark, table, stream, folder):
+    windows = counts.tumbling_counts(spark, folder("table"))
+    windows.apply(table(LINES, [(1, at(0), "k")]), 0)
+    with pytest.raises(ValueError, match="checkpoint is missing"):
+        windows.start(stream)
+
+
 def test_every_known_key_is_published_after_each_batch(spark, stream, send, folder):
     table = counts.RunningCounts(spark, folder("table"))
     with control.running(table.start(stream, control.WITHOUT_PAUSE)) as query:
