@@ -54,8 +54,10 @@ def flood_fill(edges) -> list[list]:
         neighbours[a].add(b)
         neighbours[b].add(a)
     components = []
-    while neighbours:
-        members, frontier = set(), {next(iter(neighbours))}
+    for node in list(neighbours):
+        if node not in neighbours:
+            continue
+        members, frontier = set(), {node}
         while frontier:
             members |= frontier
             frontier = set().union(*map(neighbours.pop, frontier)) - members
