@@ -10,7 +10,7 @@ from tallymill.operators.joins import cogroup, pair_with_each
 from tallymill.operators.mergeable import SUM_AND_COUNT, aggregate_by_key
 from tallymill.operators.metrics import observe_output
 from tallymill.plans.reuse import scratch_path
-from tallymill.sources.datasets import from_rows, load
+from tallymill.sources.datasets import load
 from tallymill.sources.files import write_files
 
 
@@ -41,8 +41,7 @@ def pair_join_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_cross_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every right row with each `partner` from 3 to 7."""
-    partners = from_rows(spark, [(number,) for number in range(3, 8)], "partner int")
-    return pair_with_each(load(spark, data_dir, "right_pairs"), partners)
+    return pair_with_each(load(spark, data_dir, "right_pairs"), "partner", range(3, 8))
 
 
 def pair_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,29 @@
 """Connected components of a graph, by repeated contraction.
 
-Each pass merges every node into the neighbour with the lowest hash, which is expected to remove a
-constant share of the nodes even from long chains (Bögeholz, Brand and Todor, "In-database
+Each pass merges every node into its lowest neighbour. Under a random order, that is expected to
+remove a constant share of the nodes even from long chains (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). The number of passes grows with the logarithm of the size.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join
 from tallymill.plans.reuse import saved
 
-# A few megabytes: below this, one more pass costs more to schedule than the rest takes to solve.
-DEFAULT_REMAINDER = 200_000
-
+# One pass moves the middle of a star to its lowest node; a second in the same order ends the star.
+_PASSES_PER_ORDER = 2
 
-def connected_components(edges: DataFrame, remainder: int = DEFAULT_REMAINDER) -> DataFrame:
-    """For every `node` linked to another by `edges` (`a`, `b`), one member of its `component`.
 
-    The graph is contracted until it has at most `remainder` edges, which one task then resolves.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For every `node` linked to another by `edges` (`a`, `b`), one member of its `component`."""
     edges = saved(_simplified(edges), "edges")
     passes = []
-    while edges.count() > remainder:
-        parents = saved(_parents(edges, seed=len(passes)), "parents")
-        passes.append(parents)
-        edges = saved(_contracted(edges, parents), "edges")
+    while not edges.isEmpty():
+        passes.append(saved(_parents(edges, len(passes) // _PASSES_PER_ORDER), "parents"))
+        edges = saved(_contracted(edges, passes[-1]), "edges")
 
-    labelled = edges.toDF("node", "component").schema
-    labels = saved(edges.coalesce(1).mapInArrow(_label_remainder, labelled), "components")
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for parents in reversed(passes):
         of_parents = labels.withColumnRenamed("node", "parent")
         joined = join(parents, of_parents, ["parent"], "left", right_is_unique=True)
@@ -47,9 +38,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _parents(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
+def _parents(edges: DataFrame, order: int) -> DataFrame:
+    """For each node, the lowest of itself and its neighbours: by id in order 0, later by a hash."""
+    ranks = {end: F.xxhash64(F.lit(order), end) if order else F.lit(0) for end in "ab"}
+    ends = (F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items())
     offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("parent"))
 
@@ -60,17 +52,3 @@ def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
         joined = join(edges, parents.withColumnRenamed("node", end), [end], right_is_unique=True)
         edges = joined.drop(end).withColumnRenamed("parent", end)
     return _simplified(edges)
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    links = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[links[0]] != root[links[1]]).any():
-        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

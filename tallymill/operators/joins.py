@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of either side."""
+"""Joins that stay balanced when one key holds a large part of either side, or of the result."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,12 +7,20 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.sizing import fits_broadcast, fits_hash_join
-from tallymill.plans.skew import PIECES, attach_bounded, hot_keys, row_salt
+from tallymill.plans.sizing import fits_broadcast, fits_hash_join, shuffle_partitions
+from tallymill.plans.skew import (
+    PIECES,
+    attach_bounded,
+    can_match,
+    hot_join_keys,
+    hot_keys,
+    row_salt,
+)
 
 JoinType = Literal["inner", "left", "right", "full", "semi", "anti"]
 
-MAX_LIST_MEMBERS = 10_000
+# A row with more partners than this on a broadcast side is not joined where it happens to lie.
+_PARTNERS_IN_PLACE = 100
 
 
 def join(
@@ -25,10 +33,11 @@ def join(
 ) -> DataFrame:
     """Equi-join on `keys`, returning the keys, then the other left and right columns.
 
-    A null key matches nothing, or other null keys if `null_safe` is set. Unless Spark can
-    broadcast a side, each hot key is cut into pieces and its partners are repeated for every
-    piece. Unlike adaptive execution, this also balances both sides of an outer join.
-    `right_is_unique` promises one right row per key, which saves looking for hot keys there.
+    A null key matches nothing, or other null keys if `null_safe` is set. In a shuffled join, each
+    hot key is cut into pieces and its partners are repeated for every piece. Unlike adaptive
+    execution, this also balances outer joins, and keys that are large only in the result. Beside a
+    broadcast side, the rows with many partners are dealt out evenly.
+    `right_is_unique` promises one right row per key, which saves counting the keys of both sides.
     """
     if how not in get_args(JoinType):
         raise ValueError(f"unknown join type {how!r}; use one of {', '.join(get_args(JoinType))}")
@@ -36,16 +45,22 @@ def join(
         right, right_is_unique = right.select(*keys).distinct(), True
     values = [name for side in (left, right) for name in side.columns if name not in keys]
 
-    salts = []
-    if not _is_broadcast(left, right, how):
-        in_memory = fits_hash_join(right)
+    salts, in_memory = [], fits_hash_join(right)
+    if how not in ("right", "full") and fits_broadcast(right):
+        left = left if right_is_unique else _dealt_out(left, right, keys, null_safe)
+        right = F.broadcast(right)
+    elif how in ("inner", "right") and fits_broadcast(left):
+        right = right if right_is_unique else _dealt_out(right, left, keys, null_safe)
+        left = F.broadcast(left)
+    else:
         left, right, salts = _balanced(left, right, keys, null_safe, right_is_unique)
-        if in_memory:
-            right = right.hint("shuffle_hash")
+        right = right.hint("shuffle_hash") if in_memory else right
 
     aliases = {key: f"_right_key_{key}" for key in keys}
-    matches = [_equal(key, alias, null_safe) for key, alias in aliases.items()]
-    matches += [F.col(piece) == F.col(copy) for piece, copy in salts]
+    if salts:
+        matches = [F.col("_left_cell") == F.col("_right_cell"), can_match(keys, null_safe)]
+    else:
+        matches = [_equal(key, alias, null_safe) for key, alias in aliases.items()]
     joined = left.join(right.withColumnsRenamed(aliases), matches, how)
     if how in ("left", "right", "full"):
         # A repeated row has partners in some piece, so a copy that met none is not unmatched.
@@ -83,62 +98,84 @@ def cogroup(sides: Mapping[str, DataFrame], keys: Sequence[str], value: str) ->
     return counted.groupBy(*keys).agg(*map(bag, sides))
 
 
-def pair_with_each(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat every row for each row of a short list, where it lies and without a shuffle.
-
-    The product of two large tables is never affordable, so a long list is refused.
-    """
-    if members.limit(MAX_LIST_MEMBERS + 1).count() > MAX_LIST_MEMBERS:
-        raise ValueError(f"the list has over {MAX_LIST_MEMBERS} members; join on a key instead")
-    as_array = members.agg(F.collect_list(F.struct(*members.columns))).scalar()
-    listed = rows.withColumn("_members", as_array)
-    return listed.select(*rows.columns, F.inline("_members"))
+def pair_with_each(rows: DataFrame, name: str, members: Sequence) -> DataFrame:
+    """Repeat every row with each of `members` as `name`, where it lies and without a shuffle."""
+    return rows.withColumn(name, F.explode(F.lit(list(members))))
 
 
 def _equal(left: str, right: str, null_safe: bool) -> Column:
     return F.col(left).eqNullSafe(F.col(right)) if null_safe else F.col(left) == F.col(right)
 
 
-def _is_broadcast(left: DataFrame, right: DataFrame, how: JoinType) -> bool:
-    """Whether a side is small enough for Spark to broadcast it in this type of join."""
-    if how in ("inner", "left", "semi", "anti") and fits_broadcast(right):
-        return True
-    return how in ("inner", "right") and fits_broadcast(left)
+def _dealt_out(
+    rows: DataFrame, small: DataFrame, keys: Sequence[str], null_safe: bool
+) -> DataFrame:
+    """`rows`, with those that have many partners in `small` spread over all shuffle partitions."""
+    counted = small.where(can_match(keys, null_safe)).groupBy(*keys).agg(F.count("*").alias("_n"))
+    crowded = counted.where(F.col("_n") > _PARTNERS_IN_PLACE)
+    found = crowded.toArrow()
+    if not found.num_rows:
+        return rows
+    spark = rows.sparkSession
+    tagged = attach_bounded(rows, spark.createDataFrame(found, crowded.schema), keys)
+    spread = tagged.where(F.col("_n").isNotNull()).repartition(shuffle_partitions(spark))
+    return tagged.where(F.col("_n").isNull()).unionByName(spread).drop("_n")
 
 
 def _balanced(
     left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool, right_is_unique: bool
 ) -> tuple[DataFrame, DataFrame, list[tuple[str, str]]]:
-    """Both sides with their hot keys cut, and the pairs of columns that must now match too."""
-    hot_left = hot_keys(left, keys)
-    hot_right = None if right_is_unique else hot_keys(right, keys)
-    salts = []
+    """Both sides with their hot keys cut, and the columns of each cut's pieces and copies.
+
+    If anything was cut, partners now agree in `_left_cell` and `_right_cell`.
+    """
+    if right_is_unique:
+        hot_left, hot_right = hot_keys(left, keys), None
+    else:
+        hot_left, hot_right = hot_join_keys(left, right, keys, null_safe)
+    salts, matched = [], [(key, key) for key in keys]
     if hot_left is not None:
+        left = _scattered(left, hot_left, keys, "_left_piece", evenly=not right_is_unique)
+        right = _repeated(right, hot_left, keys, "_for_left_piece", null_safe)
         salts.append(("_left_piece", "_for_left_piece"))
-        left, right = _cut_hot_keys(left, right, hot_left, keys, null_safe, *salts[-1])
+        matched.append(("_left_piece", "_for_left_piece"))
     if hot_right is not None:
+        right = _scattered(right, hot_right, keys, "_right_piece", evenly=True)
+        left = _repeated(left, hot_right, keys, "_for_right_piece", null_safe)
         salts.append(("_right_piece", "_for_right_piece"))
-        right, left = _cut_hot_keys(right, left, hot_right, keys, null_safe, *salts[-1])
-    return left, right, salts
+        matched.append(("_for_right_piece", "_right_piece"))
+    if not salts:
+        return left, right, salts
 
+    of_left, of_right = zip(*matched)
+    cell = left.select(*of_left).union(right.select(*of_right)).schema
+    left = left.withColumn("_left_cell", F.struct(*of_left).cast(cell))
+    right = right.withColumn("_right_cell", F.struct(*of_right).cast(cell))
+    # Going by the size of the input, Spark would merge the cells into few partitions again.
+    count = shuffle_partitions(left.sparkSession)
+    return left.repartition(count, "_left_cell"), right.repartition(count, "_right_cell"), salts
 
-def _cut_hot_keys(
-    crowded: DataFrame,
-    partners: DataFrame,
-    hot: DataFrame,
-    keys: Sequence[str],
-    null_safe: bool,
-    piece: str,
-    copy: str,
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key a `piece` from 1 up, and its partners a `copy` for every piece.
 
-    Rows of other keys get 0. Null keys that match nothing are scattered but need no copies.
+def _scattered(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], piece: str, evenly: bool
+) -> DataFrame:
+    """Give each row of a hot key a `piece` from 1 up, and the other rows 0.
+
+    With `evenly`, equal rows of one partition are told apart by their position. The hot rows are
+    sorted for that, so that a task that runs again gives out the same pieces.
     """
-    pieces = F.col(PIECES)
-    own_piece = F.zeroifnull(F.pmod(row_salt(crowded), pieces) + 1)
-    scattered = attach_bounded(crowded, hot, keys).withColumn(piece, own_piece)
-    matchable = hot if null_safe else hot.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
-    every_piece = F.coalesce(F.sequence(F.lit(1), pieces), F.array(F.lit(0)))
-    repeated = attach_bounded(partners, matchable, keys).withColumn(copy, F.explode(every_piece))
-    return scattered.drop(PIECES), repeated.drop(PIECES)
+    tagged, salt = attach_bounded(rows, hot, keys), row_salt(rows)
+    if evenly:
+        tagged = tagged.withColumn(piece, F.when(F.col(PIECES).isNotNull(), salt))
+        tagged = tagged.sortWithinPartitions(F.asc_nulls_last(piece))
+        salt = F.xxhash64(F.monotonically_increasing_id())
+    return tagged.withColumn(piece, F.zeroifnull(F.pmod(salt, F.col(PIECES)) + 1)).drop(PIECES)
+
+
+def _repeated(
+    partners: DataFrame, hot: DataFrame, keys: Sequence[str], copy: str, null_safe: bool
+) -> DataFrame:
+    """Make a `copy` of each partner of a hot key for each of its pieces; other rows get 0."""
+    tagged = attach_bounded(partners, hot.where(can_match(keys, null_safe)), keys)
+    every_piece = F.coalesce(F.sequence(F.lit(1), F.col(PIECES)), F.array(F.lit(0)))
+    return tagged.withColumn(copy, F.explode(every_piece)).drop(PIECES)

@@ -160,8 +160,9 @@ def _split_hot_groups(
         return rows.withColumns({_RANGE: F.lit(0), **nothing_carried})
     partitions = shuffle_partitions(rows.sparkSession)
     tagged = attach_bounded(rows, hot, keys)
-    crowded = tagged.where(F.col(PIECES).isNotNull()).drop(PIECES)
-    pieces = sum(row[0] for row in hot.select(PIECES).collect())
+    pieces = min(partitions, sum(row[0] for row in hot.select(PIECES).collect()))
+    # Millions of copies of one row fit in one input partition, so they are dealt out first.
+    crowded = tagged.where(F.col(PIECES).isNotNull()).drop(PIECES).repartition(pieces)
     ranges = _partition_by_range(crowded, [*map(ascending, keys), *order], pieces)
     ranges = saved(ranges.withColumn(_RANGE, F.spark_partition_id()), "hot-groups")
     # Each partition gets one range, and the whole groups are dealt out beside the ranges.

@@ -1,17 +1,22 @@
-"""Finding the keys that hold too many rows for one task, so that operators can split them.
+"""Finding the keys that make too much work for one task, so that operators can split them.
 
-The search looks at a sample. It only decides how work is divided, never which rows are returned.
+A key is hot if it makes at least the configured number of rows and more than half a shuffle
+partition's fair share. So there are fewer than two per partition, at any input size. The search
+only decides how work is divided, never which rows are returned.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, StructType, VariantType
 
-from tallymill.plans.sizing import estimated_bytes, shuffle_partitions
+from tallymill.plans.sizing import shuffle_partitions
 
 MIN_ROWS_SETTING = "spark.tallymill.hotKey.minRows"
 PIECES = "_pieces"
@@ -19,49 +24,48 @@ PIECES = "_pieces"
 # Below this, one task is done with a key sooner than the key can be split.
 _DEFAULT_MIN_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_STORED_ROW_BYTES = 10
 # Several pieces per fair share even out the chance placement of pieces in partitions.
 _PIECES_PER_SHARE = 8
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys of `rows` with the number of `PIECES` to cut each into, or None if it has none.
+    """The hot keys in a sample of `rows` with the number of `PIECES` for each, or None if none."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _min_rows(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    hottest = _hottest(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_work")))
+    return _to_cut(rows, hottest.select(list(keys)), hottest[PIECES].to_numpy())
 
-    A key is hot if it has at least the configured number of rows and more than half a shuffle
-    partition's fair share. So there are fewer than two per partition, at any input size.
+
+def hot_join_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """What `hot_keys` gives, for the two sides of a many-to-many join.
+
+    A key with m left and n right rows makes m × n rows, which can be many where a sample shows
+    few. So both sides are counted exactly. A hot key is cut into a grid of nearly square cells,
+    since these repeat the fewest rows.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    if estimated_bytes(rows) < min_rows * _STORED_ROW_BYTES:
-        return None
-    partitions = shuffle_partitions(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sample = rows.select(F.struct(*keys).alias("key")).sample(fraction, seed=0)
-    # The rollup's grand total has a null key and sorts first.
-    largest = (
-        sample.rollup("key")
-        .count()
-        .where(F.col("count") >= min_rows * fraction)
-        .orderBy(F.desc("count"), "key")
-        .limit(2 * partitions)
-        .select("key.*", "count")
-        .toArrow()
-    )
-    counts = largest.column(len(keys)).to_pylist()
-    pieces = [
-        min(count, math.ceil(_PIECES_PER_SHARE * partitions * count / counts[0]))
-        for count in counts[1:]
-        if 2 * partitions * count > counts[0]
-    ]
-    if not pieces:
-        return None
-    table = largest.slice(1, len(pieces)).set_column(len(keys), PIECES, pa.array(pieces))
-    schema = StructType([rows.schema[key] for key in keys]).add(PIECES, "long")
-    return spark.createDataFrame(table, schema.toNullable())
+    sides = (rows.select(*keys, F.lit(n).alias("_side")) for n, rows in enumerate((left, right)))
+    m, n = (F.count_if(F.col("_side") == side).cast("double") for side in range(2))
+    work = F.greatest(m + n, F.when(can_match(keys, null_safe), m * n))
+    counted = DataFrame.unionByName(*sides).groupBy(*keys)
+    counted = counted.agg(m.alias("_left"), n.alias("_right"), work.alias("_work"))
+
+    hottest = _hottest(counted)
+    cells, m, n = (hottest[name].to_numpy() for name in (PIECES, "_left", "_right"))
+    across = np.clip(np.ceil(np.sqrt(cells * m / np.maximum(n, 1))), 1, cells)
+    across = np.where(n == 0, cells, across)
+    grid = np.minimum(across, m), np.minimum(np.ceil(cells / across), n)
+    return tuple(_to_cut(counted, hottest.select(list(keys)), pieces) for pieces in grid)
+
+
+def can_match(keys: Sequence[str], null_safe: bool) -> Column:
+    """Whether a row's key can have partners in a join."""
+    return F.lit(True) if null_safe else reduce(and_, (F.col(key).isNotNull() for key in keys))
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join, with null matching null, a table of at most a few rows per shuffle partition."""
+    """Left-join, with null matching null, a table that is known to be small enough to broadcast."""
     aliases = {key: f"_bounded_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     joined = rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), matches, "left")
@@ -69,6 +73,46 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
 
 
 def row_salt(rows: DataFrame) -> Column:
-    """A number that scatters rows, equal ones included, and is the same when a task is retried."""
-    hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(*hashable, F.spark_partition_id())
+    """A number that scatters rows, and is the same when a task is retried.
+
+    Rows share it only if they are equal and lie in the same partition.
+    """
+    values = []
+    for field in rows.schema:
+        column, kind = F.col(f"`{field.name.replace('`', '``')}`"), field.dataType
+        hashable = isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+        # The hash passes over nulls, so it would not see which of two columns lacks a value.
+        values += [column if hashable else column.cast("string"), column.isNull()]
+    return F.xxhash64(*values, F.spark_partition_id())
+
+
+def _min_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+
+
+def _hottest(counted: DataFrame) -> pa.Table:
+    """Of one row per key with its `_work`, those of the hot keys, with their `PIECES`."""
+    spark, everything = counted.sparkSession, Observation()
+    partitions = shuffle_partitions(spark)
+    largest = (
+        counted.observe(everything, F.sum("_work").alias("work"))
+        .where(F.col("_work") >= _min_rows(spark))
+        .orderBy(F.desc("_work"))
+        .limit(2 * partitions)
+        .toArrow()
+    )
+    pieces = [
+        math.ceil(min(work, _PIECES_PER_SHARE * partitions * work / everything.get["work"]))
+        for work in largest["_work"].to_pylist()
+        if 2 * partitions * work > everything.get["work"]
+    ]
+    return largest.slice(0, len(pieces)).append_column(PIECES, pa.array(pieces, pa.int64()))
+
+
+def _to_cut(rows: DataFrame, keys: pa.Table, pieces: np.ndarray) -> DataFrame | None:
+    """The `keys` that get several pieces, typed as in `rows`."""
+    table = keys.append_column(PIECES, pa.array(pieces.astype(np.int64))).filter(pieces > 1)
+    if not table.num_rows:
+        return None
+    schema = StructType([rows.schema[key] for key in keys.column_names]).add(PIECES, "long")
+    return rows.sparkSession.createDataFrame(table, schema.toNullable())

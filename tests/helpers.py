@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.sources.datasets import SCHEMAS, dataset_path
 
@@ -36,6 +37,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of the last stage yields, with none of their columns left out."""
+    tagged = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
+    return [row[1] for row in tagged.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
+
+
 def at(seconds: float) -> datetime:
     return datetime.fromtimestamp(seconds, UTC)
 

@@ -2,8 +2,6 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-import pytest
-
 from tallymill.operators.components import connected_components
 from tests.helpers import flood_fill, rows_of
 
@@ -24,18 +22,22 @@ def mixed_graph():
     return [*chain, *star, *sparse, (201, 200), (200, 200)]
 
 
-@pytest.mark.parametrize("remainder", [0, 1000])
-def test_components_equal_a_flood_fill(table, remainder):
+def test_components_equal_a_flood_fill(table):
     edges = mixed_graph()
-    labels = connected_components(table("a int, b int", edges), remainder)
+    labels = connected_components(table("a int, b int", edges))
     assert components_of(labels) == flood_fill(edges)
 
 
 def test_a_hub_is_contracted_through_split_joins(table, as_if_large):
     edges = [(str(a), str(b)) for a, b in mixed_graph()]
-    labels = connected_components(table("a string, b string", edges), remainder=100)
+    labels = connected_components(table("a string, b string", edges))
     assert components_of(labels) == flood_fill(edges)
 
 
+def test_a_long_chain_of_rising_ids_is_one_component(table):
+    edges = list(pairwise(range(3000)))
+    assert components_of(connected_components(table("a int, b int", edges))) == flood_fill(edges)
+
+
 def test_loops_link_nothing(table):
     assert connected_components(table("a int, b int", [(1, 1), (2, None)])).isEmpty()

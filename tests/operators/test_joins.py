@@ -2,14 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import sets
-from tallymill.operators.joins import (
-    MAX_LIST_MEMBERS,
-    cogroup,
-    join,
-    pair_with_each,
-    with_group_aggregates,
-)
-from tests.helpers import bag, physical_plan, skewed_pairs
+from tallymill.operators.joins import cogroup, join, pair_with_each, with_group_aggregates
+from tests.helpers import bag, physical_plan, rows_per_task, skewed_pairs
 
 PAIRS = "key string, value int"
 
@@ -68,6 +62,25 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_full_join(spark, configure, hot
     assert sizes.agg(F.max("count")).first()[0] < 250_000
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "right", "full"])
+def test_a_key_that_is_large_only_in_the_result_is_spread(spark, folder, how, null_safe):
+    # The 6,000 rows of the key are equal, and lie side by side in one small file.
+    key = F.greatest(F.col("id"), F.lit(5999)).alias("key")
+    spark.range(300_000, numPartitions=1).select(key).write.parquet(folder("keys"))
+    rows = spark.read.parquet(folder("keys"))
+
+    sizes = rows_per_task(join(rows, rows, ["key"], how, null_safe))
+
+    assert sum(sizes) == 6000 * 6000 + 294_000
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_hot_keys_of_different_types_meet(table, as_if_large):
+    left, right = table("key int", [(1,)] * 9), table("key bigint", [(1,)] * 5 + [(1 << 40,)] * 20)
+    assert bag(join(left, right, ["key"], "full")) == {(1,): 45, (1 << 40,): 20}
+
+
 def test_unknown_join_types_are_refused(table):
     with pytest.raises(ValueError, match="cross"):
         join(table(PAIRS, []), table(PAIRS, []), ["key"], "cross")
@@ -98,15 +111,15 @@ def test_cogroup_of_three_sides(table):
 
 def test_pairing_with_a_list_needs_no_join(table):
     rows = table("x int", [(1,), (1,), (None,)])
-    paired = pair_with_each(rows, table("y int", [(3,), (None,)]))
+    paired = pair_with_each(rows, "y", [3, None])
     assert "Join" not in physical_plan(paired)
     assert bag(paired) == {(1, 3): 2, (1, None): 2, (None, 3): 1, (None, None): 1}
-    assert pair_with_each(rows, table("y int", [])).isEmpty()
+    assert pair_with_each(rows, "y", []).isEmpty()
 
 
-def test_pairing_with_a_long_list_is_refused(spark):
-    with pytest.raises(ValueError, match="join on a key"):
-        pair_with_each(spark.range(1).toDF("x"), spark.range(MAX_LIST_MEMBERS + 1))
+def test_pairing_takes_a_list_of_any_length(spark):
+    paired = pair_with_each(spark.range(2), "y", range(10_001))
+    assert bag(paired) == bag((x, y) for x in range(2) for y in range(10_001))
 
 
 def test_set_operations_treat_null_as_a_value(table, either_size):

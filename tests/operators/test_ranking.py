@@ -14,7 +14,7 @@ from tallymill.operators.ranking import (
     top_per_group,
     top_rows,
 )
-from tests.helpers import bag, rows_of, skewed_pairs
+from tests.helpers import bag, rows_of, rows_per_task, skewed_pairs
 
 PAIRS = "key string, value int"
 
@@ -93,3 +93,14 @@ def test_top_per_group_keeps_short_groups_whole(table, configure, threshold):
     rows = table(PAIRS, [("a", 1), ("a", 3), ("a", 3), (None, 0)])
     top = top_per_group(rows, ["key"], [descending("value")], 2)
     assert bag(top) == bag([("a", 3, 1), ("a", 3, 2), (None, 0, 1)])
+
+
+def test_millions_of_equal_rows_are_ranked_by_many_tasks(spark, folder):
+    equal = spark.range(2_000_000, numPartitions=1).selectExpr("'a' AS key", "7 AS value")
+    equal.write.parquet(folder("equal"))
+
+    ranked = rank_in_groups(spark.read.parquet(folder("equal")), ["key"], [descending("value")])
+
+    assert max(rows_per_task(ranked)) < 800_000
+    totals = ranked.selectExpr("max(rank)", "max(row_no)", "sum(row_no)")
+    assert tuple(totals.first()) == (1, 2_000_000, sum(range(2_000_001)))
