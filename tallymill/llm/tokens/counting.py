@@ -7,13 +7,14 @@ their maps. So one very long text is read as fast as many short ones.
 """
 
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
-from tallymill.llm.arrays import offsets_of, ranges, row_of_each
+from tallymill.llm.arrays import offsets_of, ranges, row_of_each, to_binary
 from tallymill.llm.tasks import over_texts, per_worker
 from tallymill.llm.tokens.splitting import BREAK
 from tallymill.llm.tokens.transducer import SPECIAL, START, CountingTransducer
@@ -23,6 +24,7 @@ CHUNK_CHARACTERS = 128
 # A worker's transitions are a cache: beyond this number it starts to compile them afresh.
 MAX_TRANSITIONS = 900_000
 _LOOK_BACK = 16
+_LONG_RUN = 256
 _STATE_BITS = 32
 
 
@@ -81,24 +83,34 @@ class TokenCounter:
         """Maps whose domains hold all states that the maps of the chunks before them lead to.
 
         The transducer soon forgets where it began, so the end of the chunk before nearly always
-        tells the one state that is needed. In a long run of one pattern it does not forget. A state
-        that was missed is then tried on ever more chunks ahead, up to the text's stop.
+        tells the one state that is needed. In a long run of one pattern it does not forget. But the
+        chunks repeat there, so a state that was missed is tried on all equal chunks at once.
         """
         chunk = np.arange(len(chunks))
         state, _ = self._transducer.run(np.full_like(chunk, START), chunks[chunk - 1, -_LOOK_BACK:])
-        entries, wanted, reach = np.empty((3, 0), np.int64), chunk << _STATE_BITS | state, 1
-        while wanted.size:
+        entries, wanted = np.empty((3, 0), np.int64), chunk << _STATE_BITS | state
+        for attempt in count(1):
             chunk, state = np.divmod(wanted, 1 << _STATE_BITS)
             exits, counts = self._transducer.run(state, chunks[chunk])
-            targets = np.where(chunk + 1 < stops[chunk], chunk + 1 << _STATE_BITS | exits, -1)
+            targets = np.where(chunk + 1 < stops[chunk], (chunk + 1) << _STATE_BITS | exits, -1)
             entries = np.hstack([entries, [wanted, targets, counts]])
-
-            missed = np.setdiff1d(targets[targets >= 0], entries[0])
-            chunk, state = np.divmod(missed, 1 << _STATE_BITS)
-            ahead = np.minimum(reach, stops[chunk] - chunk)
-            tried = ranges(chunk, ahead) << _STATE_BITS | np.repeat(state, ahead)
-            wanted, reach = np.setdiff1d(tried, entries[0]), min(2 * reach, len(chunks))
-        return _StateMaps(*entries[:, np.argsort(entries[0])])
+            wanted = np.setdiff1d(targets[targets >= 0], entries[0])
+            if not wanted.size:
+                return _StateMaps(*entries[:, np.argsort(entries[0])])
+            if attempt * self._width >= _LONG_RUN:
+                wanted = np.setdiff1d(_on_equal_chunks(wanted, chunks), entries[0])
+
+
+def _on_equal_chunks(sources: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """The state of each (chunk, state) with every chunk that has the same characters."""
+    as_bytes = to_binary(chunks.ravel(), np.arange(len(chunks) + 1) * chunks[0].nbytes)
+    content = as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64)
+    chunk, state = np.divmod(sources, 1 << _STATE_BITS)
+    wanted, state = np.unique([content[chunk], state], axis=1)
+    offsets = offsets_of(np.bincount(content))
+    sizes = np.diff(offsets)[wanted]
+    equal = np.argsort(content)[ranges(offsets[wanted], sizes)]
+    return equal << _STATE_BITS | np.repeat(state, sizes)
 
 
 def _scanned_counts(maps: _StateMaps) -> np.ndarray:
