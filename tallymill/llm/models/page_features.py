@@ -46,11 +46,12 @@ class Layout:
 
     def __init__(self, page: Page, use_cues: bool = True):
         self._nodes = nodes = page.nodes
+        self._title = page.title
         self._cues = [node.cue if use_cues else Cue.NONE for node in nodes]
         self._sum_subtrees()
         self._inherit()
         blocks = [at for at, node in enumerate(nodes) if node.text and not self._in_furniture[at]]
-        self._headline = self._find_headline(blocks, page.title)
+        self._headline = self._find_headline(blocks)
         container = self._find_container(blocks)
         self.article = self._marked[container]
         self._core = self._find_core(blocks, container)
@@ -92,15 +93,16 @@ class Layout:
         self._size = [len(node.text) for node in nodes]
         self._linked = [len(node.text) * node.linked for node in nodes]
         self._last = list(range(len(nodes)))
-        self._is_frame = [
-            node.tag == "h1" or cue is Cue.MAIN for node, cue in zip(nodes, self._cues)
-        ]
+        self._has_headline = [self._may_be_headline(at) for at in range(len(nodes))]
+        self._has_story = [cue is Cue.MAIN for cue in self._cues]
         for at in range(len(nodes) - 1, 0, -1):
             parent = nodes[at].parent
             self._size[parent] += self._size[at]
             self._linked[parent] += self._linked[at]
             self._last[parent] = max(self._last[parent], self._last[at])
-            self._is_frame[parent] |= self._is_frame[at]
+            self._has_headline[parent] |= self._has_headline[at]
+            is_story = self._has_headline[at] and self._cues[at] in (Cue.CONTENT, Cue.ARTICLE)
+            self._has_story[parent] |= self._has_story[at] or (is_story and self._prose(at) > 80)
 
     def _inherit(self) -> None:
         self._in_furniture, self._in_content, self._marked = [False], [False], [None]
@@ -108,30 +110,33 @@ class Layout:
         for at in range(1, len(self._nodes)):
             node, cue = self._nodes[at], self._cues[at]
             in_content, marked = self._in_content[node.parent], self._marked[node.parent]
-            # What holds the headline and most of the text frames the page, whatever it is called.
-            frames = self._is_frame[at] and self._prose(at) > 0.6 * self._prose(0)
             named = cue is Cue.FURNITURE or (cue is Cue.HEADER and not in_content)
-            self._in_furniture.append(self._in_furniture[node.parent] or (named and not frames))
+            is_furniture = named and not self._frames_page(at)
+            self._in_furniture.append(self._in_furniture[node.parent] or is_furniture)
             self._in_content.append(in_content or cue in (Cue.CONTENT, Cue.MAIN, Cue.ARTICLE))
             in_article = marked is not None and self._cues[marked] is Cue.ARTICLE
             self._marked.append(at if cue in (Cue.MAIN, Cue.ARTICLE) and not in_article else marked)
 
             only_text = node.tag == "div" and cue is Cue.NONE and self._last[at] == at + 1
             self._is_paragraph.append(node.tag in _PARAGRAPH_TAGS and not named)
-            flows = self._is_paragraph[at] or only_text
+            flows = node.text or self._is_paragraph[at] or only_text
             self._container.append(self._container[node.parent] if flows else at)
 
-    def _find_headline(self, blocks: list[int], title: str) -> int | None:
-        def merit(at: int) -> tuple:
-            block = self._nodes[at]
-            in_title = len(block.text) if block.text in title else 0
-            return self._in_content[at], not self._is_link(at), in_title
+    def _frames_page(self, at: int) -> bool:
+        """Whether an element wraps the article, whatever it is called."""
+        most_text = self._prose(at) > 0.6 * self._prose(0)
+        return self._has_story[at] or (self._has_headline[at] and most_text)
 
-        def may_be_headline(at: int) -> bool:
-            tag = self._tag_of(at)
-            return tag == "h1" or (tag == "h2" and self._nodes[at].text in title)
+    def _may_be_headline(self, at: int) -> bool:
+        text, tag = self._nodes[at].text, self._tag_of(at)
+        return bool(text) and (tag == "h1" or (tag == "h2" and text in self._title))
+
+    def _find_headline(self, blocks: list[int]) -> int | None:
+        def merit(at: int) -> tuple:
+            text = self._nodes[at].text
+            return self._in_content[at], not self._is_link(at), len(text) * (text in self._title)
 
-        return max(filter(may_be_headline, blocks), key=merit, default=None)
+        return max(filter(self._may_be_headline, blocks), key=merit, default=None)
 
     def _find_container(self, blocks: list[int]) -> int:
         scores = Counter({0: 0.0})

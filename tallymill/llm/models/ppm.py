@@ -35,6 +35,7 @@ class ContextTree:
     """
 
     def __init__(self, counted: Sequence[tuple[np.ndarray, np.ndarray]]):
+        self.size = sum(len(grams) for grams, _ in counted)
         self._levels = []
         for order, (grams, counts) in enumerate(counted):
             if not len(grams):
