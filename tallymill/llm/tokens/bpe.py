@@ -1,24 +1,37 @@
 """Byte-pair encoding and decoding of text columns, by the tokenization automaton."""
 
+import os
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tallymill.llm.arrays import (
     flat_bytes,
-    joined_lists,
     list_offsets,
     offsets_of,
     runs_of_rows,
     to_binary,
+    to_lists,
 )
-from tallymill.llm.tasks import SLICE_BYTES, over_texts, per_worker
+from tallymill.llm.tasks import over_texts, per_worker
 from tallymill.llm.tokens.automaton import TokenAutomaton
-from tallymill.llm.tokens.pieces import TOKEN_IDS, CachedEncoder, encode_by_pieces
-from tallymill.llm.tokens.vocabulary import WORD_END, parse_vocabulary, read_definition
+from tallymill.llm.tokens.pieces import SLICE_BYTES, TOKEN_IDS, CachedEncoder, encode_by_pieces
+from tallymill.llm.tokens.vocabulary import (
+    WORD_END,
+    byte_letters,
+    parse_vocabulary,
+    read_definition,
+)
+
+_IDS = "array<int>"
+_TOKENS_PER_DECODE = 1 << 20
+_WORDS_PER_CALL = 100
 
 
 class BytePairTokenizer:
@@ -35,7 +48,7 @@ class BytePairTokenizer:
 
         Special tokens inside the text get their own ids. Null has no ids, like an empty text.
         """
-        return over_texts(lambda texts: self._codec().encode(texts), text, "array<int>")
+        return over_texts(lambda texts: self._codec().encode(texts), text, _IDS, SLICE_BYTES)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text that the tokens spell, special ones included, with a space for a word's end.
@@ -52,7 +65,7 @@ class BytePairTokenizer:
             fields = {"token_ids": ids, "decoded": self._codec().decode(ids)}
             return pa.record_batch(fields).to_struct_array()
 
-        return over_texts(both, text, "token_ids array<int>, decoded string")
+        return over_texts(both, text, f"token_ids {_IDS}, decoded string", SLICE_BYTES)
 
 
 class Codec:
@@ -61,10 +74,6 @@ class Codec:
     def __init__(self, definition: str):
         self._vocabulary = parse_vocabulary(definition)
         self._cached_pieces = CachedEncoder(self._encode_pieces)
-        self._cached_words = CachedEncoder(self._encode_words)
-        # Among the words, a special token is told from ordinary text by a byte that no text has.
-        specials = self._vocabulary.special_ids.items()
-        self._special_ids = {WORD_END + content.encode(): [token] for content, token in specials}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts, which are given as bytes."""
@@ -73,7 +82,7 @@ class Codec:
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The labels of the arcs that the ids take, joined."""
         texts = []
-        for rows in runs_of_rows(list_offsets(token_ids), SLICE_BYTES):
+        for rows in runs_of_rows(list_offsets(token_ids), _TOKENS_PER_DECODE):
             ids, blank = token_ids[rows].flatten().fill_null(-1).to_numpy(), len(self._labels) - 1
             labels = self._labels.take(np.where((ids < 0) | (ids > blank), blank, ids))
             data, offsets = flat_bytes(labels)
@@ -93,18 +102,46 @@ class Codec:
         return pa.array([*labels, b""], pa.binary())
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        splitter, words, counts = self._vocabulary.splitter, [], []
+        splitter, words, specials, offsets = self._vocabulary.splitter, [], [], [0]
         for piece in pieces.to_pylist():
-            before = len(words)
             for number, segment in enumerate(splitter.segments(piece.decode(errors="replace"))):
                 if number % 2:
-                    words.append(WORD_END + segment.encode())
+                    specials.append((len(words), self._vocabulary.special_ids[segment]))
                 else:
                     words += splitter.words(segment)
-            counts.append(len(words) - before)
-        return joined_lists(self._cached_words(pa.array(words, pa.binary())), offsets_of(counts))
+            offsets.append(len(words) + len(specials))
+
+        ids, starts = self._encode_words(words)
+        places, special_ids = np.array(specials, np.int64).reshape(-1, 2).T
+        counts = np.insert(np.diff(starts), places, 1)
+        return to_lists(np.insert(ids, starts[places], special_ids), offsets_of(counts)[offsets])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and each word's offset among them."""
+        ids, offsets = [], [0]
+        for word in words:
+            ids += self._automaton.encode(word.encode() + self._vocabulary.word_end)
+            offsets.append(len(ids))
+        return np.array(ids, np.int32), np.array(offsets)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encode, special, end = self._automaton.encode, self._special_ids, self._vocabulary.word_end
-        ids = [special.get(word) or encode(word + end) for word in words.to_pylist()]
-        return pa.array(ids, TOKEN_IDS)
+
+class LibraryCodec(Codec):
+    """A codec that leaves the merging to the `tokenizers` library, many words in one call."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._library = Tokenizer(Tokenizer.from_str(definition).model)
+        self._library.pre_tokenizer = CharDelimiterSplit(" ")
+        self._spelling = [*byte_letters()[:-1], " "]
+        self._lengths = np.array([len(label) for label in self._vocabulary.labels])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        words, ids = list(map(str.encode, words)), []
+        for group in batched(words, _WORDS_PER_CALL):
+            spelled = WORD_END.join(group).decode("latin-1").translate(self._spelling)
+            ids += self._library.encode_batch_fast([spelled], add_special_tokens=False)[0].ids
+        ids, sizes = np.array(ids, np.int32), np.fromiter(map(len, words), np.int64)
+        word_starts = offsets_of(sizes + len(self._vocabulary.word_end))
+        return ids, np.searchsorted(offsets_of(self._lengths[ids]), word_starts)

@@ -1,14 +1,19 @@
 """Encoding each distinct piece of many texts once, with no Python work for its repeats."""
 
+import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallymill.llm.arrays import flat_bytes, joined_lists, to_binary
+from tallymill.llm.tokens.vocabulary import PIECE_STARTS
 
 TOKEN_IDS = pa.list_(pa.int32())
-_CACHE_BYTES = 16 << 20
+CACHE_BYTES = 32 << 20
+# The whole cache is searched for each slice of texts, so slices should not be much smaller.
+SLICE_BYTES = 4 << 20
 # The first bytes of the characters beyond ASCII among which there is white space.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -18,42 +23,53 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 class CachedEncoder:
     """An encoder that remembers its results, and forgets the least used ones when it is full."""
 
-    def __init__(self, encode: Encoder, cache_bytes: int = _CACHE_BYTES):
+    def __init__(self, encode: Encoder, cache_bytes: int = CACHE_BYTES):
         self._encode, self._cache_bytes = encode, cache_bytes
         self._known, self._ids = pa.array([], pa.binary()), pa.array([], TOKEN_IDS)
         self._uses = np.zeros(0)
 
     def __call__(self, pieces: pa.Array) -> pa.ListArray:
-        before = len(self._known)
-        # Codes are given in order of appearance, so known pieces keep theirs.
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        codes = coded.indices[before:]
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[before:])])
-        uses = np.bincount(codes.to_numpy(), minlength=len(ids)).astype(float)
-        uses[:before] += self._uses
-        self._known, self._ids, self._uses = coded.dictionary, ids, uses
+        coded = pieces.dictionary_encode()
+        rows = self._rows_of(coded.dictionary)
+        self._uses[rows] += 1
+        ids = self._ids.take(rows).take(coded.indices)
         while self._known.nbytes + self._ids.nbytes > self._cache_bytes and len(self._known):
-            stay = np.sort(np.argsort(-self._uses)[: len(self._uses) // 2])
+            stay = np.sort(np.argsort(-self._uses)[: len(self._uses) * 3 // 4])
             self._known, self._ids = self._known.take(stay), self._ids.take(stay)
             self._uses = self._uses[stay] * 0.9
-        return ids.take(codes)
+        return ids
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the cache has each piece, after the new ones have been encoded and added."""
+        places = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._known = pa.concat_arrays([self._known, new])
+        self._uses = np.append(self._uses, np.zeros(len(new)))
+        return rows
 
 
 def encode_by_pieces(texts: pa.Array, encode: Encoder) -> pa.ListArray:
     """The ids of `texts`, from those of their pieces.
 
-    Texts are cut before ASCII white space that follows anything but white space. No word or
-    special token goes across such a place, and none depends on what lies beyond it.
+    Texts are cut before ASCII white space that follows anything but white space, and before
+    punctuation that follows an ASCII letter. No word or special token goes across such a place,
+    and none depends on what lies beyond it.
     """
     data, offsets = flat_bytes(texts)
-    cuts = np.flatnonzero((data[1:] <= ord(" ")) & (data[:-1] > ord(" "))) + 1
-    safe = _among(data[cuts], b" \t\n\r")
+    cuts = np.flatnonzero(_among(data[1:], PIECE_STARTS.encode())) + 1
+    after_word = (data[cuts] <= ord(" ")) & (data[cuts - 1] > ord(" "))
     for back in (2, 3):
-        safe &= ~_among(data.take(cuts - back, mode="clip"), _SPACE_LEADS)
-    places = np.searchsorted(cuts[safe], offsets)
-    pieces = to_binary(data, np.insert(cuts[safe], places, offsets))
+        after_word &= ~_among(data.take(cuts - back, mode="clip"), _SPACE_LEADS)
+    cuts = cuts[after_word | _among(data[cuts - 1], string.ascii_letters.encode())]
+    places = np.searchsorted(cuts, offsets)
+    pieces = to_binary(data, np.insert(cuts, places, offsets))
     return joined_lists(encode(pieces), places + np.arange(len(offsets)))
 
 
 def _among(data: np.ndarray, members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))[data]
+    flags = bytes(byte in members for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(flags), bool)

@@ -5,11 +5,10 @@ Every attempt of a task writes files of its own name, and Spark commits the mani
 attempt only. So the files of a lost executor are never read.
 """
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +16,19 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallymill.llm.arrays import flat_bytes, list_offsets, runs_of_rows, to_binary, to_lists
-from tallymill.llm.tasks import SLICE_BYTES, per_worker, utf8
+from tallymill.llm.tasks import per_worker, utf8
+from tallymill.llm.tokens.bpe import Codec, LibraryCodec
 from tallymill.llm.tokens.pfor import PERCENTILE
-from tallymill.llm.tokens.pieces import CachedEncoder, Encoder, encode_by_pieces
+from tallymill.llm.tokens.pieces import SLICE_BYTES
 from tallymill.llm.tokens.shard import ShardReader, ShardWriter
-from tallymill.llm.tokens.vocabulary import parse_vocabulary, read_definition
+from tallymill.llm.tokens.vocabulary import read_definition
 from tallymill.plans.sizing import shuffle_partitions
 from tallymill.sources.folders import Folder
 
 TOKENS_PER_SHARD = 1 << 26
 _TOKENS_PER_READ = 1 << 19
-_PIECES_PER_CALL = 200
-# No piece has a space after three letters, so none can hold this text.
-_SEPARATOR = "<next piece>"
 _MANIFEST = "range_no int, shard_no int, file string, n_documents bigint, n_tokens bigint"
 
 
@@ -51,15 +47,13 @@ def write_token_files(
     come first. Rows that share an id are all written, in an order that only their texts decide.
     """
     spark = docs.sparkSession
-    definition = read_definition(tokenizer_file)
-    # This refuses the tokenizers whose texts cannot be encoded piece by piece.
-    parse_vocabulary(definition)
     shards = Folder(spark, f"{folder}/shards")
     shards.create()
     write = partial(
         _write_range,
         uri=shards.uri,
-        encoder=per_worker(spark, partial(_LibraryEncoder, definition, end_id)),
+        codec=per_worker(spark, partial(LibraryCodec, read_definition(tokenizer_file))),
+        end_id=end_id,
         percentile=percentile,
         tokens_per_shard=tokens_per_shard,
     )
@@ -87,40 +81,11 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     return files.repartition(shuffle_partitions(spark)).mapInArrow(read, schema)
 
 
-class _LibraryEncoder:
-    """Has the library encode each distinct piece once, many in one call, and adds the end id."""
-
-    def __init__(self, definition: str, end_id: int):
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.add_special_tokens([_SEPARATOR])
-        self._cached_pieces = CachedEncoder(self._encode_pieces)
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        ids = encode_by_pieces(texts, self._cached_pieces)
-        offsets = list_offsets(ids)
-        ended = np.insert(ids.flatten().to_numpy(), offsets[1:], self._end_id)
-        return to_lists(ended, offsets + np.arange(len(offsets)))
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        found = [np.empty(0, np.int32)]
-        for group in batched(pieces.to_pylist(), _PIECES_PER_CALL):
-            text = _SEPARATOR.encode().join([*group, b""]).decode(errors="replace")
-            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            found.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(found)
-        separates = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        ends = np.flatnonzero(separates) - np.arange(len(pieces))
-        return to_lists(ids[~separates], np.concatenate([[0], ends]))
-
-
 def _write_range(
     batches: Iterator[pa.RecordBatch],
     uri: str,
-    encoder: Callable[[], Encoder],
+    codec: Callable[[], Codec],
+    end_id: int,
     percentile: float,
     tokens_per_shard: int,
 ) -> Iterator[pa.RecordBatch]:
@@ -137,7 +102,7 @@ def _write_range(
         with system.open_output_stream(f"{folder}/{name}") as sink:
             shard = ShardWriter(sink, percentile)
             for part in chain([first], parts):
-                shard.add(part["doc_id"], encoder()(part["text"]))
+                shard.add(part["doc_id"], _ended(codec().encode(part["text"]), end_id))
                 if shard.n_tokens >= tokens_per_shard:
                     break
             shard.finish()
@@ -151,6 +116,12 @@ def _write_range(
         yield pa.RecordBatch.from_pylist([row])
 
 
+def _ended(token_ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    offsets = list_offsets(token_ids)
+    ids = np.insert(token_ids.flatten().to_numpy(), offsets[1:], end_id)
+    return to_lists(ids, offsets + np.arange(len(offsets)))
+
+
 def _read_shards(
     batches: Iterator[pa.RecordBatch], uri: str, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ from tallymill.llm.tokens.splitting import Splitter
 WORD_END = b"\xff"
 # A file is broadcast to the executors, so its size needs a bound.
 MAX_FILE_BYTES = 64 << 20
+# The characters before which texts may be cut into pieces that are encoded one by one.
+PIECE_STARTS = " \t\n\r.,;:!?\"#$%&*()"
 
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _FOLDED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,8 +71,10 @@ def parse_vocabulary(definition: str) -> Vocabulary:
 
     ids, suffix = model["vocab"], model.get("end_of_word_suffix")
     special_ids = {token["content"]: token["id"] for token in added}
+    if set(PIECE_STARTS) & set("".join(special_ids)):
+        raise ValueError(f"added tokens must have none of the characters {PIECE_STARTS!r}")
     labels = [b""] * (max([*ids.values(), *special_ids.values()]) + 1)
-    for byte, letter in enumerate(_byte_letters()):
+    for byte, letter in enumerate(byte_letters()):
         labels[ids[letter]] = bytes([byte])
         if suffix:
             labels[ids[letter + suffix]] = bytes([byte]) + WORD_END
@@ -86,7 +90,7 @@ def parse_vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(labels, merges, special_ids, WORD_END if suffix else b"", splitter)
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """How the files spell each byte: a visible one as itself, the others from U+0100 upwards."""
     spare = map(chr, range(256, 512))
     letters = map(chr, range(256))
