@@ -6,7 +6,7 @@ settings name; see `configured_database`.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tallymill.jobs.people.loading import people_from_json
 from tallymill.jobs.storage import transfers
 from tallymill.operators.layout import compact, rebalance
-from tallymill.operators.lookup import enrich
+from tallymill.operators.lookup import Connection, enrich
 from tallymill.operators.sets import stack
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources import warehouse
 from tallymill.sources.database import Database, configured_database
 from tallymill.sources.datasets import SCHEMAS, from_rows, load
 from tallymill.sources.files import read_files, write_files
-from tallymill.sources.lookup_files import publish_lookup
+from tallymill.sources.sorted_table import publish_sorted
 
 # Each side is reduced to one row per name before the joins, so a common name costs no more.
 STUDENT_REPORT_STATEMENTS = (
@@ -55,10 +55,20 @@ def database_join_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.join_users_and_scores(spark, database, users, scores, f"{scores}_joined")
 
 
-def database_row_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score with its user's name and age, looked up by id in a store outside Spark."""
-    connect = publish_lookup(load(spark, data_dir, "db_users"), scratch_path(spark, "user-lookup"))
-    return enrich(load(spark, data_dir, "db_scores"), "id", connect, "name string, age int")
+def database_row_lookup(
+    spark: SparkSession, data_dir: str, connect: Callable[[], Connection] | None = None
+) -> DataFrame:
+    """Every score with its user's name and age, looked up by id in a store outside Spark.
+
+    Without the caller's `connect`, the store is a sorted copy of the users in the shared folder.
+    Each task then asks for one range of ids, so that it reads only that part of the copy.
+    """
+    scores = load(spark, data_dir, "db_scores")
+    if connect is None:
+        connect = publish_sorted(load(spark, data_dir, "db_users"), scratch_path(spark, "users"))
+        tagged = scores.withColumn("origin", F.spark_partition_id())
+        scores = tagged.orderBy("id", "origin").drop("origin")
+    return enrich(scores, "id", connect, "name string, age int")
 
 
 def warehouse_text_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ class Folder:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def escaped_uri(self) -> str:
+        """`uri` with spaces and the like escaped, as `pyarrow.fs` wants it and Spark does not."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._hadoop_path(self.path))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.storage.transfers import copy_table
 from tallymill.sources.database import Database, configured_database
-from tallymill.sources.lookup_files import publish_lookup
+from tallymill.sources.sorted_table import publish_sorted
 from tests.helpers import bag, rows_of
 from tests.odd_data import LONG_MAX
 
@@ -85,10 +85,10 @@ def test_address_and_credentials_come_from_the_session(spark, configure):
     assert "made-up" not in repr(database)
 
 
-def test_lookup_files_answer_from_every_shard(spark, tmp_path):
+def test_a_sorted_table_answers_from_every_file(spark, tmp_path):
     rows = spark.range(-150_000, 150_000).withColumn("twice", F.col("id") * 2)
-    connect = publish_lookup(rows, str(tmp_path / "lookup"))
+    connect = publish_sorted(rows, str(tmp_path / "lookup"))
     keys = list(range(-150_000, 150_000, 97))
     with closing(connect()) as store:
         assert bag(store.look_up([*keys, LONG_MAX])) == bag((key, 2 * key) for key in keys)
-    assert len(list((tmp_path / "lookup").iterdir())) > 1
+    assert len(list(tmp_path.glob("lookup/rows/*.parquet"))) > 1
