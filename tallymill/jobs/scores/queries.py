@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs.scores import grading
 from tallymill.operators.mergeable import SUM_AND_COUNT, partial_states, register_aggregate
 from tallymill.operators.user_functions import register_scalar
+from tallymill.plans.sizing import shuffle_partitions
 from tallymill.sources.datasets import load
 
 
@@ -58,11 +59,11 @@ def score_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_mean_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's mean score, from a Python aggregate called in SQL.
 
-    The scores are folded where they are read, so a student's list holds one state per task.
+    The scores are folded where they are read, so a student's group holds one state per task.
     """
-    register_aggregate(spark, "mean_of", SUM_AND_COUNT, grading.mean, "double", over_lists=True)
-    scores = partial_states(load(spark, data_dir, "class_scores"), ["name"], "score", SUM_AND_COUNT)
-    return spark.sql(
-        "SELECT name, mean_of(collect_list(score)) AS mean_score FROM {scores} GROUP BY name",
-        scores=scores,
-    )
+    register_aggregate(spark, "mean_of", SUM_AND_COUNT, grading.mean, "double")
+    states = partial_states(load(spark, data_dir, "class_scores"), ["name"], "score", SUM_AND_COUNT)
+    # The work is per group, not per byte, so Spark must not merge the small partitions.
+    states = states.repartition(shuffle_partitions(spark), "name")
+    statement = "SELECT name, mean_of(score) AS mean_score FROM {scores} GROUP BY name"
+    return spark.sql(statement, scores=states)

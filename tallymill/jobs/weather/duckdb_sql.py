@@ -23,6 +23,11 @@ HOTTEST_DAYS_PER_MONTH = f"""
     SELECT year, month, place, day, temperature FROM ({RANKED_DAYS_PER_MONTH}) WHERE place <= 2
 """
 
+CUSTOM_RECORD_COMBINER = f"""
+    SELECT year, month, list(struct_pack(day, temperature) ORDER BY place) AS hottest
+    FROM ({HOTTEST_DAYS_PER_MONTH}) GROUP BY year, month
+"""
+
 READINGS_SORTED_PER_MONTH = f"""
     SELECT year, month, {_PLACE} AS place, day, temperature FROM ({_BY_CALENDAR})
 """

@@ -1,7 +1,8 @@
 """Predicting a day's temperature from the season and a long-term trend.
 
-All readings of a date share their features, so they are first reduced to one row per date. Spark
-then sums the normal equations of a least-squares fit, and only that small matrix is collected.
+All readings of a date share their features, so they are first reduced to one row per date. Days
+that a faulty reading has thrown far off are pulled back. Spark then sums the normal equations of a
+least-squares fit, and only that small matrix is collected.
 """
 
 import math
@@ -18,6 +19,8 @@ _DAYS_PER_YEAR = 365.2425
 _HARMONICS = 2
 # Holds the waves and the trend near zero until the readings support them.
 _RIDGE_PENALTY = 0.5
+# A day counts as at most this many interquartile ranges beyond the middle half of all days.
+_FENCE = 3
 
 
 class SeasonalForecast:
@@ -33,7 +36,7 @@ class SeasonalForecast:
         )
         self._training = days.where(F.col("reading_date") < cutoff)
         features = _features(cutoff)
-        weights = _least_squares(self._training, features)
+        weights = _least_squares(_within_fences(self._training), features)
         predicted = sum(feature * weight for feature, weight in zip(features, weights))
         held_out = days.where(F.col("reading_date") >= cutoff)
         self._held_out = held_out.withColumn("predicted", predicted)
@@ -65,6 +68,13 @@ def _features(cutoff: date) -> list[Column]:
     return [F.lit(1.0), years / 100, *(wave(angle) for angle in angles for wave in (F.sin, F.cos))]
 
 
+def _within_fences(days: DataFrame) -> DataFrame:
+    low, high = days.agg(F.percentile_approx("mean", [0.25, 0.75])).first()[0] or (0.0, 0.0)
+    margin = _FENCE * (high - low)
+    raised = F.greatest("mean", F.lit(low - margin))
+    return days.withColumn("mean", F.least(raised, F.lit(high + margin)))
+
+
 def _least_squares(days: DataFrame, features: list[Column]) -> list[float]:
     names = [f"x{number}" for number in range(len(features))]
     # A day's readings share its weather and may be copies, so many of them add only a little.

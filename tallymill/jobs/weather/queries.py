@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.weather import readings
 from tallymill.jobs.weather.forecast import SeasonalForecast
+from tallymill.operators.mergeable import AggregateRules
 from tallymill.sources.datasets import load, load_text_files
 
 FORECAST_FROM = date(2020, 1, 1)
@@ -21,6 +22,13 @@ def hottest_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return hottest.select("year", "month", "place", "day", "temperature")
 
 
+def custom_record_combiner(
+    spark: SparkSession, data_dir: str, rules: AggregateRules = readings.TWO_HOTTEST_DAYS
+) -> DataFrame:
+    """Each month's two hottest days as a list, kept by Python rules over records of two fields."""
+    return readings.hottest_by_rules(_readings(spark, data_dir), rules)
+
+
 def ranked_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's high, with the day's place in its month."""
     return readings.hottest_days(_readings(spark, data_dir))

@@ -1,10 +1,14 @@
 """Thermometer readings and their rankings within each month. Ties go to the earlier day."""
 
+from itertools import batched
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import UNPADDED_DATE, parse
 from tallymill.functions.text import field
+from tallymill.operators.mergeable import AggregateRules, State, aggregate_by_key
 from tallymill.operators.ranking import ascending, descending, number_repeated_rows, top_per_group
 from tallymill.plans.reuse import computed_once
 from tallymill.sources.text import keep_valid
@@ -13,6 +17,33 @@ MONTH = ["year", "month"]
 HOTTEST_FIRST = [descending("temperature"), ascending("day")]
 
 _LONGEST_MONTH = 31
+_NO_DAY = 0
+
+
+def _one_day(readings: np.ndarray) -> State:
+    day, high = readings["day"], readings["temperature"]
+    return day, high, np.full_like(day, _NO_DAY), high
+
+
+def _two_hottest(left: State, right: State) -> State:
+    days, highs = (np.array([*left[part::2], *right[part::2]], np.int64) for part in (0, 1))
+    merit = np.where(days == _NO_DAY, -np.inf, highs - days / (_LONGEST_MONTH + 1))
+    month, state = np.arange(days.shape[1]), []
+    for _ in range(2):
+        best = merit.argmax(axis=0), month
+        day = np.where(np.isfinite(merit[best]), days[best], _NO_DAY)
+        state += [day, highs[best]]
+        merit[days == day] = -np.inf
+    return tuple(state)
+
+
+# Rules over records of a day and a temperature. A month with one day has `_NO_DAY` as its second.
+TWO_HOTTEST_DAYS = AggregateRules(
+    state_schema="first_day int, first_high int, second_day int, second_high int",
+    start=_one_day,
+    add=lambda state, readings: _two_hottest(state, _one_day(readings)),
+    merge=_two_hottest,
+)
 
 
 def parse_readings(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -41,6 +72,18 @@ def hottest_days(readings: DataFrame, count: int = _LONGEST_MONTH) -> DataFrame:
     return top_per_group(daily_highs(readings), MONTH, HOTTEST_FIRST, count)
 
 
+def hottest_by_rules(readings: DataFrame, rules: AggregateRules = TWO_HOTTEST_DAYS) -> DataFrame:
+    """Each month's `hottest` days as a list, kept by rules whose state is pairs of day and high."""
+    records = _by_calendar(readings).withColumn("reading", F.struct("day", "temperature"))
+    states = aggregate_by_key(records, MONTH, "reading", rules)
+    entries = (
+        F.struct(F.col(day).alias("day"), F.col(high).alias("temperature"))
+        for day, high in batched(states.columns[len(MONTH) :], 2)
+    )
+    hottest = F.filter(F.array(*entries), lambda entry: entry["day"] != _NO_DAY)
+    return states.select(*MONTH, hottest.alias("hottest"))
+
+
 def sorted_readings(readings: DataFrame) -> DataFrame:
     """Every reading, repeats included, with its `place` in the month from hottest to coldest."""
     return number_repeated_rows(_by_calendar(readings), MONTH, HOTTEST_FIRST)

@@ -26,7 +26,7 @@ class AggregateRules:
 
     A state is a tuple with one array per field of `state_schema`. `start` makes states of first
     values, `add` takes in one more value each, and `merge` joins two states. Values come in no
-    fixed order, and nulls are skipped.
+    fixed order, and nulls are skipped. Structs come as record arrays, with their fields by name.
     """
 
     state_schema: str
@@ -45,14 +45,15 @@ SUM_AND_COUNT = AggregateRules(
 
 
 def partial_states(
-    rows: DataFrame, keys: Sequence[str], value: str, rules: AggregateRules
+    rows: DataFrame, keys: Sequence[str], value: str, rules: AggregateRules, of_states: bool = False
 ) -> DataFrame:
     """Fold each task's rows by key, without a shuffle, so that a key keeps a few rows per task.
 
-    `value` then holds a state, or null where there were only nulls.
+    `value` then holds a state, or null where there were only nulls. With `of_states`, it holds
+    states to begin with, which are merged.
     """
     state_schema = StructType.fromDDL(rules.state_schema)
-    reducer = _Reducer(rules, to_arrow_type(state_schema))
+    reducer = _Reducer(rules, to_arrow_type(state_schema), of_states)
 
     def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -69,14 +70,14 @@ def partial_states(
 
 
 def aggregate_by_key(
-    rows: DataFrame, keys: Sequence[str], value: str, rules: AggregateRules
+    rows: DataFrame, keys: Sequence[str], value: str, rules: AggregateRules, of_states: bool = False
 ) -> DataFrame:
     """One row per key that has a non-null `value`, with the fields of its final state.
 
-    `value` may also be a struct that holds earlier states, which are then merged.
+    With `of_states`, `value` is a struct that holds earlier states, which are merged.
     """
-    states = partial_states(rows.where(F.col(value).isNotNull()), keys, value, rules)
-    reducer = _Reducer(rules, to_arrow_type(states.schema[value].dataType))
+    states = partial_states(rows.where(F.col(value).isNotNull()), keys, value, rules, of_states)
+    reducer = _Reducer(rules, to_arrow_type(states.schema[value].dataType), of_states=True)
 
     def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -97,14 +98,16 @@ def register_aggregate(
     finish: Callable[[State], np.ndarray],
     return_type: str,
     over_lists: bool = False,
+    of_states: bool = True,
 ) -> None:
     """Make the rules callable in grouped SQL as `name(x)`; `finish` turns states into results.
 
-    `x` may hold plain values or, wherever a group may be large, the output of `partial_states`.
-    A group without values gives null. Spark calls `name(x)` once per group; for many groups, set
+    Spark hands the function a whole group, so `x` is the output of `partial_states`. Only where all
+    groups are known to be small may it hold plain values, with `of_states` turned off. A group
+    without values gives null. Spark calls `name(x)` once per group; for millions of groups, set
     `over_lists` and write `name(collect_list(x))`, which finishes thousands of them per call.
     """
-    reducer = _Reducer(rules, to_arrow_type(StructType.fromDDL(rules.state_schema)))
+    reducer = _Reducer(rules, to_arrow_type(StructType.fromDDL(rules.state_schema)), of_states)
 
     def aggregate_lists(lists: pa.Array) -> pa.Array:
         groups = lists.value_parent_indices().to_numpy()
@@ -112,7 +115,8 @@ def register_aggregate(
         return pa.array(finish(state)).take(state_rows)
 
     def aggregate_group(items: pa.Array) -> Any:
-        return aggregate_lists(pa.ListArray.from_arrays([0, len(items)], items))[0].as_py()
+        items = items.drop_null() if items.null_count else items
+        return finish(reducer.fold_group(items)).tolist()[0] if len(items) else None
 
     function = aggregate_lists if over_lists else aggregate_group
     spark.udf.register(name, F.arrow_udf(function, return_type))
@@ -124,6 +128,7 @@ class _Reducer:
 
     rules: AggregateRules
     state_type: pa.StructType
+    of_states: bool
 
     def fold_by_key(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Fold the last column by the others. Keys stay in order of first appearance."""
@@ -145,12 +150,18 @@ class _Reducer:
         state_rows = pa.array(np.cumsum(has_state) - 1, mask=~has_state)
         return self._fold_sorted(groups[filled], items.take(filled)), state_rows
 
+    def fold_group(self, items: pa.Array) -> State:
+        """The state of one group that has items and no nulls. Most come as a single state."""
+        if self.of_states and len(items) == 1:
+            return _fields(items)
+        return self._fold_sorted(np.zeros(len(items), np.int64), items)
+
     def _fold_sorted(self, groups: np.ndarray, items: pa.Array) -> State:
         """One state per group, from values or states that are sorted by group."""
-        if pa.types.is_struct(items.type):
-            state = tuple(part.to_numpy(zero_copy_only=False) for part in items.flatten())
+        if self.of_states:
+            state = _fields(items)
         else:
-            values = items.to_numpy(zero_copy_only=False)
+            values = _values(items)
             leaders, paired = _pair_up(groups)
             state = self.rules.start(values[leaders])
             state = _combine(state, paired, self.rules.add, values[leaders[paired] + 1])
@@ -163,6 +174,16 @@ class _Reducer:
         return state
 
 
+def _fields(structs: pa.StructArray) -> State:
+    return tuple(part.to_numpy(zero_copy_only=False) for part in structs.flatten())
+
+
+def _values(items: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(items.type):
+        return np.rec.fromarrays(_fields(items), names=items.type.names)
+    return items.to_numpy(zero_copy_only=False)
+
+
 def _group_numbers(keys: Sequence[pa.Array]) -> np.ndarray:
     """Number the distinct key combinations in order of first appearance."""
 

@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tallymill.jobs.weather import duckdb_sql, queries, readings
 from tallymill.jobs.weather.forecast import SeasonalForecast
+from tallymill.sources.datasets import load
 from tests.helpers import bag, rows_of, run_duckdb
 
 READINGS = "reading_date date, temperature int"
@@ -83,3 +84,19 @@ def test_a_flood_of_copies_of_one_reading_does_not_take_over_the_model(table):
     copies = [(date(2010, 7, 4), 20)] * 4000
     forecast = SeasonalForecast(table(READINGS, [*past, *copies, (date(2020, 7, 4), 10)]), CUTOFF)
     assert forecast.predictions().first().predicted == pytest.approx(10, abs=1)
+
+
+@pytest.mark.parametrize("degrees", [9999, 99_999, -(2**31)])
+def test_one_absurd_reading_does_not_spoil_the_forecast(spark, lines, larger_dir, degrees):
+    faulty = load(spark, larger_dir, "temperature_lines").union(lines(f"2019-7-4\t{degrees}"))
+    errors = SeasonalForecast(readings.parse_readings(faulty), CUTOFF).errors().first()
+    assert errors.model_rmse < min(errors.monthly_mean_rmse, 4)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_rules_over_records_keep_two_distinct_days(lines, partitions):
+    texts = ["2020-1-1\t-5", "2020-1-2\t0", "2020-1-2\t-1", "2020-1-4\t-1", "2020-1-3\t-1"]
+    parsed = readings.parse_readings(lines(*texts, "2019-6-1\t38", "2019-6-1\t39"))
+    assert bag(readings.hottest_by_rules(parsed.repartition(partitions))) == bag(
+        [(2020, 1, [(2, 0), (3, -1)]), (2019, 6, [(1, 39)])]
+    )

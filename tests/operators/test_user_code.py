@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tallymill.operators.mergeable import (
     register_aggregate,
 )
 from tallymill.operators.user_functions import flat_map, register_scalar
+from tallymill.sources.sorted_table import publish_sorted
 from tests.helpers import bag, rows_of, skewed_pairs
 
 PAIRS = "key string, value int"
@@ -77,6 +79,18 @@ def test_rules_for_the_two_largest_values_under_two_keys(table):
     )
 
 
+def test_records_reach_start_and_add_even_if_they_look_like_states(table):
+    rules = AggregateRules(
+        "area bigint, records bigint",
+        start=lambda sides: (sides["width"] * sides["height"], np.ones(len(sides), np.int64)),
+        add=lambda state, sides: (state[0] + sides["width"] * sides["height"], state[1] + 1),
+        merge=SUM_AND_COUNT.merge,
+    )
+    records = [("a", (2, 10)), ("a", (3, 20)), ("a", None), ("a", (1, 30))]
+    rows = table("key string, sides struct<width: bigint, height: bigint>", records).coalesce(1)
+    assert rows_of(aggregate_by_key(rows, ["key"], "sides", rules)) == [("a", 110, 3)]
+
+
 def test_a_hot_key_leaves_a_task_as_few_states(spark):
     rows = spark.range(1_200_000, numPartitions=2).select(F.lit("hot").alias("key"), "id")
     states = rows_of(partial_states(rows, ["key"], "id", SUM_AND_COUNT).select("id.count"))
@@ -86,11 +100,12 @@ def test_a_hot_key_leaves_a_task_as_few_states(spark):
 
 @pytest.mark.parametrize("over_lists", [False, True])
 def test_a_registered_aggregate_takes_values_or_partial_states(spark, table, over_lists):
-    register_aggregate(spark, "own_mean", SUM_AND_COUNT, mean, "double", over_lists)
     argument = "collect_list(value)" if over_lists else "value"
     statement = f"SELECT key, own_mean({argument}) FROM {{rows}} GROUP BY key"
     values = table(PAIRS, [("a", 3), ("a", None), ("a", 4), (None, -1), ("only null", None)])
     for rows in (values, partial_states(values, ["key"], "value", SUM_AND_COUNT)):
+        of_states = rows is not values
+        register_aggregate(spark, "own_mean", SUM_AND_COUNT, mean, "double", over_lists, of_states)
         means = spark.sql(statement, rows=rows)
         assert bag(means) == bag([("a", 3.5), (None, -1.0), ("only null", None)])
 
@@ -147,3 +162,17 @@ def test_the_connection_is_closed_when_a_lookup_fails(spark, tmp_path):
     with pytest.raises(PythonException, match="went away"):
         enrich(spark.range(1, numPartitions=1), "id", failing, "square int").collect()
     assert journals(tmp_path) == [["open", "[0]", "close"]]
+
+
+def test_a_sorted_table_is_reached_by_uri_and_read_in_parts(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 40_000, 2).selectExpr("id", "string(-id) AS negated")
+    store = publish_sorted(rows, (tmp_path / "store").as_uri(), row_group_bytes=10_000)()
+    sizes, read = [], pq.ParquetFile.read_row_group
+
+    def noted(*arguments, **options):
+        sizes.append((group := read(*arguments, **options)).num_rows)
+        return group
+
+    monkeypatch.setattr(pq.ParquetFile, "read_row_group", noted)
+    assert sorted(store.look_up([39_998, -5, 7, 8, 10**9])) == [(8, "-8"), (39_998, "-39998")]
+    assert len(sizes) == 2 and sum(sizes) < 4000
