@@ -4,8 +4,15 @@ On its own, `from_json` overlooks text after the first value and reads "7" and 7
 for strings. Both gaps close if every JSON string is tagged before parsing: a value that starts
 with the tag was quoted, and an untagged name can only come from an end marker that we append, so
 reaching the marker proves that nothing else followed the object.
+
+Spark's parser also refuses very long numbers and names, and very deep nesting. The few long lines
+that it rejects get a second opinion in Python.
 """
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +26,9 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# No shorter line can exceed a limit of Spark's parser.
+_SHORTEST_BEYOND_LIMITS = 1000
+_STRING_OR_BRACKET = r'(?s)"(?:[^"\\]++|\\.)*+"?|[][{}]|[^]["{}]+'
 
 
 def parse_object(line: Column) -> Column:
@@ -28,6 +38,15 @@ def parse_object(line: Column) -> Column:
     return F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON)
 
 
+def with_second_opinion(parsed: Column, line: Column) -> Column:
+    """`parsed`, mended where `line` is an object that only exceeds the limits of Spark's parser."""
+    doubtful = F.when(~is_object(parsed) & (F.length(line) >= _SHORTEST_BEYOND_LIMITS), line)
+    members = F.arrow_udf(_tagged_members, "map<string, string>")(doubtful)
+    items = F.array(members, F.create_map(F.lit("end"), F.lit(None).cast("string")))
+    mended = F.struct(items.alias("items"), F.lit(None).cast("string").alias("damaged"))
+    return F.when(members.isNotNull(), mended).otherwise(parsed)
+
+
 def is_object(parsed: Column) -> Column:
     """Whether the line was exactly one standard JSON object; only then has it members to read."""
     members, following = (F.get(parsed["items"], index) for index in (0, 1))
@@ -77,3 +96,45 @@ def member_kind(member: Column) -> Column:
 
 def _untagged(text: Column) -> Column:
     return F.substr(text, F.lit(len(_TAG) + 1))
+
+
+def _tagged_members(lines: pa.Array) -> pa.Array:
+    """The members of each line that is an object, in the form that `parse_object` gives them."""
+
+    def tagged(value: object) -> bytes | None:
+        if isinstance(value, str):
+            return (_TAG + value).encode(errors="replace")
+        return value if value is None or isinstance(value, bytes) else json.dumps(value).encode()
+
+    def members(line: str) -> list[tuple] | None:
+        try:
+            parsed = _top_level(line)
+        except ValueError:
+            return None
+        return [(*map(tagged, each),) for each in parsed.items()] if type(parsed) is dict else None
+
+    found = [line and members(line) for line in lines.to_pylist()]
+    return pa.array(found, pa.map_(pa.string(), pa.string()))
+
+
+def _top_level(line: str) -> object:
+    """A JSON value with its numbers as bytes, and all that is nested in it checked but emptied.
+
+    Each array or object is parsed as it closes, so no depth of nesting can exhaust the stack.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not standard JSON")
+
+    parser = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+    levels = [[]]
+    for token in re.findall(_STRING_OR_BRACKET, line):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 2:
+            nested = parser.decode("".join(levels.pop()))
+            levels[-1].append("[]" if isinstance(nested, list) else "{}")
+    if len(levels) > 2:
+        raise ValueError("not exactly one value")
+    return parser.decode("".join(token for level in levels for token in level))

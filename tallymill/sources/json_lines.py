@@ -50,4 +50,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return computed_once(lines, _parsed=json_objects.parse_object(F.col("line")))
+    line = F.col("line")
+    first = computed_once(lines, _first=json_objects.parse_object(line))
+    second = json_objects.with_second_opinion(F.col("_first"), line)
+    return computed_once(first, _parsed=second).drop("_first")

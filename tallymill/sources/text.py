@@ -23,7 +23,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the `line` column to a new folder of UTF-8 text files."""
-    lines.select(_guard_file_start(F.col("line"))).write.option("maxRecordsPerFile", 0).text(path)
+    lines.select(guard_file_start(F.col("line"))).write.option("maxRecordsPerFile", 0).text(path)
+
+
+def guard_file_start(text: Column) -> Column:
+    """Double a byte order mark that would open a task's file, because readers drop the first."""
+    at_risk = (row_in_partition() == 0) & text.startswith(_BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
 
 
 def keep_valid(lines: DataFrame, valid: Column, strict: bool, problem: str) -> DataFrame:
@@ -61,9 +67,3 @@ def _field_types(schema: str) -> dict[str, str]:
     if not isinstance(struct, StructType) or len(set(struct.names)) < len(struct):
         raise ValueError(f"a schema needs fields with distinct names: {schema!r}")
     return {field.name: field.dataType.simpleString() for field in struct}
-
-
-def _guard_file_start(text: Column) -> Column:
-    """Double a byte order mark that would open a task's file, because readers drop the first."""
-    at_risk = (row_in_partition() == 0) & text.startswith(_BYTE_ORDER_MARK)
-    return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallymill.functions.text import fields
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources.datasets import from_rows
 from tallymill.sources.folders import Folder
 from tallymill.sources.screening import Screened
+from tallymill.sources.text import guard_file_start, read_lines
 
 # Hive's text layout: one line per row, this separator and null marker, and no quoting.
 TEXT_SEPARATOR = "\x01"
@@ -26,6 +28,9 @@ _TEXT_LAYOUT_AS_CSV = {
     "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Files are read whole, because the CSV source drops a byte order mark that opens any split.
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 
 
@@ -69,7 +74,12 @@ def create_text_table(spark: SparkSession, table: str, schema: str) -> None:
 
 def read_text_layout(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the bare files of a table in Hive's text layout, without its metastore."""
-    return spark.read.load(path, "csv", schema, **_TEXT_LAYOUT_AS_CSV)
+    pieces = read_lines(spark, path).select(fields(F.col("line"), TEXT_SEPARATOR).alias("pieces"))
+    columns = (
+        F.nullif(F.get("pieces", index), F.lit(TEXT_NULL)).try_cast(each.dataType).alias(each.name)
+        for index, each in enumerate(StructType.fromDDL(schema))
+    )
+    return pieces.select(*columns)
 
 
 def insert_into(rows: DataFrame, table: str) -> None:
@@ -77,6 +87,14 @@ def insert_into(rows: DataFrame, table: str) -> None:
     rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
 
 
+def insert_into_text_table(rows: DataFrame, table: str) -> None:
+    """Append `rows` to a text table, so that a byte order mark that begins a row is read back."""
+    first = rows.sparkSession.table(table).schema[0]
+    if isinstance(first.dataType, StringType):
+        rows = rows.withColumn(first.name, guard_file_start(F.col(first.name)))
+    insert_into(rows, table)
+
+
 def screen_for_text_layout(rows: DataFrame) -> Screened:
     """Set aside rows with a text that would end its field or line early, or read as null.
 

@@ -33,10 +33,11 @@ def test_a_text_table_has_hives_layout_on_disk(spark, table, database, folder, t
     assert bag(spark.read.parquet(folder("rejected"))) == bag(unfit)
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's CSV reader drops a mark that opens a file split")
-def test_a_name_may_begin_with_a_byte_order_mark(table, database, folder):
-    people = table(PEOPLE, [("\ufeffa", 1), ("\ufeffb", 2)]).coalesce(1)
+def test_a_name_may_begin_with_a_byte_order_mark(spark, table, database, folder, configure):
+    configure("spark.sql.files.maxPartitionBytes", "64")
+    people = table(PEOPLE, [("\ufeff" * (1 + n % 2) + "a", n) for n in range(60)]).coalesce(3)
     assert bag(save_as_text_table(people, f"{database}.people", folder("rejected"))) == bag(people)
+    assert bag(warehouse.read_text_layout(spark, folder("database/people"), PEOPLE)) == bag(people)
 
 
 def test_rows_that_would_be_blank_lines_are_set_aside(table):
