@@ -1,12 +1,13 @@
 """Commands over the access log files at `source`."""
 
 import logging
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.jobs.traffic import log, reports
+from tallymill.jobs.traffic import journeys, log, reports
 from tallymill.jobs.traffic.identity import identity_groups
 from tallymill.jobs.traffic.incremental import DailyTraffic, HourlyTraffic
 from tallymill.sources.text import read_lines
@@ -36,6 +37,17 @@ def visitor_changes(spark: SparkSession, source: str) -> DataFrame:
     return reports.visitor_changes(log.dated(log.page_views(read_lines(spark, source))))
 
 
+def cut_visits(spark: SparkSession, source: str, gap_minutes: float = 30) -> DataFrame:
+    """Cut each visitor's page views of a site into visits, at pauses longer than the gap."""
+    views = log.timed(log.page_views(read_lines(spark, source)))
+    return journeys.visit_sessions(views, round(gap_minutes * 60_000))
+
+
+def funnel(spark: SparkSession, source: str, *, actions: Sequence[str]) -> DataFrame:
+    """Count how many visitors of each site get how far through a sequence of actions."""
+    return journeys.action_funnel(log.timed(log.page_views(read_lines(spark, source))), actions)
+
+
 def group_addresses(spark: SparkSession, source: str) -> DataFrame:
     """Group the addresses of an access log that shared user ids connect."""
     return identity_groups(log.page_views(read_lines(spark, source)))

@@ -92,3 +92,32 @@ STREAM_SITE_TRAFFIC = f"""
            count(*) AS views, count(DISTINCT ip) AS visitors
     FROM ({_VIEWS}) WHERE regexp_full_match(time_text, '[0-9]{{1,13}}') GROUP BY hour_start, site
 """
+
+_TIMED_VIEWS = f"""
+    SELECT site, ip, action, try_cast(time_text AS BIGINT) AS time_ms
+    FROM ({_VIEWS}) WHERE regexp_full_match(time_text, '[0-9]{{1,13}}')
+"""
+
+SITE_VISIT_SESSIONS = f"""
+    SELECT site, ip, min(time_ms) AS start_ms, max(time_ms) AS end_ms, count(*) AS views
+    FROM (SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY site, ip ORDER BY time_ms)
+                        AS visit_no
+          FROM (SELECT *, time_ms - lag(time_ms) OVER (PARTITION BY site, ip ORDER BY time_ms)
+                              AS pause
+                FROM ({_TIMED_VIEWS})))
+    GROUP BY site, ip, visit_no
+"""
+
+SITE_ACTION_FUNNEL = f"""
+    WITH views AS (SELECT * FROM ({_TIMED_VIEWS}) WHERE action IS NOT NULL),
+         opened AS (SELECT * FROM views WHERE action = 'Open'),
+         searched AS (SELECT * FROM views v WHERE action = 'Search' AND time_ms >
+                          (SELECT min(time_ms) FROM opened WHERE site = v.site AND ip = v.ip)),
+         checked_out AS (SELECT * FROM views v WHERE action = 'Checkout' AND time_ms >
+                             (SELECT min(time_ms) FROM searched WHERE site = v.site AND ip = v.ip))
+    SELECT site, step, action, count(DISTINCT ip) AS visitors
+    FROM (SELECT DISTINCT site, unnest([1, 2, 3]) AS step,
+                 unnest(['Open', 'Search', 'Checkout']) AS action FROM views)
+    LEFT JOIN (FROM opened UNION ALL FROM searched UNION ALL FROM checked_out) USING (site, action)
+    GROUP BY site, step, action
+"""

@@ -43,11 +43,16 @@ def dated(views: DataFrame) -> DataFrame:
     return parsed.where(F.col("day").isNotNull()).drop("day_text")
 
 
+def timed(views: DataFrame) -> DataFrame:
+    """The page views with a readable `time_ms`, with that column as a number."""
+    raw = views.withColumnRenamed("time_ms", "time_text")
+    parsed = computed_once(raw, time_ms=parse(F.col("time_text"), "bigint", _EPOCH_MILLISECONDS))
+    return parsed.where(F.col("time_ms").isNotNull()).drop("time_text")
+
+
 def hourly(views: DataFrame) -> DataFrame:
     """The page views with a readable time, with the `hour_start` of that time in UTC."""
-    time = F.timestamp_millis(parse(F.col("time_ms"), "bigint", _EPOCH_MILLISECONDS))
-    timed = computed_once(views, time=time).where(F.col("time").isNotNull())
-    return timed.withColumn("hour_start", period_start(F.col("time"), 3600)).drop("time")
+    return timed(views).withColumn("hour_start", period_start(F.timestamp_millis("time_ms"), 3600))
 
 
 def sample_visitors(lines: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -1,15 +1,16 @@
 """Reports, samples and tables made from the data set `access_log`."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.traffic import log, reports
+from tallymill.jobs.traffic import journeys, log, reports
 from tallymill.jobs.traffic.identity import identity_groups
 from tallymill.jobs.traffic.incremental import DailyTraffic, HourlyTraffic
 from tallymill.operators.sampling import sample_rows
-from tallymill.plans.reuse import scratch_path
+from tallymill.plans.reuse import saved, scratch_path
 from tallymill.sources.datasets import load, load_text_files
 from tallymill.sources.warehouse import scratch_database
 from tallymill.streaming.control import WITHOUT_PAUSE
@@ -18,6 +19,7 @@ from tallymill.streaming.replay import Replay, delivery_cuts
 TOP_SITES = 5
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 222
+PURCHASE_ACTIONS = ("Open", "Search", "Checkout")
 
 
 def top_sites_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,21 @@ def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(_page_views(spark, data_dir))
 
 
+def site_visit_sessions(
+    spark: SparkSession, data_dir: str, gap_ms: int = journeys.VISIT_GAP_MS
+) -> DataFrame:
+    """The stored visits that the log files fall into, cut at pauses of over half an hour."""
+    views = log.timed(log.page_views(_log_files(spark, data_dir)))
+    return saved(journeys.visit_sessions(views, gap_ms), "visits")
+
+
+def site_action_funnel(
+    spark: SparkSession, data_dir: str, actions: Sequence[str] = PURCHASE_ACTIONS
+) -> DataFrame:
+    """Per site, how many visitors open it, then search, and then check out."""
+    return journeys.action_funnel(log.timed(_page_views(spark, data_dir)), actions)
+
+
 def site_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's views and an estimate of its visitors."""
     return reports.estimated_visitors(_page_views(spark, data_dir))

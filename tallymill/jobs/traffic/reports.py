@@ -6,15 +6,14 @@ spread over all tasks instead of meeting in one.
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import ascending, descending, top_per_group, top_rows
 from tallymill.operators.sampling import estimate_distinct
+from tallymill.plans.reuse import saved
 from tallymill.sources.datasets import from_rows
 
-_OVERLAP_SCHEMA = "site_a string, site_b string, shared bigint, only_a bigint, only_b bigint"
-_MAX_COMPARED_SITES = 16
 _DAYS_PER_STRETCH = 30
 
 
@@ -78,40 +77,30 @@ def visitor_changes(dated_views: DataFrame) -> DataFrame:
 def audience_overlap(views: DataFrame, count: int) -> DataFrame:
     """For each two of the `count` most visited sites, the visitors of both and of only one.
 
-    A visitor is reduced to one bit per site, so no visitor is ever repeated per pair.
+    Visitors with the same set of those sites are counted together, so none is repeated per pair.
     """
-    if count > _MAX_COMPARED_SITES:
-        raise ValueError(f"at most {_MAX_COMPARED_SITES} sites can be compared")
-    sites = sorted(row.site for row in most_visited(views, count).collect())
-    if len(sites) < 2:
-        return from_rows(views.sparkSession, [], _OVERLAP_SCHEMA)
-    bits = {site: 1 << number for number, site in enumerate(sites)}
-    site_bit = F.coalesce(*(F.when(F.col("site") == site, bit) for site, bit in bits.items()))
-    audiences = (
-        views.where(F.col("site").isin(sites))
+    seen = saved(views.select("ip", "site").distinct(), "site-visitors")
+    totals = seen.groupBy("site").agg(F.count("*").alias("visitors"))
+    top = dict(totals.orderBy(F.desc("visitors"), "site").limit(count).collect())
+    sites = F.col("sites")
+    shared = (
+        seen.where(F.col("site").isin(*top))
         .groupBy("ip")
-        .agg(F.bit_or(site_bit).alias("seen"))
-        .groupBy("seen")
+        .agg(F.sort_array(F.collect_list("site")).alias("sites"))
+        .groupBy(sites)
         .count()
+        .select("*", F.posexplode(sites).alias("index", "site_a"))
+        .withColumn("site_b", F.explode(F.slice(sites, F.col("index") + 2, F.size(sites))))
+        .groupBy("site_a", "site_b")
+        .agg(F.sum("count").alias("shared"))
     )
-
-    def side(site: str, label: str) -> tuple[Column, Column]:
-        was_seen = F.col("seen").bitwiseAND(bits[site]) != 0
-        return F.lit(site).alias(f"site_{label}"), was_seen.alias(f"on_{label}")
-
-    def visitors(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    pairs = (F.struct(*side(a, "a"), *side(b, "b")) for a, b in combinations(sites, 2))
-    on_a, on_b = F.col("on_a"), F.col("on_b")
+    pairs = [(a, b, top[a], top[b]) for a, b in combinations(sorted(top), 2)]
+    both = F.zeroifnull("shared")
     return (
-        audiences.select(F.inline(F.array(*pairs)), "count")
-        .groupBy("site_a", "site_b")
-        .agg(
-            visitors(on_a & on_b).alias("shared"),
-            visitors(on_a & ~on_b).alias("only_a"),
-            visitors(~on_a & on_b).alias("only_b"),
-        )
+        from_rows(views.sparkSession, pairs, "site_a string, site_b string, a bigint, b bigint")
+        .join(shared, ["site_a", "site_b"], "left")
+        .withColumns({"shared": both, "only_a": F.col("a") - both, "only_b": F.col("b") - both})
+        .drop("a", "b")
     )
 
 

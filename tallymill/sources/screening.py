@@ -43,6 +43,9 @@ class Screened:
             columns[name] = F.col(name) if name in columns else F.when(~fits, F.col(name))
         columns["outcome"] = F.when(fits, "accepted").otherwise("rejected")
         both = self.rows.select(*(column.alias(name) for name, column in columns.items()))
+        if partition_by:
+            # Otherwise every task would write a file to every partition.
+            both = both.hint("rebalance", *partition_by)
         both.write.partitionBy("outcome", *partition_by).parquet(path)
         for side in (ACCEPTED_FOLDER, REJECTED_FOLDER):
             Folder(spark, f"{path}/{side}").create()

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tallymill.jobs.traffic import duckdb_sql, log, queries, reports
+from tallymill.jobs.traffic import duckdb_sql, journeys, log, queries, reports
 from tallymill.jobs.traffic.incremental import DailyTraffic
 from tests.helpers import bag, flood_fill, physical_plan, rows_of, run_duckdb
 from tests.odd_data import log_line
@@ -48,6 +48,34 @@ def test_overlap_lists_sites_that_share_nobody_and_needs_two_sites(lines):
     assert reports.audience_overlap(views, 1).isEmpty()
 
 
+def test_any_number_of_sites_can_be_compared(lines):
+    texts = [log_line(str(ip), site=f"{site:02}") for site in range(70) for ip in range(site + 1)]
+    assert bag(reports.audience_overlap(log.page_views(lines(*texts)), 70)) == bag(
+        (f"{a:02}", f"{b:02}", a + 1, 0, b - a) for b in range(70) for a in range(b)
+    )
+
+
+def test_only_a_pause_longer_than_the_gap_ends_a_visit(table):
+    times = [0, 0, 10, 20, 21, 32, 42, 53]
+    rows = [("s", "a", time) for time in times] + [("s", "b", 25), ("t", "a", 25)]
+    visits = journeys.visit_sessions(table("site string, ip string, time_ms bigint", rows), 10)
+    assert bag(visits) == bag(
+        [("s", "a", 0, 21, 5), ("s", "a", 32, 42, 2), ("s", "a", 53, 53, 1)]
+        + [("s", "b", 25, 25, 1), ("t", "a", 25, 25, 1)]
+    )
+
+
+def test_a_funnel_needs_rising_times_and_may_repeat_an_action(table, either_size):
+    trails = {"all": "a1 x2 b3 a4", "tied": "a1 b1", "early": "b1 a2 a3", "two": "a1 a2 b2"}
+    rows = [("s", ip, step[0], int(step[1])) for ip in trails for step in trails[ip].split()]
+    rows += [("other", "all", "x", 1), ("short", "all", None, 1)]
+    views = table("site string, ip string, action string, time_ms bigint", rows)
+    assert bag(journeys.action_funnel(views, ["a", "b", "a"])) == bag(
+        [("s", 1, "a", 4), ("s", 2, "b", 2), ("s", 3, "a", 1)]
+        + [("other", 1, "a", 0), ("other", 2, "b", 0), ("other", 3, "a", 0)]
+    )
+
+
 def test_the_ingested_table_is_pruned_by_day_and_never_replaced(spark, lines, folder):
     texts = lines(log_line(day="2024-03-01", user=""), log_line(day="2024-03-02"))
     screened = log.ingest(texts, "ingested_log", folder("log"))

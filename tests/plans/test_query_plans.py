@@ -41,6 +41,8 @@ def plan_of(spark, sample_dir):
 def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(plan_of, name, shuffles):
     plan = plan_of(name)
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
+    # JSON lines beyond the limits of Spark's parser, and only those, are read again in Python.
+    plan = re.sub(r"ArrowEvalPython \[_tagged_members\(CASE WHEN.*", "", plan, count=1)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
@@ -63,4 +65,5 @@ def test_groups_are_trimmed_before_the_shuffle(plan_of, name):
 
 def test_a_line_is_parsed_once(plan_of):
     assert plan_of("visitors_day_over_day").count("split(") == 1
+    assert "split(" not in plan_of("top_site_audience_overlap")
     assert plan_of("people_json_schema").count("from_json(") == 1
