@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.line_streams.lines import keyed_numbers
+from tallymill.jobs.line_streams.numbering import NumberedLines
 from tallymill.operators.joins import join
 from tallymill.sources.datasets import from_rows
 from tallymill.streaming.live import LiveTable
@@ -50,4 +51,4 @@ class Allowlist:
     def allowed_lines(self, path: str) -> LiveTable:
         """A live table of the allowed lines; it looks for a new list before every batch."""
         table = Table("line_id bigint, line_key string, number int, list_no int")
-        return LiveTable(self._spark, path, table, self.filter)
+        return NumberedLines(self._spark, path, table, self.filter)

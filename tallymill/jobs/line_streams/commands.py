@@ -1,11 +1,13 @@
 """Commands over the lines of socket://HOST:PORT, feed:LOCATION or a folder of text files."""
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs.line_streams import counts
+from tallymill.jobs.line_streams.history import NumberHistory
 from tallymill.jobs.line_streams.lines import two_fields
 from tallymill.streaming import control
 from tallymill.streaming.sources import line_stream
@@ -13,12 +15,15 @@ from tallymill.streaming.sources import line_stream
 _TABLES = {
     "words": counts.word_counts,
     "tumbling": counts.tumbling_counts,
-    "sliding": counts.sliding_counts,
-    "sliding-sums": counts.sliding_sums,
-    "partials": counts.window_partials,
+    "sliding": counts.SlidingCounts,
+    "sliding-sums": counts.SlidingSums,
+    "partials": counts.WindowPartials,
     "top-keys": counts.Leaderboard,
     "running-counts": counts.RunningCounts,
     "running-totals": counts.RunningTotals,
+    "text-totals": partial(counts.RunningTotals, with_text=True),
+    "updates": counts.CountUpdates,
+    "history": NumberHistory,
 }
 TableKind = Literal[*_TABLES]
 
@@ -45,16 +50,18 @@ def count_lines(
     kind: TableKind,
     source: str,
     store: str,
+    show: bool = False,
     interval: str = "1 second",
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep a table of counts over a stream of lines.
 
     The source is socket://HOST:PORT, feed:LOCATION or a folder that text files arrive in.
-    Running totals follow the lines' ids, which only a feed has.
+    Lines without ids are numbered as they are read. --show prints what each batch updates.
     """
     table = _TABLES[kind](spark, store)
-    return table.start(line_stream(spark, source), None if drain else interval)
+    forward = (lambda updates, _: updates.show(truncate=False)) if show else None
+    return table.start(line_stream(spark, source), None if drain else interval, forward)
 
 
 def read_line_counts(spark: SparkSession, kind: TableKind, store: str) -> DataFrame:

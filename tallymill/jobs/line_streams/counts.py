@@ -1,17 +1,21 @@
 """Live tables of counts and totals over a stream of lines, by the time they were `received_at`."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallymill.jobs.line_streams.lines import keyed_numbers
+from tallymill.jobs.line_streams.numbering import NumberedLines
 from tallymill.jobs.words.counting import word_rows
 from tallymill.operators.joins import join
 from tallymill.operators.ranking import ascending, descending, running_total, top_per_group
 from tallymill.plans.reuse import cached
 from tallymill.session import changed_setting
 from tallymill.streaming import windows
-from tallymill.streaming.live import LiveTable
+from tallymill.streaming.live import Forward, LiveTable
 from tallymill.streaming.store import Table, Write, add_up, keep_greatest
 
 TIME = "received_at"
@@ -31,52 +35,116 @@ def word_counts(spark: SparkSession, path: str, seconds: int = WINDOW_SECONDS) -
         return counts.withColumnRenamed("window_start", "batch_start")
 
     schema = "batch_start timestamp, word string, occurrences bigint"
-    return LiveTable(spark, path, Table(schema, add_up("occurrences")), summarize)
+    return LiveTable(spark, path, _totals_by_time(schema, "occurrences"), summarize)
 
 
 def tumbling_counts(spark: SparkSession, path: str, seconds: int = WINDOW_SECONDS) -> LiveTable:
     """Each key's number of lines in windows that do not overlap."""
-    table = Table(_WINDOW_COUNTS, add_up("line_count"))
+    table = _totals_by_time(_WINDOW_COUNTS, "line_count")
     return LiveTable(spark, path, table, lambda lines: _count_by_window(lines, seconds))
 
 
-def sliding_counts(
-    spark: SparkSession, path: str, seconds: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS
-) -> LiveTable:
-    """Each key's number of lines in windows of `seconds` that start every `slide`."""
-
-    def summarize(lines: DataFrame) -> DataFrame:
-        keyed = keyed_numbers(lines)
-        return windows.sliding_totals(keyed, TIME, KEY, seconds, slide, line_count=F.lit(1))
+class SlidingCounts(LiveTable):
+    """Each key's number of lines in windows of `seconds` that start every `slide`.
 
-    return LiveTable(spark, path, Table(_WINDOW_COUNTS, add_up("line_count")), summarize)
+    Only each slide's totals are stored. Windows are put together from them when they are read.
+    """
 
+    measures = ("line_count",)
 
-def sliding_sums(
-    spark: SparkSession, path: str, seconds: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS
-) -> LiveTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seconds: int = WINDOW_SECONDS,
+        slide: int = SLIDE_SECONDS,
+        **side_tables: Table,
+    ):
+        self._seconds, self._slide = seconds, slide
+        totals = ", ".join(f"{name} bigint" for name in self.measures)
+        table = _totals_by_time(f"batch_start timestamp, line_key string, {totals}", *self.measures)
+
+        def summarize(lines: DataFrame) -> DataFrame:
+            slides = self._slide_totals(keyed_numbers(lines))
+            return slides.withColumnRenamed("window_start", "batch_start")
+
+        super().__init__(spark, path, table, summarize, **side_tables)
+
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The windows that start from `since` on and before `until`; only their slides are read."""
+        slides, wanted = super().read(), F.lit(True)
+        if since is not None:
+            slides = slides.where(F.col("batch_start") >= since)
+            wanted &= F.col("window_start") >= since
+        if until is not None:
+            slides = slides.where(F.col("batch_start") < until + timedelta(seconds=self._seconds))
+            wanted &= F.col("window_start") < until
+        return self._windows(slides).where(wanted)
+
+    def updates(self) -> DataFrame:
+        added = self.store.last_changes("result")
+        touched = windows.under_windows(added, self._seconds, self._slide)
+        second, reach = F.unix_seconds("batch_start"), self._seconds - self._slide
+        around = F.transform(F.sequence(second - reach, second + reach), F.timestamp_seconds)
+        nearby = added.select("batch_start").distinct()
+        nearby = nearby.select(F.explode(around).alias("batch_start"))
+        current = self._windows(self.store.read("result", nearby, matching=added.select(*KEY)))
+        return current.join(touched, ["window_start", *KEY], "semi").select(*current.columns)
+
+    def _slide_totals(self, keyed: DataFrame) -> DataFrame:
+        return windows.tumbling_totals(keyed, TIME, KEY, self._slide, line_count=F.lit(1))
+
+    def _windows(self, slides: DataFrame) -> DataFrame:
+        listed = windows.under_windows(slides, self._seconds, self._slide)
+        return listed.drop("batch_start").transform(add_up(*self.measures))
+
+
+class SlidingSums(SlidingCounts):
     """The count and `total` of each key's numbers in sliding windows; other lines are skipped."""
 
-    def summarize(lines: DataFrame) -> DataFrame:
-        numbers = keyed_numbers(lines).where(F.col("number").isNotNull())
-        measures = {"line_count": F.lit(1), "total": F.col("number")}
-        return windows.sliding_totals(numbers, TIME, KEY, seconds, slide, **measures)
+    measures = ("line_count", "total")
 
-    table = Table(f"{_WINDOW_COUNTS}, total bigint", add_up("line_count", "total"))
-    return LiveTable(spark, path, table, summarize)
+    def _slide_totals(self, keyed: DataFrame) -> DataFrame:
+        numbers = keyed.where(F.col("number").isNotNull())
+        measures = {"line_count": F.lit(1), "total": F.col("number")}
+        return windows.tumbling_totals(numbers, TIME, KEY, self._slide, **measures)
 
 
-def window_partials(
-    spark: SparkSession, path: str, seconds: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS
-) -> LiveTable:
+class WindowPartials(SlidingCounts):
     """For each sliding window, every slide's count per key, not added up."""
 
-    def summarize(lines: DataFrame) -> DataFrame:
-        keyed = keyed_numbers(lines)
-        return windows.sliding_partials(keyed, TIME, KEY, seconds, slide, line_count=F.lit(1))
+    def _windows(self, slides: DataFrame) -> DataFrame:
+        return windows.under_windows(slides, self._seconds, self._slide)
 
-    schema = "window_start timestamp, batch_start timestamp, line_key string, line_count bigint"
-    return LiveTable(spark, path, Table(schema, add_up("line_count")), summarize)
+
+class CountUpdates(SlidingCounts):
+    """Sliding counts whose `updates` are the changed windows and every key's total so far."""
+
+    UPDATES = (
+        "batch_no bigint, kind string, window_start timestamp, line_key string, line_count bigint"
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seconds: int = WINDOW_SECONDS,
+        slide: int = SLIDE_SECONDS,
+    ):
+        totals = Table("line_key string, line_count bigint", add_up("line_count"))
+        super().__init__(spark, path, seconds, slide, totals=totals)
+
+    def write_changes(self, batch: DataFrame, batch_id: int, write: Write) -> None:
+        slides = write("result", self.summarize(batch))
+        write("totals", slides.drop("batch_start").transform(add_up("line_count")))
+
+    def updates(self) -> DataFrame:
+        changed = super().updates().withColumn("kind", F.lit("window"))
+        totals = self.store.read("totals").withColumn("kind", F.lit("total"))
+        both = changed.unionByName(totals, allowMissingColumns=True)
+        numbered = both.withColumn("batch_no", F.lit(self.store.last_batch))
+        had_lines = not self.store.last_changes("totals").isEmpty()
+        return numbered.where(F.lit(had_lines)).to(StructType.fromDDL(self.UPDATES))
 
 
 class Leaderboard(LiveTable):
@@ -97,19 +165,18 @@ class Leaderboard(LiveTable):
                 "window_start timestamp, place int, line_key string, line_count bigint, "
                 "batch_id bigint",
                 keep_greatest(["window_start", "place"], ["batch_id"]),
+                keys=["window_start", "place"],
             ),
             lambda lines: _count_by_window(lines, seconds),
-            counts=Table(
-                _WINDOW_COUNTS,
-                add_up("line_count"),
-                period="unix_seconds(window_start)",
-                periods_per_folder=3600,
-            ),
+            counts=_totals_by_time(_WINDOW_COUNTS, "line_count"),
         )
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
 
+    def updates(self) -> DataFrame:
+        return self.store.last_changes("result").drop("batch_id")
+
     def write_changes(self, batch: DataFrame, batch_id: int, write: Write) -> None:
         added = write("counts", self.summarize(batch))
         earlier = self.store.read("counts", touched_by=added)
@@ -134,7 +201,9 @@ class RunningCounts(LiveTable):
         table = Table("line_key string, line_count bigint, positive_count bigint", snapshot=True)
         super().__init__(spark, path, table, lambda counts: counts)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, interval: str | None = None, forward: Forward | None = None
+    ) -> StreamingQuery:
         counts = (
             keyed_numbers(stream)
             .groupBy(*KEY)
@@ -144,7 +213,7 @@ class RunningCounts(LiveTable):
             )
         )
         with changed_setting(stream.sparkSession, "spark.sql.shuffle.partitions", self._partitions):
-            return super().start(counts, interval)
+            return super().start(counts, interval, forward)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.last_batch:
@@ -153,32 +222,49 @@ class RunningCounts(LiveTable):
         super().apply(batch, batch_id)
 
 
-class RunningTotals(LiveTable):
+class RunningTotals(NumberedLines):
     """For each line, in order of `line_id`, the total of `amount` over its key's lines so far.
 
     `amount` is 1 per line unless another expression, such as the column `number`, is given. A
     state function would see all of a busy key's lines in one task; here a batch is totalled in
     parallel and then shifted by the totals that earlier batches left in a side table. Lines may
     be in any order within a batch, but the batches must follow the order of `line_id`.
+
+    `with_text` adds each line's `batch_no` and its text, by which lines without ids are known.
     """
 
-    def __init__(self, spark: SparkSession, path: str, amount: Column | int = 1):
+    def __init__(
+        self, spark: SparkSession, path: str, amount: Column | int = 1, with_text: bool = False
+    ):
+        self.schema = "line_id bigint, line_key string, running_total bigint"
         columns = ["line_id", *KEY, F.lit(amount).alias("amount")]
+        if with_text:
+            self.schema += ", batch_no bigint, line string"
+            columns.append(F.col("text").alias("line"))
         super().__init__(
             spark,
             path,
-            Table("line_id bigint, line_key string, running_total bigint"),
-            lambda lines: keyed_numbers(lines).select(*columns),
+            Table(self.schema),
+            lambda lines: keyed_numbers(lines.withColumn("text", F.col("line"))).select(*columns),
             totals=Table("line_key string, carried bigint", add_up("carried")),
         )
 
     def write_changes(self, batch: DataFrame, batch_id: int, write: Write) -> None:
         with cached(self.summarize(batch)) as amounts:
+            added = write("totals", amounts.groupBy(*KEY).agg(F.sum("amount").alias("carried")))
+            earlier = self.store.read("totals", matching=added.select(*KEY))
             in_batch = running_total(amounts, KEY, [ascending("line_id")], F.col("amount"))
-            carried = join(in_batch, self.store.read("totals"), KEY, "left", right_is_unique=True)
+            carried = join(in_batch, earlier, KEY, "left", right_is_unique=True)
             total = F.col("running_total") + F.zeroifnull("carried")
-            write("result", carried.withColumn("running_total", total))
-            write("totals", amounts.groupBy(*KEY).agg(F.sum("amount").alias("carried")))
+            columns = {"running_total": total, "batch_no": F.lit(batch_id)}
+            write("result", carried.withColumns(columns))
+
+
+def _totals_by_time(schema: str, *measures: str) -> Table:
+    """A table whose `measures` are added up, and whose first column is a time."""
+    keys = [name for name in StructType.fromDDL(schema).names if name not in measures]
+    period = f"unix_seconds({keys[0]})"
+    return Table(schema, add_up(*measures), period=period, periods_per_folder=3600, keys=keys)
 
 
 def _count_by_window(lines: DataFrame, seconds: int) -> DataFrame:

@@ -77,3 +77,28 @@ STREAM_KEYED_STATE = f"""
     SELECT line_key, sum(number)::BIGINT AS total, count(*) AS count
     FROM ({_LINES}) WHERE number IS NOT NULL GROUP BY line_key
 """
+
+STREAM_STATE_FUNCTION = f"""
+    SELECT line_id, line_key, number, lag(number IGNORE NULLS) {_SO_FAR} AS previous,
+           max(number) {_SO_FAR} AS highest
+    FROM ({_LINES})
+"""
+
+STREAM_BATCH_UPDATES = f"""
+    WITH lines AS (
+             SELECT *,
+                 3 * (row_number() OVER (ORDER BY line_id) - 1) // count(*) OVER () AS batch_no
+             FROM ({_LINES})),
+         added AS (
+             SELECT batch_no, window_start, line_key, count(*) AS n
+             FROM (SELECT *, to_timestamp(second - unnest(range(5))) AS window_start FROM lines)
+             GROUP BY ALL)
+    SELECT batch_no, 'window' AS kind, window_start, line_key,
+           (sum(n) OVER (PARTITION BY window_start, line_key ORDER BY batch_no))::BIGINT
+               AS line_count
+    FROM added
+    UNION ALL
+    SELECT sent.batch_no, 'total', NULL, line_key, count(*)
+    FROM (SELECT DISTINCT batch_no FROM lines) sent JOIN lines ON lines.batch_no <= sent.batch_no
+    GROUP BY sent.batch_no, line_key
+"""

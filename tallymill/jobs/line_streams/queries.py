@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.line_streams import counts, lines
 from tallymill.jobs.line_streams.allowlist import Allowlist
+from tallymill.jobs.line_streams.history import PREVIOUS_AND_HIGHEST, NumberHistory
 from tallymill.operators.mergeable import SUM_AND_COUNT
+from tallymill.operators.ranking import ascending, sort_and_number
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources.datasets import load
 from tallymill.sources.files import read_files
 from tallymill.streaming import control
 from tallymill.streaming.control import WITHOUT_PAUSE
 from tallymill.streaming.feed import follow_feed
-from tallymill.streaming.live import LiveTable, keyed_state
-from tallymill.streaming.replay import Replay
+from tallymill.streaming.live import LiveTable, keyed_state, received_rows
+from tallymill.streaming.replay import MIN_DELIVERIES, Replay, TextReplay
 from tallymill.streaming.sources import follow_dataset
+from tallymill.streaming.stepping import StateFunction
 
 TableAt = Callable[[SparkSession, str], LiveTable]
 
@@ -75,17 +78,17 @@ def stream_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's lines in five-second windows that start every second."""
-    return _drained(spark, data_dir, counts.sliding_counts)
+    return _drained(spark, data_dir, counts.SlidingCounts)
 
 
 def stream_sliding_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of each key's numbers in five-second windows that start every second."""
-    return _drained(spark, data_dir, counts.sliding_sums)
+    return _drained(spark, data_dir, counts.SlidingSums)
 
 
 def stream_window_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second's count per key, listed under the five windows that cover that second."""
-    return _drained(spark, data_dir, counts.window_partials)
+    return _drained(spark, data_dir, counts.WindowPartials)
 
 
 def stream_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +120,33 @@ def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_bare_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an output receives of running totals over plain text files, across a restart."""
+    replay = TextReplay.in_order(load(spark, data_dir, "socket_lines"), F.col("line_id"))
+    table = counts.RunningTotals(spark, scratch_path(spark, "live-table"), with_text=True)
+    output = received_rows(spark, scratch_path(spark, "received"), table.schema)
+    replay.play_with_restart(lambda: table.start(replay.stream(), WITHOUT_PAUSE, output.apply))
+    return output.read().drop("line_id")
+
+
+def stream_batch_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changed window counts and all totals that an output gets after each of three batches."""
+    archive = load(spark, data_dir, "socket_lines")
+    third = F.expr(f"{MIN_DELIVERIES} * (place - 1) div {max(archive.count(), 1)}")
+    replay = Replay(sort_and_number(archive, [ascending("line_id")]), third)
+    table = counts.CountUpdates(spark, scratch_path(spark, "live-table"))
+    output = received_rows(spark, scratch_path(spark, "received"), table.UPDATES)
+    replay.play(table.start(replay.stream(), WITHOUT_PAUSE, output.apply))
+    return output.read()
+
+
+def stream_state_function(
+    spark: SparkSession, data_dir: str, function: StateFunction = PREVIOUS_AND_HIGHEST
+) -> DataFrame:
+    """For every line, its key's previous and highest number, from a Python state function."""
+    return _replayed(spark, data_dir, partial(NumberHistory, function=function))
+
+
 def _transformed(
     spark: SparkSession, data_dir: str, transformation: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -60,6 +60,12 @@ def await_first_batch(query: StreamingQuery) -> None:
         pass
 
 
+def await_event(query: StreamingQuery, event: threading.Event) -> None:
+    """Wait until `event` is set or the query has ended."""
+    while not event.is_set() and not query.awaitTermination(_POLL_SECONDS):
+        pass
+
+
 def stop_gracefully(query: StreamingQuery) -> None:
     """Let the running batch finish, then stop. What is still waiting is left for the next start."""
     finished = _finished_batch(query)

@@ -1,8 +1,9 @@
 """A stream source written in Python, and a pattern for feeds that Spark has no connector for.
 
 The feed is a folder to which a receiver adds finished segments (Parquet files, or folders of them)
-under names that sort in order of arrival. A position is just the last name read, so the
-checkpoint stays small, whereas Spark's file source remembers every file it has seen.
+under names that sort in order of arrival. A position is just the last name read and the number of
+segments up to it, so the checkpoint stays small, whereas Spark's file source remembers every file
+it has seen. A segment that lands behind the position shows in that number, and fails the stream.
 """
 
 from collections.abc import Iterator
@@ -47,21 +48,30 @@ class FeedReader(DataSourceStreamReader):
         self._schema = schema
 
     def initialOffset(self) -> dict:
-        return {"segment": ""}
+        return {"segment": "", "count": 0}
 
     def latestOffset(self) -> dict:
-        names = (segment.base_name for segment in self._entries(self._folder))
-        return {"segment": max(names, default="")}
+        names = [segment.base_name for segment in self._entries(self._folder)]
+        return {"segment": max(names, default=""), "count": len(names)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        segments = self._entries(self._folder)
+        behind = sum(segment.base_name <= start["segment"] for segment in segments)
+        if behind > start.get("count", behind):
+            raise ValueError(
+                f"a segment of {self._folder} arrived out of order, behind {start['segment']}; "
+                "give it a name that sorts last and start again"
+            )
         return [
             InputPartition(file.path)
-            for segment in self._entries(self._folder)
+            for segment in segments
             if start["segment"] < segment.base_name <= end["segment"]
             for file in ([segment] if segment.is_file else self._entries(segment.path))
         ]
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
         with closing(self._files.open_input_file(partition.value)) as file:
             segment = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
             for batch in segment.iter_batches(columns=self._schema.names):

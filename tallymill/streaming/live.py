@@ -17,6 +17,8 @@ from tallymill.sources.folders import Folder
 from tallymill.streaming import control
 from tallymill.streaming.store import BatchStore, Table, Write
 
+Forward = Callable[[DataFrame, int], None]
+
 
 class LiveTable:
     """The table `result` at `path`, into which the summary of each batch is merged once.
@@ -42,10 +44,26 @@ class LiveTable:
         """The result as of the last committed batch."""
         return self.store.reopened().read("result")
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow `stream` from where the last run stopped; without `interval`, until drained."""
+    def updates(self) -> DataFrame:
+        """The rows of the result that the last batch added or touched, as they now stand."""
+        return self.store.last_updated("result")
+
+    def start(
+        self, stream: DataFrame, interval: str | None = None, forward: Forward | None = None
+    ) -> StreamingQuery:
+        """Follow `stream` from where the last run stopped; without `interval`, until drained.
+
+        `forward` is given each batch's `updates` and its id, before the next batch begins. After a
+        failure it may be given the last ones again.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            if forward is not None:
+                forward(self.updates(), batch_id)
+
         self.store.refresh()
-        output, checkpoint = control.to_callback(self.apply), f"{self.store.path}/checkpoint"
+        output, checkpoint = control.to_callback(handle), f"{self.store.path}/checkpoint"
         if self.store.last_batch >= 0 and not Folder(stream.sparkSession, checkpoint).exists():
             raise ValueError(f"{checkpoint} is missing, so new batches would pass for repeats")
         return control.start(stream, output, checkpoint, interval, self.output_mode)
@@ -71,6 +89,13 @@ def keyed_state(
     def fold(rows: DataFrame) -> DataFrame:
         return aggregate_by_key(rows, keys, value, rules)
 
-    schema = f"{key_schema}, {rules.state_schema}"
-    table = Table(schema, lambda states: fold(states.withColumn(value, state)))
+    def merge(states: DataFrame) -> DataFrame:
+        return aggregate_by_key(states.withColumn(value, state), keys, value, rules, of_states=True)
+
+    table = Table(f"{key_schema}, {rules.state_schema}", merge, keys=keys)
     return LiveTable(spark, path, table, fold)
+
+
+def received_rows(spark: SparkSession, path: str, schema: str) -> LiveTable:
+    """An output that keeps every forwarded batch once: give its `apply` as `forward`."""
+    return LiveTable(spark, path, Table(schema), lambda rows: rows)

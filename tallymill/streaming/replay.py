@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.plans.reuse import scratch_path
 from tallymill.plans.sizing import estimated_bytes
 from tallymill.sources.folders import Folder
+from tallymill.sources.text import write_lines
 from tallymill.streaming.control import running
-from tallymill.streaming.sources import MAX_BYTES_PER_BATCH, follow_files
+from tallymill.streaming.sources import MAX_BYTES_PER_BATCH, follow_files, text_file_lines
 
 MIN_DELIVERIES = 3
 MAX_DELIVERIES = 1000
@@ -63,7 +64,7 @@ class Replay:
         """Move the next delivery, if any, to the inbox, and wait until `query` has processed it."""
         if self.waiting:
             number = self.waiting.pop(0)
-            self._inbox.move_in(f"{self._held}/delivery={number}", f"{number:012d}")
+            self._inbox.move_in(self._packed(f"{self._held}/delivery={number}"), f"{number:012d}")
         if query is not None:
             query.processAllAvailable()
 
@@ -80,3 +81,19 @@ class Replay:
             self.deliver(query)
         self.deliver()
         self.play(start())
+
+    def _packed(self, held: str) -> str:
+        """The folder to deliver for a folder of held rows."""
+        return held
+
+
+class TextReplay(Replay):
+    """A replay that delivers nothing but each row's `line`, in plain text files."""
+
+    def stream(self) -> DataFrame:
+        return text_file_lines(self._spark, self.inbox)
+
+    def _packed(self, held: str) -> str:
+        folder = scratch_path(self._spark, "text-delivery")
+        write_lines(self._spark.read.schema(self._schema).parquet(held), folder)
+        return folder

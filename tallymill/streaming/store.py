@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.joins import join
 from tallymill.sources.datasets import from_rows
 from tallymill.sources.folders import Folder
 
@@ -34,7 +35,8 @@ class Table:
     """A stored table's columns, and how the changes of several batches combine.
 
     `merge` must be associative, and a batch's own changes must be merged already. Without it,
-    changes are simply appended. In a `snapshot` table, each batch replaces the one before.
+    changes are simply appended. In a `snapshot` table, each batch replaces the one before. `keys`
+    are the columns by which rows are merged.
 
     `period` is an integer SQL expression that is never null, such as a row's day. Rows are sorted
     by it, and merged rows filed with `periods_per_folder`, so a batch can skip all other periods.
@@ -45,6 +47,7 @@ class Table:
     snapshot: bool = False
     period: str | None = None
     periods_per_folder: int = 1
+    keys: Sequence[str] = ()
 
 
 def add_up(*measures: str) -> Merge:
@@ -157,15 +160,46 @@ class BatchStore:
         self._publish(commit)
         self._merge_newest()
 
-    def read(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
-        """A table's rows; with `touched_by`, at least those in the periods that it has rows in."""
-        periods = None
-        if touched_by is not None and self._live:
-            periods = _listed_periods(touched_by, self._tables[name].period)
+    def read(
+        self, name: str, touched_by: DataFrame | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's rows; with `touched_by`, at least those in the periods that it has rows in.
+
+        With `matching`, which has some of the table's keys, only its keys are merged and returned.
+        """
+        rows = self.read_unmerged(name, touched_by)
+        if matching is not None and self._live:
+            wanted = join(rows, matching, matching.columns, "semi", null_safe=True)
+            rows = wanted.select(*rows.columns)
+        return self._merged(name, rows, self._live)
+
+    def read_unmerged(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
+        """What `read` would merge: up to one row per key from each of the stored folders."""
+        periods, period = None, self._tables[name].period
+        if touched_by is not None and period and self._live:
+            periods = _listed_periods(touched_by, period)
         return self._read(name, self._live, periods)
 
+    def last_changes(self, name: str) -> DataFrame:
+        """What the last committed batch wrote to a table."""
+        own = self._live[-1:]
+        if own and own[0].batches > 1:
+            commits = map(_Commit.from_name, self._markers.names())
+            own = [commit for commit in commits if commit.first == self.last_batch]
+        return self._read(name, own)
+
+    def last_updated(self, name: str) -> DataFrame:
+        """The rows that the last committed batch added or touched, as they now stand."""
+        changes, table = self.last_changes(name), self._tables[name]
+        if not table.merge:
+            return changes
+        return self.read(name, changes, changes.select(*table.keys) if table.keys else None)
+
     def obsolete_paths(self) -> list[str]:
-        """What merges and failed attempts left behind; safe to delete once running reads end."""
+        """What merges and failed attempts left behind.
+
+        It is safe to delete once running reads have ended and the last batch has been forwarded.
+        """
         return [
             f"{folder.path}/{name}"
             for folder in (self._markers, Folder(self._spark, f"{self.path}/changes"))
@@ -180,7 +214,7 @@ class BatchStore:
                 return
             merged = _Commit(newest[0].first, newest[-1].last, uuid.uuid4().hex)
             for name in self._tables:
-                self._write(merged, name, self._read(name, newest))
+                self._write(merged, name, self._merged(name, self._read(name, newest), newest))
             self._publish(merged)
 
     def _publish(self, commit: _Commit) -> None:
@@ -211,8 +245,11 @@ class BatchStore:
         rows = reader.parquet(*paths, recursiveFileLookup=True)
         if periods is not None:
             rows = rows.where(f"{_PERIOD} IN ({', '.join(map(str, periods))})")
-        rows = rows.drop(_PERIOD)
-        return table.merge(rows).select(*rows.columns) if table.merge and commits[1:] else rows
+        return rows.drop(_PERIOD)
+
+    def _merged(self, name: str, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+        merge = self._tables[name].merge
+        return merge(rows).select(*rows.columns) if merge and commits[1:] else rows
 
     def _paths(self, commit: _Commit, name: str, periods: Sequence[int] | None) -> list[str]:
         """The folders of a commit that may hold rows of `periods`."""

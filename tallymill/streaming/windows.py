@@ -22,12 +22,8 @@ def tumbling_totals(
     return totals.select(F.col("window.start").alias("window_start"), *keys, *measures)
 
 
-def sliding_partials(
-    rows: DataFrame, time: str, keys: Sequence[str], seconds: int, slide: int, **measures: Column
-) -> DataFrame:
-    """Each slide's totals, under its `batch_start`, repeated for every window that covers it."""
-    slides = tumbling_totals(rows, time, keys, slide, **measures)
-    slides = slides.withColumnRenamed("window_start", "batch_start")
+def under_windows(slides: DataFrame, seconds: int, slide: int) -> DataFrame:
+    """Each slide's row, by its `batch_start`, with the start of every window that covers it."""
     covering = window_starts(F.col("batch_start"), seconds, slide)
     return slides.select(F.explode(covering).alias("window_start"), "*")
 
@@ -39,6 +35,7 @@ def sliding_totals(
 
     A row is added once, to its slide, and windows are built from the slides' totals.
     """
-    partials = sliding_partials(rows, time, keys, seconds, slide, **measures)
+    slides = tumbling_totals(rows, time, keys, slide, **measures)
+    slides = slides.withColumnRenamed("window_start", "batch_start")
     sums = (F.sum(name).alias(name) for name in measures)
-    return partials.groupBy("window_start", *keys).agg(*sums)
+    return under_windows(slides, seconds, slide).groupBy("window_start", *keys).agg(*sums)

@@ -1,15 +1,22 @@
+from dataclasses import replace
 from functools import partial
+from typing import get_args
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallymill.jobs.line_streams import counts
+from tallymill.jobs.line_streams import commands, counts
 from tallymill.jobs.line_streams.allowlist import Allowlist
-from tallymill.jobs.line_streams.lines import scale_numbers
+from tallymill.jobs.line_streams.history import PREVIOUS_AND_HIGHEST, NumberHistory
+from tallymill.jobs.line_streams.lines import keyed_numbers, scale_numbers
+from tallymill.jobs.line_streams.queries import stream_bare_text_totals
+from tallymill.operators.mergeable import SUM_AND_COUNT
 from tallymill.sources.datasets import SCHEMAS
 from tallymill.streaming import control
-from tallymill.streaming.sources import follow_files
-from tests.helpers import at, bag, forget_last_commit
+from tallymill.streaming.live import keyed_state, received_rows
+from tallymill.streaming.sources import follow_files, text_file_lines
+from tests.helpers import at, bag, forget_last_commit, rows_of, run_duckdb, write_text
 
 LINES = SCHEMAS["socket_lines"]
 
@@ -44,7 +51,7 @@ def ticks(first, last):
     ("table_at", "rows_of_x"),
     [
         (counts.tumbling_counts, [(at(0), "x", 5), (at(5), "x", 5)]),
-        (counts.sliding_counts, [(at(s), "x", min(s + 5, 5, 10 - s)) for s in range(-4, 10)]),
+        (counts.SlidingCounts, [(at(s), "x", min(s + 5, 5, 10 - s)) for s in range(-4, 10)]),
         (counts.RunningCounts, [("x", 10, 10)]),
         (counts.RunningTotals, [(3 * n, "x", n) for n in range(1, 11)]),
     ],
@@ -116,3 +123,131 @@ def test_one_transformation_serves_streams_and_tables(spark, stream, send, folde
     transform = partial(scale_numbers, factor=10)
     streamed = control.drain_to_files(transform(stream), folder("out"))
     assert bag(streamed) == bag(transform(spark.read.parquet(folder("inbox"))))
+
+
+# Three batches of (second, line); the last one brings a line that is late.
+BATCHES = [[(0, "x 1"), (0.5, "x")], [(2, "x 2"), (2, "y 2")], [(1, "x 4")]]
+EVERY_TWO_SECONDS = {
+    "words": (
+        counts.word_counts,
+        [(0, "x", 3), (0, "1", 1), (0, "4", 1), (2, "x", 1), (2, "y", 1), (2, "2", 2)],
+        [(0, "x", 3), (0, "4", 1)],
+    ),
+    "tumbling": (counts.tumbling_counts, [(0, "x", 3), (2, "x", 1), (2, "y", 1)], [(0, "x", 3)]),
+    "sliding": (
+        counts.SlidingCounts,
+        [(-1, "x", 2), (0, "x", 3), (1, "x", 2), (2, "x", 1), (1, "y", 1), (2, "y", 1)],
+        [(0, "x", 3), (1, "x", 2)],
+    ),
+    "sums": (
+        counts.SlidingSums,
+        [(-1, "x", 1, 1), (0, "x", 2, 5), (1, "x", 2, 6), (2, "x", 1, 2)]
+        + [(1, "y", 1, 2), (2, "y", 1, 2)],
+        [(0, "x", 2, 5), (1, "x", 2, 6)],
+    ),
+    "partials": (
+        counts.WindowPartials,
+        [(start, at(0), "x", 2) for start in (-1, 0)]
+        + [(start, at(1), "x", 1) for start in (0, 1)]
+        + [(start, at(2), key, 1) for start in (1, 2) for key in "xy"],
+        [(0, at(0), "x", 2), (0, at(1), "x", 1), (1, at(1), "x", 1), (1, at(2), "x", 1)],
+    ),
+}
+
+
+@pytest.fixture
+def batches(table):
+    return [table(LINES, [(0, at(second), line) for second, line in lines]) for lines in BATCHES]
+
+
+@pytest.mark.parametrize("kind", EVERY_TWO_SECONDS)
+def test_a_late_line_counts_in_its_windows_and_updates_only_them(spark, batches, folder, kind):
+    table_at, final, updated = EVERY_TWO_SECONDS[kind]
+    windows = table_at(spark, folder("table"), seconds=2)
+    for batch_id, batch in enumerate(batches):
+        windows.apply(batch, batch_id)
+    assert bag(windows.read()) == bag((at(start), *rest) for start, *rest in final)
+    assert bag(windows.updates()) == bag((at(start), *rest) for start, *rest in updated)
+
+
+def test_a_range_of_sliding_windows_is_read_from_its_slides(spark, table, folder):
+    sliding = counts.SlidingCounts(spark, folder("table"))
+    sliding.apply(table(LINES, [(n, at(n), "x") for n in range(10)]), 0)
+    assert sliding.store.read("result").count() == 10
+    assert bag(sliding.read(since=at(5), until=at(7))) == bag([(at(5), "x", 5), (at(6), "x", 4)])
+
+
+def test_rules_carry_a_state_per_key_over_batches(spark, batches, folder):
+    state = keyed_state(spark, folder("table"), "line_key string", "number", SUM_AND_COUNT)
+    for batch_id, batch in enumerate(batches):
+        state.apply(keyed_numbers(batch), batch_id)
+    assert bag(state.read()) == bag([("x", 7, 3), ("y", 2, 1)])
+    assert rows_of(state.updates()) == [("x", 7, 3)]
+
+
+def test_a_batch_is_forwarded_again_if_the_output_failed(spark, folder):
+    def unreachable(updates, batch_id):
+        raise ConnectionError("the output is down")
+
+    stream = text_file_lines(spark, write_text(folder("inbox/1.txt"), "k a", "", "k a"))
+    totals = counts.RunningTotals(spark, folder("table"), with_text=True)
+    output = received_rows(spark, folder("output"), totals.schema)
+    with pytest.raises(StreamingQueryException, match="output is down"):
+        totals.start(stream, forward=unreachable).awaitTermination()
+    write_text(folder("inbox/2.txt"), "k b")
+    totals.start(stream, forward=output.apply).awaitTermination()
+
+    assert bag(output.read()) == bag(
+        [(0, "k", 1, 0, "k a"), (1, "", 1, 0, ""), (2, "k", 2, 0, "k a"), (3, "k", 3, 1, "k b")]
+    )
+
+
+@pytest.mark.parametrize("kind", get_args(commands.TableKind))
+def test_every_kind_of_count_takes_plain_text_and_shows_its_batches(spark, folder, capsys, kind):
+    inbox = write_text(folder("inbox/1.txt"), "otter 1", "otter 2")
+    commands.count_lines(spark, kind, inbox, folder("t"), show=True, drain=True).awaitTermination()
+    assert "otter" in capsys.readouterr().out
+    stored = commands.read_line_counts(spark, kind, folder("t"))
+    assert any("otter" in row for row in rows_of(stored))
+
+
+def test_allowed_lines_of_plain_text_get_ids(spark, folder):
+    allowlist = Allowlist(spark, folder("list"))
+    allowlist.publish([1], valid_from=at(0))
+    stream = text_file_lines(spark, write_text(folder("inbox/1.txt"), "a 1", "b 2", "c 1"))
+    allowed = allowlist.allowed_lines(folder("table"))
+    allowed.start(stream).awaitTermination()
+    assert bag(allowed.read()) == bag([(0, "a", 1, 1), (2, "c", 1, 1)])
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_totals_of_bare_text_rise_by_one_through_three_batches(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows, last = sorted(rows_of(stream_bare_text_totals(spark, data_dir))), {}
+    for key, total, batch_no, line in rows:
+        earlier_total, earlier_batch = last.get(key, (0, 0))
+        assert (key, total) == (line.split(" ")[0], earlier_total + 1) and batch_no >= earlier_batch
+        last[key] = total, batch_no
+    assert {row[2] for row in rows} == {0, 1, 2}
+    sent = run_duckdb(data_dir, "SELECT line FROM socket_lines")
+    assert bag(row[3:] for row in rows) == bag(sent)
+
+
+@pytest.mark.parametrize("shared", [True, False])
+def test_a_state_function_sees_a_busy_keys_lines_in_order(spark, table, folder, configure, shared):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    function = PREVIOUS_AND_HIGHEST if shared else replace(PREVIOUS_AND_HIGHEST, follow=None)
+    history = NumberHistory(spark, folder("table"), function)
+    lines = [(n, "hhhaz"[n % 5], None if 40 < n < 90 else n * 37 % 101) for n in range(150)]
+    for batch_id, batch in enumerate([lines[:60], lines[60:]]):
+        texts = [(n, at(0), f"{key} {number}") for n, key, number in reversed(batch)]
+        history.apply(table(LINES, texts), batch_id)
+
+    def numbers(key, before):
+        return [value for _, other, value in lines[:before] if other == key and value is not None]
+
+    assert bag(history.read()) == bag(
+        (n, key, number, [None, *numbers(key, n)][-1], max(numbers(key, n + 1)))
+        for n, key, number in lines
+    )

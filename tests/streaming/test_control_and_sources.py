@@ -6,6 +6,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymill.sources.datasets import SCHEMAS, dataset_path
@@ -113,6 +114,23 @@ def test_the_feed_continues_after_the_last_segment_read(spark, tmp_path, folder)
     assert bag(received) == bag((line_id, at(0.000001), " é ") for line_id in (1, 2))
 
 
+def test_a_segment_that_lands_out_of_order_is_not_skipped(spark, tmp_path, folder):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+
+    def drain_after_adding(*numbers):
+        for number in numbers:
+            row = {"line_id": [number], "received_at": [at(0)], "line": [""]}
+            pq.write_table(pa.table(row), feed / f"{number}.parquet")
+        return control.drain_to_files(follow_feed(spark, str(feed)), folder("out"))
+
+    drain_after_adding(1, 3)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        drain_after_adding(2, 4)
+    (feed / "2.parquet").rename(feed / "5.parquet")
+    assert bag(drain_after_adding().select("line_id")) == bag(zip([1, 2, 3, 4]))
+
+
 @pytest.mark.parametrize(("seconds", "slide"), [(5, 1), (6, 2), (3, 3)])
 def test_windows_built_from_slides_equal_sparks_sliding_windows(table, seconds, slide):
     values = [(at(n * 0.7 - 9), n % 3, n % 5 - 2) for n in range(60) if not 20 < n < 35]
