@@ -1,15 +1,13 @@
 """Commands for SQL databases, the warehouse and folders of files."""
 
-import json
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.storage import transfers
 from tallymill.operators.layout import compact
 from tallymill.sources import warehouse
-from tallymill.sources.database import Database
+from tallymill.sources.database import database_at
 from tallymill.sources.datasets import from_rows
 from tallymill.sources.files import read_files
 from tallymill.sources.text import read_lines
@@ -29,7 +27,7 @@ def copy_table(
     --split-on names numeric columns along which to read in parallel. --properties-file is a JSON
     object of connection properties, such as user and password.
     """
-    transfers.copy_table(spark, _database(url, properties_file), table, new_table, split_on)
+    transfers.copy_table(spark, database_at(url, properties_file), table, new_table, split_on)
 
 
 def join_users_and_scores(
@@ -44,7 +42,7 @@ def join_users_and_scores(
 
     --properties-file is a JSON object of connection properties, such as user and password.
     """
-    database = _database(url, properties_file)
+    database = database_at(url, properties_file)
     transfers.join_users_and_scores(spark, database, users_table, scores_table, new_table)
 
 
@@ -82,7 +80,3 @@ def compact_files(
 def list_obsolete(spark: SparkSession, store: str) -> DataFrame:
     """List what a stream's stored table no longer needs, for a retention job to delete."""
     return from_rows(spark, zip(BatchStore(spark, store, {}).obsolete_paths()), "path string")
-
-
-def _database(url: str, properties_file: str | None) -> Database:
-    return Database(url, json.loads(Path(properties_file).read_text()) if properties_file else {})

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs.topics import records
-from tallymill.jobs.topics.pacing import take_in_paced
+from tallymill.jobs.topics.database_load import DatabaseLoad
+from tallymill.jobs.topics.pacing import PacedIntake
+from tallymill.sources.database import database_at
 from tallymill.streaming import control
 from tallymill.streaming.brokers import RecordFiles, Subscription, broker_at
 from tallymill.streaming.sources import follow_files
@@ -73,8 +75,29 @@ def consume(
 def take_in_backlog(
     spark: SparkSession, kind: TableKind, archive: str, store: str, rate: int, seconds: int = 1
 ) -> None:
-    """Fill a new table from record files, at a rate per second that no partition may exceed."""
-    take_in_paced(RecordFiles(archive).read(spark), _TABLES[kind](spark, store), rate, seconds)
+    """Fill a table from record files, at a rate per second that no partition may exceed."""
+    PacedIntake(spark, RecordFiles(archive), _TABLES[kind](spark, store), rate, seconds).drain()
+
+
+def load_topic(
+    spark: SparkSession,
+    broker: str,
+    topic: str,
+    url: str,
+    table: str,
+    properties_file: str | None = None,
+    partitions: int | None = None,
+    interval: str = "1 second",
+    drain: bool = False,
+) -> StreamingQuery:
+    """Load a topic exactly once into the database at a JDBC address, which also keeps the offsets.
+
+    --properties-file is a JSON object of connection properties, such as user and password.
+    --partitions is the topic's number of partitions, which Kafka needs for a restart.
+    """
+    source = broker_at(broker, partitions={topic: partitions} if partitions else {})
+    loader = DatabaseLoad(spark, database_at(url, properties_file), table, topic)
+    return loader.start(source, None if drain else interval)
 
 
 def read_consumed(spark: SparkSession, kind: TableKind, store: str) -> DataFrame:

@@ -43,14 +43,17 @@ TOPIC_RATE_LIMITED_INTAKE = f"""
     WITH queued AS (
         SELECT *,
                rank() OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - 1 AS ahead,
-               (SELECT (count(*) + 2) // 3 AS third FROM topic_records
-                GROUP BY topic, partition_no ORDER BY third DESC LIMIT 1) AS max_records
+               500::BIGINT AS max_records
         FROM (SELECT DISTINCT topic, partition_no, msg_offset FROM topic_records))
     SELECT ahead // max_records AS batch_id, topic, partition_no, {_RANGE}, count(*) AS records,
            max_records
     FROM queued GROUP BY batch_id, topic, partition_no, max_records
 """
 
+TOPIC_DATABASE_LOAD = f"""
+    SELECT partition_no, msg_offset, key_text, value_text FROM ({_ITEM_ACTIONS})
+"""
+
 TOPIC_PUBLISH = """
     SELECT 'item_actions' AS topic, pair_key AS key_text, amount::VARCHAR AS value_text
     FROM left_pairs

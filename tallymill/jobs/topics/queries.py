@@ -1,12 +1,15 @@
 """Consumers run over the data set `topic_records` until it is used up, and a publisher."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.topics import pacing, records
+from tallymill.jobs.topics.database_load import DatabaseLoad
 from tallymill.plans.reuse import scratch_path
+from tallymill.sources.database import configured_database
 from tallymill.sources.datasets import load
 from tallymill.streaming import control
 from tallymill.streaming.brokers import RecordFiles, Subscription
@@ -52,17 +55,13 @@ def topic_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an audited consumer of all topics has read of each partition, and where it continues."""
     audit = records.offset_audit(spark, scratch_path(spark, "offset-audit"))
-    _consume_with_restart(spark, data_dir, Subscription(pattern=".*"), audit)
+    _consume_with_restart(spark, data_dir, Subscription(pattern="(?s).*"), audit)
     return total_ranges(audit.read())
 
 
 def topic_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per item and action, from a consumer that stops amid its backlog and resumes."""
-    replay = _replay(spark, data_dir)
-    while replay.waiting:
-        replay.deliver()
-    files = len(RecordFiles(replay.inbox).read(spark).inputFiles())
-    backlog = RecordFiles(replay.inbox, max_files_per_batch=max(1, math.ceil(files / 3)))
+    backlog = _backlog(spark, data_dir)
     table = records.action_counts(spark, scratch_path(spark, "action-counts"))
     stream = backlog.subscribe(spark, ITEM_ACTIONS, table.store.path)
     with control.running(table.start(stream, interval="1 hour")) as query:
@@ -71,12 +70,24 @@ def topic_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def topic_rate_limited_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offsets taken in per batch and partition, under a cap that needs three batches."""
-    backlog = load(spark, data_dir, "topic_records")
-    rate = pacing.rate_to_clear(backlog, seconds=3)
+def topic_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's records in a SQL database, from a loader that restarts by its offsets there."""
+    backlog, database = _backlog(spark, data_dir), configured_database(spark)
+    table = f"{TOPIC}_{uuid.uuid4().hex[:12]}"
+    first_run = DatabaseLoad(spark, database, table, TOPIC)
+    with control.running(first_run.start(backlog, interval="1 hour")) as query:
+        control.await_first_batch(query)
+    second_run = DatabaseLoad(spark, database, table, TOPIC)
+    second_run.start(RecordFiles(backlog.path)).awaitTermination()
+    return second_run.read()
+
+
+def topic_rate_limited_intake(
+    spark: SparkSession, data_dir: str, rate: int = pacing.DEFAULT_RATE
+) -> DataFrame:
+    """The offsets taken in per batch and partition, at no more than 500 records a second each."""
     audit = records.offset_audit(spark, scratch_path(spark, "offset-audit"))
-    pacing.take_in_paced(backlog, audit, rate)
+    pacing.PacedIntake(spark, _archive(data_dir), audit, rate).drain()
     return audit.read().withColumn("max_records", F.lit(rate).cast("bigint"))
 
 
@@ -98,6 +109,15 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_order(load(spark, data_dir, "topic_records"), F.unix_millis("msg_time"))
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> RecordFiles:
+    """All deliveries, waiting for a consumer that takes them in several batches."""
+    replay = _replay(spark, data_dir)
+    while replay.waiting:
+        replay.deliver()
+    files = len(RecordFiles(replay.inbox).read(spark).inputFiles())
+    return RecordFiles(replay.inbox, max_files_per_batch=max(1, math.ceil(files / 3)))
+
+
 def _consume_with_restart(
     spark: SparkSession, data_dir: str, subscription: Subscription, table: LiveTable
 ) -> None:

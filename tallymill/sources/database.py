@@ -1,9 +1,12 @@
 """Tables of a SQL database, read and written in parallel over JDBC."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import batched, pairwise
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -43,9 +46,35 @@ class Database:
         so the table must not change meanwhile.
         """
         conditions = self._balanced_conditions(spark, table, split_on) if split_on else []
+        return self.read_slices(spark, table, conditions if len(conditions) > 1 else ["1 = 1"])
+
+    def read_slices(self, spark: SparkSession, table: str, conditions: Sequence[str]) -> DataFrame:
+        """The rows that meet each of the SQL `conditions`, read by a task each."""
         properties = {"fetchsize": "10000", **self.properties}
-        predicates = conditions if len(conditions) > 1 else None
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+        return spark.read.jdbc(self.url, table, predicates=list(conditions), properties=properties)
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table exists."""
+        options = self._options(spark, table)
+        with closing(self._connect(spark, options)) as connection:
+            return _jdbc_package(spark).JdbcUtils.tableExists(connection, options)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements inside the database, as one transaction."""
+        with closing(self._connect(spark, self._options(spark, "unused"))) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as cursor:
+                    for statement in statements:
+                        cursor.execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name as this database's SQL must spell it."""
+        return self._dialect(spark).quoteIdentifier(column)
 
     def create_table(self, rows: DataFrame, table: str) -> None:
         """Store `rows` as a new table; fails if the table exists.
@@ -67,6 +96,17 @@ class Database:
         """The number of rows in a table, counted by the database."""
         return int(self._summary(spark, f"SELECT COUNT(*) AS n FROM {table}")[0][0])
 
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _options(self, spark: SparkSession, table: str):
+        properties = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        return _jdbc_package(spark).JdbcOptionsInWrite(self.url, table, properties)
+
+    def _connect(self, spark: SparkSession, options):
+        """A connection made as Spark makes its own, so the same settings apply."""
+        return self._dialect(spark).createConnectionFactory(options).apply(-1)
+
     def _summary(self, spark: SparkSession, query: str) -> list[Row]:
         reader = spark.read.format("jdbc").options(url=self.url, query=query, **self.properties)
         return reader.load().collect()
@@ -74,8 +114,7 @@ class Database:
     def _balanced_conditions(
         self, spark: SparkSession, table: str, split_on: Sequence[str]
     ) -> list[str]:
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        columns = [dialect.quoteIdentifier(column) for column in split_on]
+        columns = [self.quoted(spark, column) for column in split_on]
         pending = self._measure(spark, table, columns, ["1 = 1"])
         total = sum(part.rows for part in pending)
         target = max(self.min_rows_per_read, math.ceil(total / self.connections))
@@ -107,6 +146,11 @@ class Database:
         ]
 
 
+def database_at(url: str, properties_file: str | None = None) -> Database:
+    """The database at a JDBC address, with the connection properties in a file of JSON."""
+    return Database(url, json.loads(Path(properties_file).read_text()) if properties_file else {})
+
+
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session's settings name, or in local mode an embedded one.
 
@@ -146,6 +190,10 @@ def _embedded_database(spark: SparkSession) -> Database:
     return Database(url, connections=4)
 
 
+def _jdbc_package(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+
 def _cut(part: _Slice, step: int) -> list[str]:
     """Conditions that divide a slice along one of its varying columns, taking turns by `step`."""
     varying = [column for column, (low, high) in part.bounds.items() if low != high]

@@ -108,7 +108,7 @@ def _topic_records() -> list[tuple]:
         for n, offset in enumerate(offsets)
         for partition in range(1 + n % 3)
     ]
-    return records + records[::4]
+    return [*records, *records[::4], (b"k", b"x", "two\u2028lines", 0, 5, at(0))]
 
 
 def _tables() -> dict[str, list[tuple]]:
