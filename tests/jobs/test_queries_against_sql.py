@@ -1,6 +1,7 @@
 """Every query whose result is also stated in SQL must agree with DuckDB, row for row."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from importlib import import_module
 
 import pytest
@@ -17,6 +18,7 @@ WITHOUT_SQL = {
     "rebalance_rows",
     "site_views_from_sample",
     "site_visitors_approx",
+    "stream_bare_text_totals",
     "temperature_forecast",
     "temperature_forecast_error",
     "visitor_identity_groups",
@@ -34,15 +36,16 @@ def results(spark, request):
         return rows
 
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (name, data): pool.submit(compute, name, request.getfixturevalue(data))
-        for name, data in ((case["name"], case["data"]) for case in cases)
-    }
+    pool = ThreadPoolExecutor(max_workers=6)
+    pending = {}
+    for name, data in ((case["name"], case["data"]) for case in cases):
+        with suppress(pytest.skip.Exception):
+            pending[name, data] = pool.submit(compute, name, request.getfixturevalue(data))
+    yield pending
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "dirty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_query_matches_its_sql(results, request, name, data):
     statement = getattr(import_module("..duckdb_sql", QUERIES[name].__module__), name.upper())
