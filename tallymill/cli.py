@@ -9,9 +9,9 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +33,20 @@ _SHARED_HELP = {
 }
 
 
+def functions_of(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def public_functions(module_name: str) -> dict[str, Callable]:
     """The public functions that the job packages define in their modules of that name."""
     functions = {}
     for package in pkgutil.iter_modules(jobs.__path__):
-        module = import_module(f"{jobs.__name__}.{package.name}.{module_name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                functions[name] = function
+        functions |= functions_of(import_module(f"{jobs.__name__}.{package.name}.{module_name}"))
     return functions
 
 
@@ -52,14 +58,15 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for the session's options and all commands."""
+def build_parser(commands: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for the session's options and the commands, by default those of all jobs."""
+    commands = commands or {"query": query, **public_functions("commands")}
     parser = argparse.ArgumentParser(prog="tallymill", description="Run a job on Spark.")
     parser.add_argument("--master", help="where Spark runs; leave it out under spark-submit")
     parser.add_argument("--hive", action="store_true", help="keep the catalog in a Hive metastore")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in {"query": query, **public_functions("commands")}.items():
+    for name, command in commands.items():
         subparser = subparsers.add_parser(
             name.replace("_", "-"),
             help=_summary(command),
@@ -86,9 +93,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _deliver(result, arguments.output, arguments.format)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None) -> None:
     """Parse the command line, start a session and run the command."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)

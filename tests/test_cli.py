@@ -9,6 +9,7 @@ import pytest
 import tallymill
 from tallymill import cli
 from tallymill.sources.database import configured_database
+from tallymill.streaming.brokers import RECORD_SCHEMA
 from tests.helpers import at, bag, rows_of, write_text
 from tests.odd_data import log_line
 
@@ -180,6 +181,24 @@ def test_topic_commands(run, table, folder, stored):
     assert stored("batches") == bag([(0, "t", 0, 0, 1, 1), (1, "t", 0, 1, 2, 1)])
 
 
+def test_visit_commands(run, folder, stored):
+    views = [("1", "0", "Open"), ("1", "60001", "Buy"), ("2", "5", "Buy")]
+    lines = (f"{ip}\tr\t2024-03-01\t{time}\t7\ts\t{action}" for ip, time, action in views)
+    log = write_text(folder("log/1.txt"), *lines)
+    run("cut-visits", log, "--gap-minutes", "1", "-o", folder("visits"))
+    run("funnel", log, "--actions", "Open", "Buy", "-o", folder("funnel"))
+    assert len(stored("visits")) == 3
+    assert stored("funnel") == bag([("s", 1, "Open", 1), ("s", 2, "Buy", 1)])
+
+
+def test_a_topic_is_loaded_into_a_database_once(spark, run, table, folder):
+    table(RECORD_SCHEMA, [(b"k", b"v", "t", 0, 4, at(0))]).write.parquet(folder("broker"))
+    database = configured_database(spark)
+    for _ in range(2):
+        run("load-topic", folder("broker"), "t", database.url, "loaded_by_command", "--drain")
+    assert bag(database.read(spark, "loaded_by_command")) == bag([(0, 4, "k", "v")])
+
+
 def test_named_queries_run_over_a_data_folder(run, odd_dir, folder, stored):
     run("query", "score_band_counts", odd_dir, "-o", folder("bands"))
     assert len(stored("bands")) == 3
