@@ -109,10 +109,9 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
-        if is_block and not self._open[-1].unseen:
-            self.end_block()
+        if is_block:
             self._end_implied(tag)
-        if tag == "br":
+        if tag in ("br", "hr") or (is_block and len(self._open) >= _MAX_DEPTH):
             self.handle_data(" ")
         if tag in _VOID_TAGS or len(self._open) >= _MAX_DEPTH + (tag in _UNSEEN_TAGS):
             return
@@ -172,7 +171,7 @@ class _TreeBuilder(HTMLParser):
         for index in range(len(self._open) - 1, 0, -1):
             if self._open[index].tag == "p" or self._open[index].tag in _ENDED_BY.get(tag, ()):
                 self._close_from(index)
-            elif self._open[index].is_block:
+            elif self._open[index].is_block or self._open[index].tag in _UNSEEN_TAGS:
                 return
 
     def _close_from(self, index: int) -> None:

@@ -51,7 +51,7 @@ def write_token_files(
     shards.create()
     write = partial(
         _write_range,
-        uri=shards.uri,
+        uri=shards.escaped_uri,
         codec=per_worker(spark, partial(LibraryCodec, read_definition(tokenizer_file))),
         end_id=end_id,
         percentile=percentile,
@@ -75,7 +75,8 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     earlier = Window.orderBy("range_no", "shard_no").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     files = manifest.select("file", F.zeroifnull(F.sum("n_tokens").over(earlier)).alias("start"))
-    read = partial(_read_shards, uri=Folder(spark, f"{folder}/shards").uri, as_bytes=as_bytes)
+    shards = Folder(spark, f"{folder}/shards")
+    read = partial(_read_shards, uri=shards.escaped_uri, as_bytes=as_bytes)
     ids = "binary" if as_bytes else "array<int>"
     schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids}"
     return files.repartition(shuffle_partitions(spark)).mapInArrow(read, schema)
