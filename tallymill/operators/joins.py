@@ -30,6 +30,7 @@ def join(
     how: JoinType = "inner",
     null_safe: bool = False,
     right_is_unique: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Equi-join on `keys`, returning the keys, then the other left and right columns.
 
@@ -38,6 +39,7 @@ def join(
     execution, this also balances outer joins, and keys that are large only in the result. Beside a
     broadcast side, the rows with many partners are dealt out evenly.
     `right_is_unique` promises one right row per key, which saves counting the keys of both sides.
+    Where both sides grow with the input, turn `may_broadcast` off to get one plan at every size.
     """
     if how not in get_args(JoinType):
         raise ValueError(f"unknown join type {how!r}; use one of {', '.join(get_args(JoinType))}")
@@ -46,15 +48,16 @@ def join(
     values = [name for side in (left, right) for name in side.columns if name not in keys]
 
     salts, in_memory = [], fits_hash_join(right)
-    if how not in ("right", "full") and fits_broadcast(right):
+    if may_broadcast and how not in ("right", "full") and fits_broadcast(right):
         left = left if right_is_unique else _dealt_out(left, right, keys, null_safe)
         right = F.broadcast(right)
-    elif how in ("inner", "right") and fits_broadcast(left):
+    elif may_broadcast and how in ("inner", "right") and fits_broadcast(left):
         right = right if right_is_unique else _dealt_out(right, left, keys, null_safe)
         left = F.broadcast(left)
     else:
         left, right, salts = _balanced(left, right, keys, null_safe, right_is_unique)
-        right = right.hint("shuffle_hash") if in_memory else right
+        if in_memory or not may_broadcast:
+            right = right.hint("shuffle_hash" if in_memory else "merge")
 
     aliases = {key: f"_right_key_{key}" for key in keys}
     if salts:

@@ -81,6 +81,12 @@ def test_hot_keys_of_different_types_meet(table, as_if_large):
     assert bag(join(left, right, ["key"], "full")) == {(1,): 45, (1 << 40,): 20}
 
 
+def test_a_small_side_can_be_kept_from_being_broadcast(table):
+    rows = table("key int", [(1,)])
+    assert "Broadcast" in physical_plan(join(rows, rows, ["key"]))
+    assert "Broadcast" not in physical_plan(join(rows, rows, ["key"], may_broadcast=False))
+
+
 def test_unknown_join_types_are_refused(table):
     with pytest.raises(ValueError, match="cross"):
         join(table(PAIRS, []), table(PAIRS, []), ["key"], "cross")
