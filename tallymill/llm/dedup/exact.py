@@ -68,7 +68,8 @@ def _split(rows: DataFrame, offset: int, width: int, keep_text: bool) -> DataFra
         F.count("*").alias("size"), F.max(F.struct("doc_id", "row")).alias("last")
     )
     shared = counted.where(F.col("size") > 1).withColumn("child", F.monotonically_increasing_id())
-    placed = join(rows, saved(shared, "radix-buckets"), _DIGIT, "left", right_is_unique=True)
+    shared = saved(shared, "radix-buckets")
+    placed = join(rows, shared, _DIGIT, "left", right_is_unique=True, may_broadcast=False)
 
     alone = F.col("size").isNull()
     # The first level gives out the row numbers that break ties, so no group can end before that.
