@@ -12,7 +12,7 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType, VariantType
 
@@ -92,21 +92,26 @@ def _min_rows(spark: SparkSession) -> int:
 
 def _hottest(counted: DataFrame) -> pa.Table:
     """Of one row per key with its `_work`, those of the hot keys, with their `PIECES`."""
-    spark, everything = counted.sparkSession, Observation()
+    spark, work = counted.sparkSession, F.col("_work")
     partitions = shuffle_partitions(spark)
+    # Every key also adds its work to a null entry, which so holds the total and sorts first.
+    entries = F.when(work >= _min_rows(spark), F.array(F.lit(None), F.struct(*counted.columns)))
     largest = (
-        counted.observe(everything, F.sum("_work").alias("work"))
-        .where(F.col("_work") >= _min_rows(spark))
-        .orderBy(F.desc("_work"))
+        counted.select(work, F.explode_outer(entries).alias("entry"))
+        .groupBy("entry")
+        .agg(F.sum(work).alias("_total"))
+        .orderBy(F.desc("_total"), "entry")
         .limit(2 * partitions)
+        .select("entry.*", "_total")
         .toArrow()
     )
+    total, *of_keys = largest["_total"].to_pylist() or [0]
     pieces = [
-        math.ceil(min(work, _PIECES_PER_SHARE * partitions * work / everything.get["work"]))
-        for work in largest["_work"].to_pylist()
-        if 2 * partitions * work > everything.get["work"]
+        math.ceil(min(each, _PIECES_PER_SHARE * partitions * each / total))
+        for each in of_keys
+        if 2 * partitions * each > total
     ]
-    return largest.slice(0, len(pieces)).append_column(PIECES, pa.array(pieces, pa.int64()))
+    return largest.slice(1, len(pieces)).append_column(PIECES, pa.array(pieces, pa.int64()))
 
 
 def _to_cut(rows: DataFrame, keys: pa.Table, pieces: np.ndarray) -> DataFrame | None:
