@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import bit_length
+from tallymill.llm.arrays import bit_length, list_offsets, runs_of_rows
 from tallymill.operators.joins import join
 from tallymill.plans.reuse import saved
 
 BITS = 64
-NODE_CAPACITY = 4096
+NODE_CAPACITY = 1 << 15
 _LEVELS_PER_JOIN = 6
-_PAIRS_AT_ONCE = 1 << 17
+_KEYS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 15
 
 
 def spanning_links(
@@ -122,48 +123,56 @@ def _finish_batches(
     for batch in batches:
         for turn, start in enumerate(_block_starts(max_distance)):
             pairs = batch.filter(batch["turn"].to_numpy() == turn)
-            keys = np.sort(pairs["keys"].flatten().unique().to_numpy().view(np.uint64))
-            paths = keys >> (BITS - depth)
-            bounds = [
-                np.searchsorted(paths, pairs[node].to_numpy().view(np.uint64), side)
-                for node in "ab"
-                for side in ("left", "right")
-            ]
-            root = np.arange(len(keys))
-            for links in _walk(keys, np.array(bounds), budgets[turn]):
-                root = _merged(root, links)
-            original = (keys >> start) | (keys << (-start % BITS))
-            linked = root != np.arange(len(keys))
-            ends = original[root[linked]], original[linked]
-            yield pa.record_batch([end.view(np.int64) for end in ends], names=["a", "b"])
-
-
-def _walk(keys: np.ndarray, pairs: np.ndarray, budgets: np.ndarray) -> Iterator[np.ndarray]:
-    """The positions of linked `keys` below node pairs, a bounded number at a time.
-
-    A node is a range of the sorted keys, and lies as deep as its first and last key agree. Each
-    column of `pairs` holds the start and the stop of one node, then those of the other.
+            for rows in runs_of_rows(list_offsets(pairs["keys"]), _KEYS_AT_ONCE):
+                ends = _spanning_forest(pairs[rows], depth, budgets[turn])
+                turned_back = (ends >> start) | (ends << (-start % BITS))
+                yield pa.record_batch(list(turned_back.view(np.int64)), names=["a", "b"])
+
+
+def _spanning_forest(pairs: pa.RecordBatch, depth: int, budgets: np.ndarray) -> np.ndarray:
+    """The keys at the two ends of edges that connect what the links below `pairs` connect."""
+    keys = np.sort(pairs["keys"].flatten().unique().to_numpy().view(np.uint64))
+    bounds = [
+        np.searchsorted(keys >> (BITS - depth), pairs[node].to_numpy().view(np.uint64), side)
+        for node in "ab"
+        for side in ("left", "right")
+    ]
+    root = _walk(keys, np.array(bounds), budgets)
+    linked = np.flatnonzero(root != np.arange(len(keys)))
+    return keys[np.array([root[linked], linked])]
+
+
+def _walk(keys: np.ndarray, pairs: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    """For each of the sorted `keys`, the first one that links below the node pairs lead to.
+
+    A node is a range of the keys, and lies as deep as its first and last key agree. Each column of
+    `pairs` holds the start and the stop of one node, then those of the other. A pair whose keys are
+    all connected already has nothing to add, so a dense cluster does not cost all its links.
     """
     masks = np.array([(1 << BITS) - (1 << (BITS - depth)) for depth in range(BITS + 1)], np.uint64)
+    root = stretch = np.arange(len(keys))
     waiting = [pairs]
     while waiting:
         pairs = waiting.pop()
         if pairs.shape[1] > _PAIRS_AT_ONCE:
             waiting += np.array_split(pairs, 2, axis=1)
             continue
-        depths = BITS - bit_length(keys[pairs[::2]] ^ keys[pairs[1::2] - 1])
-        # The higher node goes first; it is the one to split.
-        pairs = np.where(depths[0] <= depths[1], pairs, pairs[[2, 3, 0, 1]])
+        firsts, lasts = pairs[::2], pairs[1::2] - 1
+        depths = BITS - bit_length(keys[firsts] ^ keys[lasts])
         depth = depths.min(axis=0)
-        errors = np.bitwise_count((keys[pairs[0]] ^ keys[pairs[2]]) & masks[depth])
-        alive = errors <= budgets[depth]
-        yield pairs[::2, alive & (depth == BITS)]
-
-        inner = alive & (depth < BITS)
-        if inner.any():
-            pairs = pairs[:, inner]
+        errors = np.bitwise_count((keys[firsts[0]] ^ keys[firsts[1]]) & masks[depth])
+        apart = (stretch[firsts] != stretch[lasts]).any(axis=0) | np.not_equal(*root[firsts])
+        alive = apart & (errors <= budgets[depth])
+
+        if (linked := alive & (depth == BITS)).any():
+            root = _merged(root, firsts[:, linked])
+            stretch = np.cumsum(np.diff(root, prepend=-1) != 0)
+        if (inner := alive & (depth < BITS)).any():
+            # The higher node goes first; it is the one to split.
+            pairs = np.where(depths[0] <= depths[1], pairs, pairs[[2, 3, 0, 1]])[:, inner]
             middle = np.searchsorted(keys, keys[pairs[1] - 1] & masks[depth[inner] + 1])
             waiting.append(_child_pairs(pairs, middle))
+    return root
 
 
 def _child_pairs(pairs: np.ndarray, middle: np.ndarray) -> np.ndarray:
