@@ -29,13 +29,15 @@ _ENDED_BY = {
 }
 # What authors call the parts of a page in tags, roles, classes and ids.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert adverts advertisement advertising alert alertdialog aside "
-    "banner breadcrumb breadcrumbs colophon comment commentlist comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer form "
-    "gdpr legal login masthead menu menubar modal nav navbar navigation newsletter notice notices "
-    "overlay pager pagination popular popup promo rail recommended related replies reply respond "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
-    "topbar trending widget widgets".split()
+    "ad adbox ads adsbygoogle adslot adunit adv advert advertisement advertising adverts "
+    "alert alertdialog aside banner breadcrumb breadcrumbs colophon comment commentlist "
+    "comments complementary consent contentinfo cookie cookiebar cookies copyright crumbs cta "
+    "dialog disclaimer discussion disqus foot footer form gdpr legal login mainmenu mainnav "
+    "masthead menu menubar menus modal nav navbar navigation newsletter notice notices "
+    "overlay pager pagination paywall popular popup promo promos promotion rail recommended "
+    "related replies reply respond responses search share sharing side sidebar sidenav signup "
+    "social sponsor sponsored subnav subscribe tags toolbar topbar topnav trending widget "
+    "widgets".split()
 )
 _HEADER_WORDS = frozenset({"header"})
 _CONTENT_WORDS = frozenset("article content entry main post story".split())

@@ -12,11 +12,14 @@ TEXT_EDGE, PARAGRAPH_EDGE, CONTAINER_EDGE = range(3)
 _PARAGRAPH_TAGS = frozenset(
     "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre ul".split()
 )
-# Phrases that are common in notices and adverts, and the length up to which a block may be one.
+# Phrases that are common in notices and adverts.
 _NOTICE_PHRASES = "cookie", "©", "rights reserved", "subscribe", "sponsored", "advertisement"
-_NOTICE_LENGTH = 300
+# In characters: how long a headline and a notice get, and how short an article seldom is.
+_HEADLINE_LENGTH, _NOTICE_LENGTH, _ARTICLE_LENGTH = 80, 250, 500
 # The container that the headline leads into counts as that much longer, and that many times.
 _HEADLINE_BONUS, _HEADLINE_FACTOR = 200, 4
+# How many times text counts inside an article or main element, and inside one named like content.
+_MARKED_FACTOR, _CONTENT_FACTOR = 8, 2
 
 
 class BlockFeatures(NamedTuple):
@@ -102,7 +105,8 @@ class Layout:
             self._last[parent] = max(self._last[parent], self._last[at])
             self._has_headline[parent] |= self._has_headline[at]
             is_story = self._has_headline[at] and self._cues[at] in (Cue.CONTENT, Cue.ARTICLE)
-            self._has_story[parent] |= self._has_story[at] or (is_story and self._prose(at) > 80)
+            is_story &= self._prose(at) > _HEADLINE_LENGTH
+            self._has_story[parent] |= self._has_story[at] or is_story
 
     def _inherit(self) -> None:
         self._in_furniture, self._in_content, self._marked = [False], [False], [None]
@@ -124,8 +128,8 @@ class Layout:
 
     def _frames_page(self, at: int) -> bool:
         """Whether an element wraps the article, whatever it is called."""
-        most_text = self._prose(at) > 0.6 * self._prose(0)
-        return self._has_story[at] or (self._has_headline[at] and most_text)
+        much_text = self._prose(at) > min(0.6 * self._prose(0), _ARTICLE_LENGTH)
+        return self._has_story[at] or (self._has_headline[at] and much_text)
 
     def _may_be_headline(self, at: int) -> bool:
         text, tag = self._nodes[at].text, self._tag_of(at)
@@ -145,14 +149,15 @@ class Layout:
         if self._headline is not None:
             after = [at for at in blocks if at > self._headline and not self._is_link(at)]
             own = self._container[self._headline]
-            opening = (at for at in after if self._tag_of(at) == "p" or self._size[at] > 200)
-            led_into = self._container[next(opening, self._headline)]
-            if not self._holds(own, led_into) and scores[own] > self._size[self._headline] + 100:
+            opening = next(filter(self._is_running_text, after), self._headline)
+            led_into = self._container[opening]
+            if not self._holds(own, led_into) and scores[own] > 2 * _HEADLINE_LENGTH:
                 led_into = own
             scores[led_into] = (scores[led_into] + _HEADLINE_BONUS) * _HEADLINE_FACTOR
 
         def merit(at: int) -> float:
-            return scores[at] * (8 if self._marked[at] else 2 if self._in_content[at] else 1)
+            named = _CONTENT_FACTOR if self._in_content[at] else 1
+            return scores[at] * (_MARKED_FACTOR if self._marked[at] else named)
 
         return max(scores, key=merit)
 
@@ -184,5 +189,8 @@ class Layout:
         tag = self._tag_of(block)
         return tag not in _PARAGRAPH_TAGS and tag not in ("td", "th")
 
+    def _is_running_text(self, block: int) -> bool:
+        return self._tag_of(block) == "p" or self._size[block] > _NOTICE_LENGTH
+
     def _is_link(self, block: int) -> bool:
         return self._nodes[block].linked >= 0.5

@@ -33,8 +33,8 @@ _BYTE_CLASSES = {
 }
 _COUNTS = ["bytes", "words", "distinct_words", "distinct_pairs", "repeat", "ended", *_BYTE_CLASSES]
 # A document's label is this much evidence, as log odds, which its lines share by their lengths.
-_LABEL_EVIDENCE = 12.0
-_PRIOR_STRENGTH = 0.1
+_LABEL_EVIDENCE = 30.0
+_PRIOR_STRENGTH = 0.02
 
 
 def fit_quality(
