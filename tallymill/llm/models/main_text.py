@@ -34,6 +34,7 @@ PRIOR = crf.Weights(
             in_article=6.0,
             beside_article=-2.0,
             in_core=7.0,
+            in_named_core=1.0,
             is_headline=8.0,
             linked=-4.0,
             linked_around=-8.0,
@@ -45,7 +46,7 @@ PRIOR = crf.Weights(
     ),
     potentials=np.multiply.outer([3.0, 1.0, 0.3], np.eye(2)),
 )
-_PRIOR_STRENGTH = 5.0
+_PRIOR_STRENGTH = 10.0
 _LABEL_EVIDENCE = 30.0
 _SLICE_BYTES = 1 << 20
 
@@ -58,7 +59,7 @@ def labels_from_text(html: Column | str, main_text: Column | str) -> Column:
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
     """A sample of the pages that have an `article` or `main` element, with `block_labels` by it.
 
-    Blocks outside it or in named furniture get 0, its running text gets 1, and the rest none.
+    Blocks outside it or in named furniture get 0, its headline and running text 1, others none.
     """
     marked = pages.select("html").where(_is_small() & F.col("html").rlike(r"(?i)<(article|main)\b"))
     labels = over_texts(_labels_from_markup, "html", "array<int>")
@@ -134,7 +135,7 @@ def _labels_from_markup(htmls: pa.Array) -> pa.Array:
     def label(block: BlockFeatures) -> int | None:
         if block.in_furniture or (block.beside_article and not block.is_headline):
             return 0
-        return 1 if block.in_core and block.linked < 0.5 else None
+        return 1 if (block.in_core or block.is_headline) and block.linked < 0.5 else None
 
     labels = [
         [label(each) if layout.article else None for each in layout.features() if each.constant]

@@ -8,10 +8,12 @@ from tallymill.llm.models.dom import Cue, Page
 
 TEXT_EDGE, PARAGRAPH_EDGE, CONTAINER_EDGE = range(3)
 
-# Elements that shape running text; the others divide the page into regions.
-_PARAGRAPH_TAGS = frozenset(
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre ul".split()
+# Elements that shape running text; the others divide the page into regions. A table does either.
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPH_TAGS = _HEADING_TAGS.union(
+    "blockquote dd dl dt figcaption figure header hgroup li ol p pre ul".split()
 )
+_TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 # Phrases that are common in notices and adverts.
 _NOTICE_PHRASES = "cookie", "©", "rights reserved", "subscribe", "sponsored", "advertisement"
 # In characters: how long a headline and a notice get, and how short an article seldom is.
@@ -19,17 +21,18 @@ _HEADLINE_LENGTH, _NOTICE_LENGTH, _ARTICLE_LENGTH = 80, 250, 500
 # The container that the headline leads into counts as that much longer, and that many times.
 _HEADLINE_BONUS, _HEADLINE_FACTOR = 200, 4
 # How many times text counts inside an article or main element, and inside one named like content.
-_MARKED_FACTOR, _CONTENT_FACTOR = 8, 2
+_MARKED_FACTOR, _CONTENT_FACTOR = 8, 3
 
 
 class BlockFeatures(NamedTuple):
-    """The features of a block of text, from 0 to about 1. Those of an element are all 0."""
+    """The features of a block of text, from 0 to 1. Those of an element are all 0."""
 
     constant: float = 0
     in_furniture: float = 0
     in_article: float = 0
     beside_article: float = 0
     in_core: float = 0
+    in_named_core: float = 0
     is_headline: float = 0
     linked: float = 0
     linked_around: float = 0
@@ -42,21 +45,21 @@ class BlockFeatures(NamedTuple):
 class Layout:
     """The regions of a page. Without `use_cues`, it is read as if its markup named none of them.
 
-    The *core* is the container with the most running text, together with siblings of its kind. The
-    `article` is the element around the core that the markup calls the article, or else the main
-    part, if there is one.
+    A block's *container* is the nearest element above it that is a region. The *core* is the
+    container with the most running text, together with siblings of its kind. The `article` is the
+    element around the core that the markup calls the article, or else the main part, if any.
     """
 
     def __init__(self, page: Page, use_cues: bool = True):
-        self._nodes = nodes = page.nodes
-        self._title = page.title
-        self._cues = [node.cue if use_cues else Cue.NONE for node in nodes]
+        self._nodes, self._title = page.nodes, page.title
+        self._cues = [node.cue if use_cues else Cue.NONE for node in page.nodes]
         self._sum_subtrees()
-        self._inherit()
-        blocks = [at for at, node in enumerate(nodes) if node.text and not self._in_furniture[at]]
+        self._inherit_cues()
+        self._find_containers()
+        blocks = [at for at, node in enumerate(page.nodes) if node.text and not self._furniture[at]]
         self._headline = self._find_headline(blocks)
-        container = self._find_container(blocks)
-        self.article = self._marked[container]
+        container = self._best_container(blocks)
+        self.article, self._core_is_named = self._marked[container], self._in_content[container]
         self._core = self._find_core(blocks, container)
 
     def features(self) -> list[BlockFeatures]:
@@ -78,10 +81,11 @@ class Layout:
         lowered = block.text.lower() if len(block.text) <= _NOTICE_LENGTH else ""
         return BlockFeatures(
             constant=1,
-            in_furniture=self._in_furniture[at],
+            in_furniture=self._furniture[at],
             in_article=in_marked and self._cues[self.article] is Cue.ARTICLE,
             beside_article=self.article is not None and not in_marked,
             in_core=at in self._core,
+            in_named_core=at in self._core and self._core_is_named,
             is_headline=at == self._headline,
             linked=block.linked,
             linked_around=self._linked[around] / self._size[around],
@@ -98,42 +102,46 @@ class Layout:
         self._last = list(range(len(nodes)))
         self._has_headline = [self._may_be_headline(at) for at in range(len(nodes))]
         self._has_story = [cue is Cue.MAIN for cue in self._cues]
+        self._is_data = [
+            len(node.text) <= _NOTICE_LENGTH if node.text else node.tag in _TABLE_TAGS
+            for node in nodes
+        ]
         for at in range(len(nodes) - 1, 0, -1):
             parent = nodes[at].parent
             self._size[parent] += self._size[at]
             self._linked[parent] += self._linked[at]
             self._last[parent] = max(self._last[parent], self._last[at])
+            self._is_data[parent] &= self._is_data[at]
             self._has_headline[parent] |= self._has_headline[at]
             is_story = self._has_headline[at] and self._cues[at] in (Cue.CONTENT, Cue.ARTICLE)
-            is_story &= self._prose(at) > _HEADLINE_LENGTH
+            is_story = is_story and self._prose(at) > _HEADLINE_LENGTH
             self._has_story[parent] |= self._has_story[at] or is_story
 
-    def _inherit(self) -> None:
-        self._in_furniture, self._in_content, self._marked = [False], [False], [None]
-        self._is_paragraph, self._container = [False], [0]
+    def _inherit_cues(self) -> None:
+        self._furniture, self._in_content, self._marked = [False], [False], [None]
         for at in range(1, len(self._nodes)):
-            node, cue = self._nodes[at], self._cues[at]
-            in_content, marked = self._in_content[node.parent], self._marked[node.parent]
+            parent, cue = self._nodes[at].parent, self._cues[at]
+            in_content, marked = self._in_content[parent], self._marked[parent]
             named = cue is Cue.FURNITURE or (cue is Cue.HEADER and not in_content)
-            is_furniture = named and not self._frames_page(at)
-            self._in_furniture.append(self._in_furniture[node.parent] or is_furniture)
+            self._furniture.append(self._furniture[parent] or (named and not self._frames_page(at)))
             self._in_content.append(in_content or cue in (Cue.CONTENT, Cue.MAIN, Cue.ARTICLE))
             in_article = marked is not None and self._cues[marked] is Cue.ARTICLE
             self._marked.append(at if cue in (Cue.MAIN, Cue.ARTICLE) and not in_article else marked)
 
-            only_text = node.tag == "div" and cue is Cue.NONE and self._last[at] == at + 1
-            self._is_paragraph.append(node.tag in _PARAGRAPH_TAGS and not named)
-            flows = node.text or self._is_paragraph[at] or only_text
-            self._container.append(self._container[node.parent] if flows else at)
-
-    def _frames_page(self, at: int) -> bool:
-        """Whether an element wraps the article, whatever it is called."""
-        much_text = self._prose(at) > min(0.6 * self._prose(0), _ARTICLE_LENGTH)
-        return self._has_story[at] or (self._has_headline[at] and much_text)
-
-    def _may_be_headline(self, at: int) -> bool:
-        text, tag = self._nodes[at].text, self._tag_of(at)
-        return bool(text) and (tag == "h1" or (tag == "h2" and text in self._title))
+    def _find_containers(self) -> None:
+        """Sibling sections that begin with the same kind of heading count as the first of them."""
+        self._is_paragraph, self._container, first_sections = [False], [0], {}
+        for at in range(1, len(self._nodes)):
+            node = self._nodes[at]
+            in_flow = node.tag == "table" or self._is_paragraph[node.parent]
+            self._is_paragraph.append(node.tag in _PARAGRAPH_TAGS or self._is_data[at] and in_flow)
+            plain_div = node.tag == "div" and self._cues[at] is Cue.NONE
+            if node.text or self._is_paragraph[at] or (plain_div and self._last[at] == at + 1):
+                self._container.append(self._container[node.parent])
+            elif self._last[at] > at and (heading := self._nodes[at + 1].tag) in _HEADING_TAGS:
+                self._container.append(first_sections.setdefault((self._kind(at), heading), at))
+            else:
+                self._container.append(at)
 
     def _find_headline(self, blocks: list[int]) -> int | None:
         def merit(at: int) -> tuple:
@@ -142,17 +150,12 @@ class Layout:
 
         return max(filter(self._may_be_headline, blocks), key=merit, default=None)
 
-    def _find_container(self, blocks: list[int]) -> int:
+    def _best_container(self, blocks: list[int]) -> int:
         scores = Counter({0: 0.0})
         for at in blocks:
-            scores[self._container[at]] += self._prose(at) / (2 if self._is_bare(at) else 1)
+            scores[self._container[at]] += self._prose(at)
         if self._headline is not None:
-            after = [at for at in blocks if at > self._headline and not self._is_link(at)]
-            own = self._container[self._headline]
-            opening = next(filter(self._is_running_text, after), self._headline)
-            led_into = self._container[opening]
-            if not self._holds(own, led_into) and scores[own] > 2 * _HEADLINE_LENGTH:
-                led_into = own
+            led_into = self._led_into(blocks)
             scores[led_into] = (scores[led_into] + _HEADLINE_BONUS) * _HEADLINE_FACTOR
 
         def merit(at: int) -> float:
@@ -161,21 +164,46 @@ class Layout:
 
         return max(scores, key=merit)
 
+    def _led_into(self, blocks: list[int]) -> int:
+        """The container of the first paragraph after the headline, preferably inside its own."""
+        own = self._container[self._headline]
+        after = [at for at in blocks if at > self._headline and not self._is_link(at)]
+        after = [at for at in after if self._holds(own, at)] or after
+        paragraphs = (at for at in after if self._size[at] > _HEADLINE_LENGTH)
+        return self._container[next(paragraphs, after[0] if after else self._headline)]
+
     def _find_core(self, blocks: list[int], container: int) -> set[int]:
         """The blocks of the core, from its first to its last piece of running text."""
-        chosen, parts = self._nodes[container], {container}
-        if chosen.tag == "section" or (chosen.classes and self.article != container):
-            kind = chosen.parent, chosen.tag, chosen.classes
-            kinds = ((node.parent, node.tag, node.classes) for node in self._nodes)
-            parts = {at for at, other in enumerate(kinds) if other == kind}
+        chosen, kind = self._nodes[container], self._kind(container)
+        has_parts = chosen.tag == "section" or (chosen.classes and self.article != container)
+        parts = {
+            at
+            for at, node in enumerate(self._nodes)
+            if node.parent == chosen.parent
+            and (self._container[at] == container or (has_parts and self._kind(at) == kind))
+        }
         below = {at for part in parts for at in range(part, self._last[part] + 1)}
         inside = [at for at in blocks if at in below]
         running = [at for at in inside if self._container[at] in parts and not self._is_link(at)]
         if any(self._tag_of(at) == "p" for at in running):
+            # Beside real paragraphs, text in a div of its own may be an advert or the footer.
             direct = {at for at in running if self._nodes[at].parent in parts}
             running = [at for at in running if at in direct or not self._is_bare(at)]
         return {at for at in inside if running and running[0] <= at <= running[-1]}
 
+    def _frames_page(self, at: int) -> bool:
+        """Whether an element wraps the article, whatever it is called."""
+        much_text = self._prose(at) > min(0.6 * self._prose(0), _ARTICLE_LENGTH)
+        return self._has_story[at] or (self._has_headline[at] and much_text)
+
+    def _may_be_headline(self, at: int) -> bool:
+        text, tag = self._nodes[at].text, self._tag_of(at)
+        return bool(text) and (tag == "h1" or (tag == "h2" and text in self._title))
+
+    def _kind(self, at: int) -> tuple:
+        node = self._nodes[at]
+        return node.parent, node.tag, node.classes, self._cues[at]
+
     def _holds(self, outer: int, inner: int) -> bool:
         return outer <= inner <= self._last[outer]
 
@@ -186,11 +214,7 @@ class Layout:
         return self._nodes[self._nodes[block].parent].tag
 
     def _is_bare(self, block: int) -> bool:
-        tag = self._tag_of(block)
-        return tag not in _PARAGRAPH_TAGS and tag not in ("td", "th")
-
-    def _is_running_text(self, block: int) -> bool:
-        return self._tag_of(block) == "p" or self._size[block] > _NOTICE_LENGTH
+        return not self._is_paragraph[self._nodes[block].parent]
 
     def _is_link(self, block: int) -> bool:
         return self._nodes[block].linked >= 0.5

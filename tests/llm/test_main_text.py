@@ -56,6 +56,22 @@ def test_layouts_that_training_never_saw(extract, layout):
     assert found == [" ".join(["A quiet day", *paragraphs]) for paragraphs in articles]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div>{}</div><div>{}</div>",
+        "{}<br><br>{}<br>",
+        "<div><h2>{}</h2><p>{}</p></div>",
+        "<p>{}</p><table><tr><td>{}</table>",
+    ],
+)
+def test_an_unnamed_article_may_be_built_of_any_parts(extract, part):
+    texts = [(prose(n, 3), prose(n, 30)) for n in range(3)]
+    body = "".join(part.format(*pair) for pair in texts)
+    markup = LAYOUTS["nameless divs"].format(title="Title", body=body)
+    assert extract([markup]) == [" ".join(["Title", *map(" ".join, texts)])]
+
+
 def test_markup_inside_the_article(extract):
     markup = """<article><h1>T&eacute;st &amp;amp; more</h1><!-- <p>note</p> -->
         <p>un<b>break</b>able,\n\t <a href="/x">linked</a> and<br>broken&#33;<script>"</p>"</script>
