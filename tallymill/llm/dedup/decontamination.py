@@ -2,14 +2,15 @@
 
 Each task cuts its documents into shards and builds the suffix array of each shard's words. Every
 suffix of every benchmark item is searched in it. The documents stay where they are: nothing is
-shuffled. Nor is anything broadcast, so a benchmark may be of any size: tasks read it block by
-block from a copy in the shared folder.
+shuffled. Nor is the benchmark broadcast, so it may be of any size: tasks read it block by block
+from a copy in the shared folder.
 
 Words are runs of digits, ASCII letters and non-ASCII characters, and A-Z counts as a-z.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tallymill.llm.arrays import flat_bytes, offsets_of, ranges, to_binary, to_lists
 from tallymill.llm.dedup.suffix_array import SuffixArray
-from tallymill.llm.tasks import over_texts, utf8
+from tallymill.llm.tasks import over_texts, per_worker, utf8
 from tallymill.plans.reuse import saved
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
 _ITEMS_PER_BLOCK = 2048
+_REMEMBERED_BYTES = 32 << 20
 
 
 def overlap(
@@ -48,9 +50,8 @@ def overlap(
     items = saved(benchmark.select("item_id", utf8("text").alias("text")).distinct(), "benchmark")
     id_type = items.schema["item_id"].dataType
     match = f"start: int, length: int, item_id: {id_type.simpleString()}, item_start: int"
-    search = partial(
-        _search_shard, files=items.inputFiles(), window=window_words, id_type=to_arrow_type(id_type)
-    )
+    blocks = per_worker(items.sparkSession, partial(_Blocks, items.inputFiles()))
+    search = partial(_search_shard, blocks, window_words, to_arrow_type(id_type))
     return over_texts(search, text, f"n_words bigint, matches array<struct<{match}>>", shard_bytes)
 
 
@@ -96,8 +97,36 @@ def _covered_words(matches: Column) -> Column:
     return F.aggregate(matches, progress(F.lit(0), F.lit(0)), add)["count"].cast("bigint")
 
 
+class _Block(NamedTuple):
+    """Some items' ids, their words, and each item's offset among those."""
+
+    item_ids: pa.Array
+    words: pa.Array
+    offsets: np.ndarray
+
+
+class _Blocks:
+    """The benchmark in these files, which is read only once if it is small enough to keep."""
+
+    def __init__(self, files: Sequence[str]):
+        self._files, self._remembered = files, None
+
+    def __iter__(self) -> Iterator[_Block]:
+        return self._read() if self._remembered is None else iter(self._remembered)
+
+    def _read(self) -> Iterator[_Block]:
+        blocks, size = [], 0
+        for system, path in map(FileSystem.from_uri, self._files):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                for items in file.iter_batches(_ITEMS_PER_BLOCK, use_threads=False):
+                    yield (block := _Block(items["item_id"], *_words(items["text"])))
+                    size += items.nbytes
+                    blocks = [*blocks, block] if size <= _REMEMBERED_BYTES else None
+        self._remembered = blocks
+
+
 def _search_shard(
-    texts: pa.Array, files: Sequence[str], window: int, id_type: pa.DataType
+    blocks: Callable[[], _Blocks], window: int, id_type: pa.DataType, texts: pa.Array
 ) -> pa.StructArray:
     words, offsets = _words(texts)
     coded = words.dictionary_encode()
@@ -107,8 +136,7 @@ def _search_shard(
     shard = SuffixArray(symbols)
 
     found, ids = [np.empty((0, 3), np.int64)], [pa.array([], id_type)]
-    for items in _blocks(files):
-        item_words, item_offsets = _words(items["text"])
+    for item_ids, item_words, item_offsets in blocks():
         known = pc.index_in(item_words, value_set=coded.dictionary).fill_null(-1)
         test, item_starts = _terminated(known, item_offsets, -1)
         sizes = np.diff(item_offsets)
@@ -119,7 +147,7 @@ def _search_shard(
         item = np.searchsorted(item_starts, matches[:, 0], "right") - 1
         matches[:, 0] -= item_starts[item]
         found.append(matches)
-        ids.append(items["item_id"].take(item))
+        ids.append(item_ids.take(item))
 
     item_start, position, length = np.concatenate(found).T
     doc = np.searchsorted(doc_starts, position, "right") - 1
@@ -134,13 +162,6 @@ def _search_shard(
     return pa.record_batch({"n_words": np.diff(offsets), "matches": matches}).to_struct_array()
 
 
-def _blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for uri in files:
-        system, path = FileSystem.from_uri(uri)
-        with pq.ParquetFile(path, filesystem=system) as file:
-            yield from file.iter_batches(_ITEMS_PER_BLOCK, use_threads=False)
-
-
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and each text's offset among them."""
     data, offsets = flat_bytes(texts)

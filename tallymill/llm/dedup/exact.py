@@ -46,7 +46,7 @@ def drop_duplicates(docs: DataFrame, first_digit_bytes: int = FIRST_DIGIT_BYTES)
 
 
 def _partition(docs: DataFrame, width: int, keep_text: bool) -> DataFrame:
-    """Every row's `fields` and verdict, and with `keep_text` the `text` of the kept rows."""
+    """Every row's `fields` and outcome, and with `keep_text` the `text` of the kept rows."""
     if width < 1:
         raise ValueError("first_digit_bytes must be positive")
     fields = F.struct("*").dropFields("text").alias("fields")

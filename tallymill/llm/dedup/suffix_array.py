@@ -24,7 +24,7 @@ class SuffixArray:
 
         The suffix at each of `starts` is searched, and counts where at least its `shortest` number
         of symbols occur. A match is given once, at its full length: it cannot be extended either
-        way. Every passage of `test` ends in a symbol that the shard lacks.
+        way. Every passage of `test` ends in a symbol that the shard lacks, and none has its last.
         """
         low, high = self._ranges(test, starts, shortest)
         matches = [np.empty((0, 3), np.int64)]

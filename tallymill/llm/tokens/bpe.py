@@ -21,7 +21,7 @@ from tallymill.llm.arrays import (
 )
 from tallymill.llm.tasks import over_texts, per_worker
 from tallymill.llm.tokens.automaton import TokenAutomaton
-from tallymill.llm.tokens.pieces import SLICE_BYTES, TOKEN_IDS, CachedEncoder, encode_by_pieces
+from tallymill.llm.tokens.pieces import SLICE_BYTES, CachedEncoder, encode_by_pieces
 from tallymill.llm.tokens.vocabulary import (
     WORD_END,
     byte_letters,
