@@ -95,7 +95,8 @@ def _hottest(counted: DataFrame) -> pa.Table:
     spark, work = counted.sparkSession, F.col("_work")
     partitions = shuffle_partitions(spark)
     # Every key also adds its work to a null entry, which so holds the total and sorts first.
-    entries = F.when(work >= _min_rows(spark), F.array(F.lit(None), F.struct(*counted.columns)))
+    own = F.struct(*counted.columns).cast(counted.schema.toNullable())
+    entries = F.when(work >= _min_rows(spark), F.array(F.lit(None), own))
     largest = (
         counted.select(work, F.explode_outer(entries).alias("entry"))
         .groupBy("entry")

@@ -93,3 +93,8 @@ def test_hot_keys_are_found_with_pieces_by_their_share(spark):
 def test_even_or_small_tables_have_no_hot_keys(spark):
     assert hot_keys(spark.range(8_000_000).selectExpr("id % 40 AS key"), ["key"]) is None
     assert hot_keys(spark.range(100).selectExpr("0 AS key"), ["key"]) is None
+
+
+def test_a_key_may_be_a_struct_whose_fields_are_never_null(spark, as_if_large):
+    hot = hot_keys(spark.range(99).selectExpr("struct(greatest(id, 50) AS n) AS key"), ["key"])
+    assert rows_of(hot.select("key.n")) == [(50,)]
