@@ -33,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     spans = saved(_repeated_spans(windows), "line-spans")
 
     rows = docs.select(document, F.struct("*").alias("row"))
-    rows = join(rows, spans, ["document"], "left", right_is_unique=True)
+    rows = join(rows, spans, ["document"], "left", right_is_unique=True, may_broadcast=False)
     rows = computed_once(rows, lines=_lines(F.col("row.text")), cut=F.coalesce("spans", F.array()))
     rows = computed_once(rows, kept=_outside(F.col("lines"), F.col("cut")))
     n_lines = F.zeroifnull(F.array_size("lines"))
@@ -77,7 +77,7 @@ def _repeated_spans(windows: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("earliest"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
-    occurrences = join(windows, repeated, ["digest"], right_is_unique=True)
+    occurrences = join(windows, repeated, ["digest"], right_is_unique=True, may_broadcast=False)
     later = occurrences.where(F.col("place") != F.col("earliest")).select("place.*")
     covered = F.sort_array(F.collect_set(F.struct("first", "last"))).alias("covered")
     gathered = later.groupBy("document").agg(covered)
