@@ -63,8 +63,9 @@ def drop_near_duplicates(
     chosen = groups.groupBy("component").agg(F.min("first").alias("key"))
 
     copy_no = F.row_number().over(Window.partitionBy("key").orderBy("key.hash"))
+    key = key.cast(chosen.schema["key"].dataType)
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    # Spark drops repeated rows before this shuffle, and the join needs no other.
+    # Spark drops repeated rows before this shuffle. With keys of one type, the join needs no other.
     unrepeated = rows.withColumn("copy_no", copy_no).where("copy_no = 1")
     return unrepeated.join(chosen, "key", "semi").select("row.*")
 

@@ -6,9 +6,10 @@ import pytest
 import xxhash
 
 from tallymill.llm import queries
+from tallymill.llm.corpus import load
 from tallymill.llm.dedup.hamming_trie import spanning_links
 from tallymill.llm.dedup.simhash import drop_near_duplicates, fingerprint, group_near_duplicates
-from tests.helpers import bag, flood_fill, rows_of
+from tests.helpers import bag, flood_fill, physical_plan, rows_of
 from tests.llm.helpers import CLASHING_NAMES, prose, with_clashing_columns
 
 
@@ -90,3 +91,11 @@ def test_near_copies_repeated_rows_and_null_ids(documents):
     )
     stay = [(5, f"{text} 5"), (5, other), (None, third), (30, " ")]
     assert bag(drop_near_duplicates(docs)) == bag((*row, *CLASHING_NAMES) for row in stay)
+
+
+def test_dropping_near_copies_shuffles_the_texts_once(spark, sample_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(drop_near_duplicates(load(spark, sample_dir, "documents")))
+    # One shuffle by key moves the documents, and the other the keys that are chosen.
+    assert len(re.findall(r"Exchange hashpartitioning\((?!fingerprint|node|component)", plan)) == 2
+    assert re.search("WindowGroupLimit .* Partial", plan)
