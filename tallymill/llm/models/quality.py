@@ -17,6 +17,7 @@ from tallymill.llm.arrays import list_offsets, offsets_of, row_of_each, to_lists
 from tallymill.llm.corpus import bounded_sample
 from tallymill.llm.models import crf
 from tallymill.llm.tasks import over_texts
+from tallymill.plans.reuse import computed_once
 
 THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS = 2000
@@ -53,7 +54,8 @@ def fit_quality(
     chosen = bounded_sample(usable.select("doc_id", "quality"), max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = (
-        labelled.select("quality", over_texts(_count_lists, "text", "array<int>").alias("counts"))
+        computed_once(labelled, counts=over_texts(_count_lists, "text", "array<int>"))
+        .select("quality", "counts")
         .where(F.array_size("counts") <= max_lines * len(_COUNTS))
         .distinct()
         .orderBy(F.xxhash64("counts"), "quality")
