@@ -35,7 +35,11 @@ def over_texts(
     """
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        results = [function(part) for part in text_slices(texts, slice_bytes)]
+        results = []
+        for part in text_slices(texts, slice_bytes):
+            results.append(function(part))
+            # Arrow would keep the freed memory, which the executor's other processes need.
+            pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results or [function(texts)])
 
     return F.arrow_udf(over_batch, return_type)(utf8(text))

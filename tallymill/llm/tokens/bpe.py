@@ -21,7 +21,7 @@ from tallymill.llm.arrays import (
 )
 from tallymill.llm.tasks import over_texts, per_worker
 from tallymill.llm.tokens.automaton import TokenAutomaton
-from tallymill.llm.tokens.pieces import SLICE_BYTES, CachedEncoder, encode_by_pieces
+from tallymill.llm.tokens.pieces import CACHE_BYTES, CachedEncoder, encode_by_pieces
 from tallymill.llm.tokens.vocabulary import (
     WORD_END,
     byte_letters,
@@ -48,7 +48,7 @@ class BytePairTokenizer:
 
         Special tokens inside the text get their own ids. Null has no ids, like an empty text.
         """
-        return over_texts(lambda texts: self._codec().encode(texts), text, _IDS, SLICE_BYTES)
+        return over_texts(lambda texts: self._codec().encode(texts), text, _IDS)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text that the tokens spell, special ones included, with a space for a word's end.
@@ -65,15 +65,15 @@ class BytePairTokenizer:
             fields = {"token_ids": ids, "decoded": self._codec().decode(ids)}
             return pa.record_batch(fields).to_struct_array()
 
-        return over_texts(both, text, f"token_ids {_IDS}, decoded string", SLICE_BYTES)
+        return over_texts(both, text, f"token_ids {_IDS}, decoded string")
 
 
 class Codec:
     """What `BytePairTokenizer` does to one Arrow array."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self._vocabulary = parse_vocabulary(definition)
-        self._cached_pieces = CachedEncoder(self._encode_pieces)
+        self._cached_pieces = CachedEncoder(self._encode_pieces, cache_bytes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts, which are given as bytes."""
@@ -128,8 +128,8 @@ class Codec:
 class LibraryCodec(Codec):
     """A codec that leaves the merging to the `tokenizers` library, many words in one call."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
+        super().__init__(definition, cache_bytes)
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._library = Tokenizer(Tokenizer.from_str(definition).model)

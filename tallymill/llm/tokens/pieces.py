@@ -11,9 +11,7 @@ from tallymill.llm.arrays import flat_bytes, joined_lists, to_binary
 from tallymill.llm.tokens.vocabulary import PIECE_STARTS
 
 TOKEN_IDS = pa.list_(pa.int32())
-CACHE_BYTES = 32 << 20
-# The whole cache is searched for each slice of texts, so slices should not be much smaller.
-SLICE_BYTES = 4 << 20
+CACHE_BYTES = 16 << 20
 # The first bytes of the characters beyond ASCII among which there is white space.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 

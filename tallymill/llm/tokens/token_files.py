@@ -21,7 +21,6 @@ from tallymill.llm.arrays import flat_bytes, list_offsets, runs_of_rows, to_bina
 from tallymill.llm.tasks import per_worker, utf8
 from tallymill.llm.tokens.bpe import Codec, LibraryCodec
 from tallymill.llm.tokens.pfor import PERCENTILE
-from tallymill.llm.tokens.pieces import SLICE_BYTES
 from tallymill.llm.tokens.shard import ShardReader, ShardWriter
 from tallymill.llm.tokens.vocabulary import read_definition
 from tallymill.plans.sizing import shuffle_partitions
@@ -29,6 +28,9 @@ from tallymill.sources.folders import Folder
 
 TOKENS_PER_SHARD = 1 << 26
 _TOKENS_PER_READ = 1 << 19
+# A writer holds no results, so it can afford a larger cache of pieces. All of that is searched for
+# each slice of texts, so the slices are larger too.
+_CACHE_BYTES, _SLICE_BYTES = 32 << 20, 4 << 20
 _MANIFEST = "range_no int, shard_no int, file string, n_documents bigint, n_tokens bigint"
 
 
@@ -49,10 +51,11 @@ def write_token_files(
     spark = docs.sparkSession
     shards = Folder(spark, f"{folder}/shards")
     shards.create()
+    codec = partial(LibraryCodec, read_definition(tokenizer_file), _CACHE_BYTES)
     write = partial(
         _write_range,
         uri=shards.escaped_uri,
-        codec=per_worker(spark, partial(LibraryCodec, read_definition(tokenizer_file))),
+        codec=per_worker(spark, codec),
         end_id=end_id,
         percentile=percentile,
         tokens_per_shard=tokens_per_shard,
@@ -92,7 +95,7 @@ def _write_range(
 ) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
     range_no = TaskContext.get().partitionId()
-    size = min(SLICE_BYTES, tokens_per_shard)
+    size = min(_SLICE_BYTES, tokens_per_shard)
     parts = (
         batch[rows]
         for batch in batches
