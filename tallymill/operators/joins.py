@@ -12,6 +12,7 @@ from tallymill.plans.skew import (
     PIECES,
     attach_bounded,
     can_match,
+    hot_by_weight,
     hot_join_keys,
     hot_keys,
     row_salt,
@@ -31,6 +32,7 @@ def join(
     null_safe: bool = False,
     right_is_unique: bool = False,
     may_broadcast: bool = True,
+    left_weights: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on `keys`, returning the keys, then the other left and right columns.
 
@@ -40,6 +42,8 @@ def join(
     broadcast side, the rows with many partners are dealt out evenly.
     `right_is_unique` promises one right row per key, which saves counting the keys of both sides.
     Where both sides grow with the input, turn `may_broadcast` off to get one plan at every size.
+    If the left side is counted already, give `left_weights` beside a unique right side, and it is
+    not searched for hot keys. That table has some of the keys, and last their number of rows.
     """
     if how not in get_args(JoinType):
         raise ValueError(f"unknown join type {how!r}; use one of {', '.join(get_args(JoinType))}")
@@ -55,7 +59,7 @@ def join(
         right = right if right_is_unique else _dealt_out(right, left, keys, null_safe)
         left = F.broadcast(left)
     else:
-        left, right, salts = _balanced(left, right, keys, null_safe, right_is_unique)
+        left, right, salts = _balanced(left, right, keys, null_safe, right_is_unique, left_weights)
         if in_memory or not may_broadcast:
             right = right.hint("shuffle_hash" if in_memory else "merge")
 
@@ -126,25 +130,32 @@ def _dealt_out(
 
 
 def _balanced(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool, right_is_unique: bool
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    null_safe: bool,
+    right_is_unique: bool,
+    left_weights: DataFrame | None,
 ) -> tuple[DataFrame, DataFrame, list[tuple[str, str]]]:
     """Both sides with their hot keys cut, and the columns of each cut's pieces and copies.
 
     If anything was cut, partners now agree in `_left_cell` and `_right_cell`.
     """
-    if right_is_unique:
+    if not right_is_unique:
+        hot_left, hot_right = hot_join_keys(left, right, keys, null_safe)
+    elif left_weights is None:
         hot_left, hot_right = hot_keys(left, keys), None
     else:
-        hot_left, hot_right = hot_join_keys(left, right, keys, null_safe)
+        hot_left, hot_right = hot_by_weight(left_weights), None
     salts, matched = [], [(key, key) for key in keys]
     if hot_left is not None:
-        left = _scattered(left, hot_left, keys, "_left_piece", evenly=not right_is_unique)
-        right = _repeated(right, hot_left, keys, "_for_left_piece", null_safe)
+        left = _scattered(left, hot_left, "_left_piece", evenly=not right_is_unique)
+        right = _repeated(right, hot_left, "_for_left_piece", null_safe)
         salts.append(("_left_piece", "_for_left_piece"))
         matched.append(("_left_piece", "_for_left_piece"))
     if hot_right is not None:
-        right = _scattered(right, hot_right, keys, "_right_piece", evenly=True)
-        left = _repeated(left, hot_right, keys, "_for_right_piece", null_safe)
+        right = _scattered(right, hot_right, "_right_piece", evenly=True)
+        left = _repeated(left, hot_right, "_for_right_piece", null_safe)
         salts.append(("_right_piece", "_for_right_piece"))
         matched.append(("_for_right_piece", "_right_piece"))
     if not salts:
@@ -159,15 +170,13 @@ def _balanced(
     return left.repartition(count, "_left_cell"), right.repartition(count, "_right_cell"), salts
 
 
-def _scattered(
-    rows: DataFrame, hot: DataFrame, keys: Sequence[str], piece: str, evenly: bool
-) -> DataFrame:
+def _scattered(rows: DataFrame, hot: DataFrame, piece: str, evenly: bool) -> DataFrame:
     """Give each row of a hot key a `piece` from 1 up, and the other rows 0.
 
     With `evenly`, equal rows of one partition are told apart by their position. The hot rows are
     sorted for that, so that a task that runs again gives out the same pieces.
     """
-    tagged, salt = attach_bounded(rows, hot, keys), row_salt(rows)
+    tagged, salt = attach_bounded(rows, hot, hot.drop(PIECES).columns), row_salt(rows)
     if evenly:
         tagged = tagged.withColumn(piece, F.when(F.col(PIECES).isNotNull(), salt))
         tagged = tagged.sortWithinPartitions(F.asc_nulls_last(piece))
@@ -175,10 +184,9 @@ def _scattered(
     return tagged.withColumn(piece, F.zeroifnull(F.pmod(salt, F.col(PIECES)) + 1)).drop(PIECES)
 
 
-def _repeated(
-    partners: DataFrame, hot: DataFrame, keys: Sequence[str], copy: str, null_safe: bool
-) -> DataFrame:
+def _repeated(partners: DataFrame, hot: DataFrame, copy: str, null_safe: bool) -> DataFrame:
     """Make a `copy` of each partner of a hot key for each of its pieces; other rows get 0."""
+    keys = hot.drop(PIECES).columns
     tagged = attach_bounded(partners, hot.where(can_match(keys, null_safe)), keys)
     every_piece = F.coalesce(F.sequence(F.lit(1), F.col(PIECES)), F.array(F.lit(0)))
     return tagged.withColumn(copy, F.explode(every_piece)).drop(PIECES)

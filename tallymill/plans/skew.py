@@ -32,8 +32,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys in a sample of `rows` with the number of `PIECES` for each, or None if none."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _min_rows(rows.sparkSession))
     sample = rows.select(*keys).sample(fraction, seed=0)
-    hottest = _hottest(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_work")))
-    return _to_cut(rows, hottest.select(list(keys)), hottest[PIECES].to_numpy())
+    return hot_by_weight(sample.withColumn("_weight", F.lit(1 / fraction)))
+
+
+def hot_by_weight(weights: DataFrame) -> DataFrame | None:
+    """What `hot_keys` gives, for keys beside a last column with the rows that each stands for."""
+    *keys, weight = weights.columns
+    hottest = _hottest(weights.groupBy(*keys).agg(F.sum(weight).alias("_work")))
+    return _to_cut(weights, hottest.select(keys), hottest[PIECES].to_numpy())
 
 
 def hot_join_keys(

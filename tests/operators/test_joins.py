@@ -139,3 +139,17 @@ def test_set_operations_match_columns_by_name(table):
     left, right = table("x int, y int", [(1, 2), (2, 1)]), table("y int, x int", [(2, 1)])
     assert bag(sets.intersect(left, right)) == {(1, 2): 1}
     assert bag(sets.subtract(left, right)) == {(2, 1): 1}
+
+
+def test_known_weights_of_one_key_column_decide_what_is_split(table, as_if_large):
+    rows = [(n % 2, n % 3, n) for n in range(600)]
+    left = table("a int, b int, x int", rows)
+    right = table("a int, b int, y int", [(0, 0, 7), (1, 1, 8)])
+    weights = table("a int, weight double", [(0, 5e5), (0, 5e5), (1, 1.0)])
+
+    joined = join(left, right, ["a", "b"], "left", right_is_unique=True, left_weights=weights)
+
+    partners = {(0, 0): 7, (1, 1): 8}
+    assert bag(joined) == bag((*row, partners.get(row[:2])) for row in rows)
+    tasks = bag(joined.select("y", F.spark_partition_id().alias("task")).distinct().select("y"))
+    assert tasks[(7,)] > 4 and tasks[(8,)] == 1
