@@ -5,8 +5,8 @@ of bytes, until a bucket holds one document or its texts have ended. Bytes are c
 are, so no digest can make two texts equal.
 
 Most documents are alone after the first digit, and only the others go on. Digits grow eightfold,
-so that long copies need few levels. Buckets are counted before the shuffle, and hot ones are split
-when their rows fetch the counts.
+so that long copies need few levels. Buckets are counted before the shuffle, and those with many
+rows or many bytes are split when their rows fetch the counts.
 """
 
 from functools import reduce
@@ -22,6 +22,8 @@ FIRST_DIGIT_BYTES = 256
 _DIGIT_GROWTH = 8
 _WIDEST_DIGIT = 1 << 20
 _DIGIT = ["bucket", "digit"]
+# In the search for hot buckets, so many bytes of text weigh as much as one more row.
+_BYTES_PER_ROW = 1024
 
 
 def mark_duplicates(docs: DataFrame, first_digit_bytes: int = FIRST_DIGIT_BYTES) -> DataFrame:
@@ -64,12 +66,7 @@ def _partition(docs: DataFrame, width: int, keep_text: bool) -> DataFrame:
 def _split(rows: DataFrame, offset: int, width: int, keep_text: bool) -> DataFrame:
     """Split each `bucket` by one digit. `kept` stays null for the rows that need another level."""
     rows = rows.withColumn("digit", F.substring(utf8("text"), offset + 1, width))
-    counted = rows.groupBy(*_DIGIT).agg(
-        F.count("*").alias("size"), F.max(F.struct("doc_id", "row")).alias("last")
-    )
-    shared = counted.where(F.col("size") > 1).withColumn("child", F.monotonically_increasing_id())
-    shared = saved(shared, "radix-buckets")
-    placed = join(rows, shared, _DIGIT, "left", right_is_unique=True, may_broadcast=False)
+    placed = _placed(rows, saved(_shared_buckets(rows), "radix-buckets"))
 
     alone = F.col("size").isNull()
     # The first level gives out the row numbers that break ties, so no group can end before that.
@@ -85,3 +82,28 @@ def _split(rows: DataFrame, offset: int, width: int, keep_text: bool) -> DataFra
         F.coalesce("size", F.lit(1)).alias("group_size"),
         kept.alias("kept"),
     )
+
+
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """Each `child` bucket of several rows, with its `size`, its `weight` and its `last` row."""
+    counted = rows.groupBy(*_DIGIT).agg(
+        F.count("*").alias("size"),
+        F.sum(1 + F.length(utf8("text")) / _BYTES_PER_ROW).alias("weight"),
+        F.max(F.struct("doc_id", "row")).alias("last"),
+    )
+    return counted.where(F.col("size") > 1).withColumn("child", F.monotonically_increasing_id())
+
+
+def _placed(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Every row beside its `shared` bucket, if it has one."""
+    # The list of hot buckets is broadcast, so it names them by a hash instead of their wide digits.
+    rows, shared = (side.withColumn("route", F.xxhash64(*_DIGIT)) for side in (rows, shared))
+    return join(
+        rows,
+        shared,
+        ["route", *_DIGIT],
+        "left",
+        right_is_unique=True,
+        may_broadcast=False,
+        left_weights=shared.select("route", "weight"),
+    )

@@ -1,7 +1,10 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tallymill.llm.dedup.exact import drop_duplicates, mark_duplicates
+from tallymill.plans.skew import MIN_ROWS_SETTING
 from tests.helpers import bag, rows_of
 from tests.llm.helpers import CLASHING_NAMES, with_clashing_columns
 
@@ -34,6 +37,15 @@ def test_a_text_that_a_third_of_the_rows_have_is_split_and_still_one_group(docum
     assert bag(mark_duplicates(documents(rows))) == bag(grouped_by_text(rows))
 
 
+def test_few_copies_of_a_long_text_are_spread_over_tasks(documents, configure):
+    configure(MIN_ROWS_SETTING, "1000")
+    rows = [(n, "x" * 100_000) for n in range(60)]
+    marked = mark_duplicates(documents(rows), first_digit_bytes=1 << 14)
+    assert bag(marked) == bag(grouped_by_text(rows))
+    # Each task of the last level has written one file.
+    assert max(bag(marked.select(F.input_file_name())).values()) < 30
+
+
 def test_exactly_one_row_stays_of_repeated_rows_and_null_ids(documents):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "c"), (None, "c"), (2, ""), (3, None)]
     docs = with_clashing_columns(documents(rows))
