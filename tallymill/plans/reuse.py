@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.session import changed_setting
+from tallymill.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +54,19 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def resumed(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that a run has finished under `path`; if none has, `compute` is saved there now.
+
+    Every attempt writes to a new folder and then marks it, so a half-written one is never read.
+    """
+    finished = Folder(spark, f"{path}/finished")
+    if not finished.names():
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        compute().write.parquet(f"{path}/{attempt}")
+        finished.add_marker(attempt)
+    return spark.read.parquet(f"{path}/{finished.names()[0]}")
+
+
 @contextmanager
 def cached(
     rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER

@@ -98,3 +98,14 @@ def test_even_or_small_tables_have_no_hot_keys(spark):
 def test_a_key_may_be_a_struct_whose_fields_are_never_null(spark, as_if_large):
     hot = hot_keys(spark.range(99).selectExpr("struct(greatest(id, 50) AS n) AS key"), ["key"])
     assert rows_of(hot.select("key.n")) == [(50,)]
+
+
+def test_a_finished_table_is_resumed_and_a_broken_attempt_is_not(spark, folder):
+    failing = spark.range(3).select(F.when(F.col("id") < 2, 0).otherwise(F.raise_error("lost")))
+    with pytest.raises(Exception, match="lost"):
+        reuse.resumed(spark, folder("step"), lambda: failing.toDF("id"))
+
+    compute = Mock(return_value=spark.range(3))
+    for _ in range(2):
+        assert bag(reuse.resumed(spark, folder("step"), compute)) == bag([(0,), (1,), (2,)])
+    compute.assert_called_once()
