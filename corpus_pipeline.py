@@ -5,9 +5,12 @@ first four only drop rows and leave all columns as they are. A null text counts
 empty table stays empty; the operators' docstrings have the details.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
 from tallymill.llm.corpus import load
 from tallymill.llm.dedup.decontamination import drop_contaminated
 from tallymill.llm.dedup.exact import drop_duplicates
@@ -16,7 +19,7 @@ from tallymill.llm.models.quality import drop_low_quality
 from tallymill.llm.queries import BYTE_TOKENIZER, quality_model
 from tallymill.llm.tokens.bpe import BytePairTokenizer
 from tallymill.llm.tokens.vocabulary import tokenizer_path
-from tallymill.plans.reuse import saved
+from tallymill.plans.reuse import resumed, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents; each result is written as Parquet and reread.
+
+    The results lie in `work_dir`, by default a new place in the shared folder. Give the same one
+    for the same input again, and a run that broke off continues after its last finished stage.
+    """
+    work_dir = work_dir or scratch_path(spark, "corpus-pipeline")
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+        docs = resumed(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(commands={"run": run})
