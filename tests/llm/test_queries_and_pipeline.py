@@ -1,5 +1,6 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -118,6 +119,19 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     )
 
 
+def test_a_run_that_broke_off_repeats_no_finished_stage(spark, corpus, folder, monkeypatch):
+    data_dir = corpus(documents=[{"doc_id": n} for n in range(4)])
+    first = Mock(side_effect=lambda spark, docs, sf_dir: docs.where("doc_id > 0"))
+    second = Mock(side_effect=ConnectionError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, data_dir, folder("work"))
+
+    second.side_effect = lambda spark, docs, sf_dir: docs.where("doc_id < 3").select("doc_id")
+    assert bag(corpus_pipeline.run(spark, data_dir, folder("work"))) == bag([(1,), (2,)])
+    first.assert_called_once()
+
+
 def test_stages_share_one_signature():
     for _, stage in corpus_pipeline.STAGES:
         assert list(inspect.signature(stage).parameters) == ["spark", "docs", "sf_dir"]
