@@ -43,39 +43,48 @@ def mark_duplicates(docs: DataFrame, first_digit_bytes: int = FIRST_DIGIT_BYTES)
 def drop_duplicates(docs: DataFrame, first_digit_bytes: int = FIRST_DIGIT_BYTES) -> DataFrame:
     """The rows that `mark_duplicates` keeps, with all their columns unchanged."""
     kept = _partition(docs, first_digit_bytes, keep_text=True).where("kept")
-    whole = F.col("fields").withField("text", F.col("text"))
+    whole = F.col("fields").withField("text", F.col("head").cast("string"))
     return kept.select(*(whole[name].alias(name) for name in docs.columns))
 
 
 def _partition(docs: DataFrame, width: int, keep_text: bool) -> DataFrame:
-    """Every row's `fields` and outcome, and with `keep_text` the `text` of the kept rows."""
+    """Every row's `fields` and outcome, and with `keep_text` the bytes of a kept text as `head`.
+
+    A text travels as the `head` that is compared already, the `digit` and the `rest`, so a level
+    shuffles no byte twice. The head of a null text, or of one that is not wanted back, stays null.
+    """
     if width < 1:
         raise ValueError("first_digit_bytes must be positive")
     fields = F.struct("*").dropFields("text").alias("fields")
-    rows = docs.select("doc_id", "text", fields, F.lit(0).alias("bucket"), F.lit(0).alias("row"))
-    settled, offset = [], 0
+    head = F.when(F.col("text").isNotNull() & F.lit(keep_text), F.lit(b"")).alias("head")
+    rows = docs.select("doc_id", fields, head, utf8("text").alias("rest"))
+    rows = rows.withColumns({"bucket": F.lit(0), "row": F.lit(0)})
+    settled = []
     while True:
-        level = saved(_split(rows, offset, width, keep_text), "radix-level")
+        level = saved(_split(rows, width, is_first=not settled), "radix-level")
         settled.append(level.where(F.col("kept").isNotNull()))
         rows = level.where(F.col("kept").isNull()).select(*rows.columns)
         if not rows.count():
             return reduce(DataFrame.unionByName, settled)
-        offset, width = offset + width, min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
+        width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
 
 
-def _split(rows: DataFrame, offset: int, width: int, keep_text: bool) -> DataFrame:
+def _split(rows: DataFrame, width: int, is_first: bool) -> DataFrame:
     """Split each `bucket` by one digit. `kept` stays null for the rows that need another level."""
-    rows = rows.withColumn("digit", F.substring(utf8("text"), offset + 1, width))
+    digit, rest = F.substring("rest", 1, width), F.substr("rest", F.lit(width + 1))
+    rows = rows.withColumns({"digit": digit, "rest": rest})
     placed = _placed(rows, saved(_shared_buckets(rows), "radix-buckets"))
 
     alone = F.col("size").isNull()
     # The first level gives out the row numbers that break ties, so no group can end before that.
-    ended = (F.length("digit") < width) & F.lit(offset > 0)
+    ended = (F.length("digit") < width) & F.lit(not is_first)
     kept = F.when(alone, True).when(ended, F.col("row") == F.col("last.row"))
+    head = F.concat("head", "digit")
     return placed.select(
         "doc_id",
         "fields",
-        F.when(kept.isNull() | (kept & F.lit(keep_text)), F.col("text")).alias("text"),
+        F.when(kept.isNull(), head).when(kept, F.concat(head, "rest")).alias("head"),
+        F.when(kept.isNull(), F.col("rest")).alias("rest"),
         F.col("child").alias("bucket"),
         F.monotonically_increasing_id().alias("row"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("last.doc_id")).alias("keep_id"),
@@ -86,9 +95,10 @@ def _split(rows: DataFrame, offset: int, width: int, keep_text: bool) -> DataFra
 
 def _shared_buckets(rows: DataFrame) -> DataFrame:
     """Each `child` bucket of several rows, with its `size`, its `weight` and its `last` row."""
+    carried = sum(F.zeroifnull(F.length(part)) for part in ("head", "digit", "rest"))
     counted = rows.groupBy(*_DIGIT).agg(
         F.count("*").alias("size"),
-        F.sum(1 + F.length(utf8("text")) / _BYTES_PER_ROW).alias("weight"),
+        F.sum(1 + carried / _BYTES_PER_ROW).alias("weight"),
         F.max(F.struct("doc_id", "row")).alias("last"),
     )
     return counted.where(F.col("size") > 1).withColumn("child", F.monotonically_increasing_id())

@@ -25,6 +25,12 @@ def test_texts_that_end_or_differ_at_the_edge_of_a_digit(documents):
     assert bag(mark_duplicates(documents(rows), first_digit_bytes=2)) == bag(grouped_by_text(rows))
 
 
+def test_kept_texts_come_back_whole_when_digits_cut_through_characters(documents):
+    texts = [stem + end for stem in ("", "aé", "a" + "語" * 9) for end in ("", "é", "🙂" * 40)]
+    rows = list(enumerate(texts * 2))
+    assert bag(drop_duplicates(documents(rows), first_digit_bytes=2)) == bag(rows[len(texts) :])
+
+
 def test_very_long_texts_are_compared_to_their_last_byte(documents):
     long = "x" * 1_500_000
     rows = [(1, long + "a"), (2, long + "b"), (3, long + "a"), (4, long)]
