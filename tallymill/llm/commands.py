@@ -10,7 +10,7 @@ from tallymill.llm.dedup.exact import drop_duplicates
 from tallymill.llm.dedup.lines import remove_repeated_lines
 from tallymill.llm.dedup.simhash import drop_near_duplicates
 from tallymill.llm.models import quality
-from tallymill.llm.models.language import fit_languages, identify_language
+from tallymill.llm.models.language import fit_languages, with_language
 from tallymill.llm.models.main_text import (
     fit_main_text,
     label_by_markup,
@@ -42,7 +42,8 @@ def extract_text(spark: SparkSession, source: str, examples: str | None = None)
 def tag_language(spark: SparkSession, source: str, examples: str) -> DataFrame:
     """Set each document's lang, by models of the documents (text, lang) in another table."""
     model = fit_languages(read_files(spark, examples))
-    return read_files(spark, source).withColumn("lang", identify_language("text", model)["lang"])
+    identified = with_language(read_files(spark, source), model, "lang")
+    return identified.withColumn("lang", F.col("lang")["lang"])
 
 
 def filter_quality(

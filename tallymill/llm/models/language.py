@@ -10,58 +10,70 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import flat_bytes
-from tallymill.llm.models.ppm import ContextTree
+from tallymill.llm.arrays import flat_bytes, row_of_each
+from tallymill.llm.models.ppm import ContextTree, gram_ends, joined_code_lengths
 from tallymill.llm.tasks import SLICE_BYTES, over_texts, per_worker, utf8
+from tallymill.operators.joins import join
 from tallymill.plans.reuse import saved
 
 UNDETERMINED = "und"
 ORDER = 3
 MAX_NODES = 2_000_000
 
+_ANSWER = "lang string, score double, bits double"
 _MAX_ORDER = 6
 # No UTF-8 text has this byte. It is the context of a text's first bytes.
 _BEFORE_TEXT = 0xFF
 
 
 class LanguageModel(NamedTuple):
-    """The sorted languages, and a function that gives tasks their context trees."""
+    """The sorted languages, and the `nodes` of their trees as `lang`, `order`, `gram` and `n`.
+
+    `trees` gives tasks the context trees, and is None if they are too large to broadcast.
+    """
 
     languages: list[str]
     order: int
-    trees: Callable[[], list[ContextTree]]
+    nodes: DataFrame
+    trees: Callable[[], list[ContextTree]] | None
 
 
 def fit_languages(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> LanguageModel:
     """Count contexts of up to `order` bytes in every whole `text` that has a `lang`.
 
-    The trees are broadcast, so together they have at most `max_nodes` grams. Each language and
-    context length gets an equal number n of those, and keeps the grams that make up at least one
-    n-th of its text. Rarer ones are coded by an escape. Repeated rows count as often as they occur.
+    Every gram is kept, and repeated rows count as often as they occur. Trees with at most
+    `max_nodes` grams in all are broadcast; larger ones stay in a table that texts are joined with.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", utf8("text").alias("text"))
     counts = labelled.mapInArrow(partial(_count, order=order), "lang string, gram long, n long")
-    longest = saved(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
-    totals = longest.groupBy("lang").agg(F.sum("n").alias("total"))
-    allowance = max_nodes // (max(totals.count(), 1) * (order + 1))
-    if not allowance:
-        raise ValueError("max_nodes leaves no room for so many languages")
-
-    ends = F.array(*(F.col("gram") % (256 << 8 * length) for length in range(order + 1)))
-    nodes = (
-        longest.select("lang", "n", F.posexplode(ends).alias("order", "gram"))
-        .groupBy("lang", "order", "gram")
-        .agg(F.sum("n").alias("n"))
-        .join(F.broadcast(totals), "lang")
-        .where(F.col("n") >= F.col("total") / allowance)
-        .drop("total")
-        .toArrow()
-    )
-    languages = sorted(nodes["lang"].unique().to_pylist())
-    trees = [_tree(nodes.filter(pc.equal(nodes["lang"], each)), order) for each in languages]
-    return LanguageModel(languages, order, per_worker(docs.sparkSession, lambda: trees))
+    longest = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    ends = longest.select("lang", "n", F.posexplode(gram_ends(order)).alias("order", "gram"))
+    summed = ends.groupBy("lang", "order", "gram").agg(F.sum("n").alias("n"))
+    nodes = saved(summed, "language-grams")
+    sizes = dict(nodes.groupBy("lang").count().collect())
+    languages = sorted(sizes)
+    if sum(sizes.values()) > max_nodes:
+        return LanguageModel(languages, order, nodes, None)
+
+    held = nodes.toArrow()
+    trees = [_tree(held.filter(pc.equal(held["lang"], each)), order) for each in languages]
+    return LanguageModel(languages, order, nodes, per_worker(docs.sparkSession, lambda: trees))
+
+
+def with_language(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+    """Set the column `name` to what `identify_language` tells of `text`, by a model of any size."""
+    if model.trees is not None:
+        return docs.withColumn(name, identify_language("text", model))
+
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = saved(docs.select(row, F.struct("*").alias("fields")), "language-texts")
+    text = utf8("fields.text").alias("text")
+    coded = numbered.join(_joined_bits(numbered.select("row", text), model), "row", "left")
+    answer = _chosen(text, F.col("bits"), model.languages)
+    columns = {each: F.col("fields")[each] for each in docs.columns} | {name: answer}
+    return coded.select(*(column.alias(each) for each, column in columns.items()))
 
 
 def identify_language(text: Column | str, model: LanguageModel) -> Column:
@@ -69,10 +81,27 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
 
     The score is the language's posterior chance if all are equally likely beforehand, and ties go
     to the first in the alphabet. For null, a text without a letter, or a model without languages,
-    the answer is `UNDETERMINED` with score 0 and no bits.
+    the answer is `UNDETERMINED` with score 0 and no bits. A column can only use broadcast trees;
+    `with_language` takes any model.
     """
-    answer = "lang string, score double, bits double"
-    return over_texts(partial(_identify, model=model), text, answer)
+    if model.trees is None:
+        raise ValueError("the model's trees are too large to broadcast; use with_language")
+    identify = partial(_identify, languages=model.languages, order=model.order, trees=model.trees)
+    return over_texts(identify, text, _ANSWER)
+
+
+def _joined_bits(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each `row` whose `text` is not empty, the `bits` of its code in every language."""
+    count = partial(_count_by_row, order=model.order)
+    grams = texts.mapInArrow(count, "row long, gram long, n long")
+    weights = saved(grams.groupBy("gram").count(), "text-grams")
+    lengths = joined_code_lengths(weights.select("gram"), model.nodes, model.languages, model.order)
+    coded = join(
+        grams, saved(lengths, "code-lengths"), ["gram"], right_is_unique=True, left_weights=weights
+    )
+    # One aggregation adds up all languages in the same order, so ties stay exact.
+    sums = (F.sum(F.col("n") * F.col("bits")[place]) for place in range(len(model.languages)))
+    return coded.groupBy("row").agg(F.array(*sums).alias("bits"))
 
 
 def _tree(nodes: pa.Table, order: int) -> ContextTree:
@@ -106,20 +135,46 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.record_batch({"lang": languages, "gram": distinct, "n": counts})
 
 
-def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
-    bits = np.zeros((max(len(model.languages), 1), len(texts)))
-    for grams, offsets in _grams(texts, model.order):
+def _count_by_row(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for grams, offsets in _grams(batch["text"], order):
+            each = pa.table({"row": batch["row"].take(row_of_each(offsets)), "gram": grams})
+            groups = each.group_by(["row", "gram"], use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+            yield from counted.to_batches()
+
+
+def _identify(
+    texts: pa.Array, languages: list[str], order: int, trees: Callable[[], list[ContextTree]]
+) -> pa.StructArray:
+    bits = np.zeros((max(len(languages), 1), len(texts)))
+    for grams, offsets in _grams(texts, order):
         coded, present = grams.dictionary_encode(), np.flatnonzero(np.diff(offsets))
         distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        for of_language, tree in zip(bits, model.trees()):
+        for of_language, tree in zip(bits, trees()):
             lengths = tree.code_lengths(distinct).take(codes)
             of_language[present] += np.add.reduceat(lengths, offsets[present])
+    return _choose(texts, bits, languages)
+
+
+def _chosen(text: Column, bits: Column, languages: list[str]) -> Column:
+    """The answer for a text with these `bits` per language, which are null for an empty one."""
+
+    def choose(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        filled = np.zeros((len(texts), len(languages)))
+        coded = lists.is_valid().to_numpy(zero_copy_only=False)
+        filled[coded] = lists.flatten().to_numpy().reshape(-1, len(languages))
+        return _choose(texts, filled.T, languages)
+
+    return F.arrow_udf(choose, _ANSWER)(text, bits)
+
 
+def _choose(texts: pa.Array, bits: np.ndarray, languages: list[str]) -> pa.StructArray:
     lettered = (any(map(str.isalpha, text.decode(errors="replace"))) for text in texts.to_pylist())
-    known = np.fromiter(lettered, bool) & bool(model.languages)
+    known = np.fromiter(lettered, bool) & bool(languages)
     fewest = bits.min(axis=0)
     fields = {
-        "lang": pa.array([UNDETERMINED, *model.languages]).take(known * (bits.argmin(axis=0) + 1)),
+        "lang": pa.array([UNDETERMINED, *languages]).take(known * (bits.argmin(axis=0) + 1)),
         "score": known / np.exp2(fewest - bits).sum(axis=0),
         "bits": pa.array(fewest, mask=~known),
     }

@@ -12,8 +12,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.joins import join, pair_with_each
+from tallymill.plans.reuse import saved
 
 _ALPHABET = 256
+_END = ["lang", "order", "end"]
+_CONTEXT = ["lang", "order", "context"]
 
 
 class _Level(NamedTuple):
@@ -67,11 +74,69 @@ class ContextTree:
         return -np.log2(chances)
 
 
+def joined_code_lengths(
+    grams: DataFrame, nodes: DataFrame, languages: Sequence[str], order: int
+) -> DataFrame:
+    """`ContextTree.code_lengths` by joins with the trees' `nodes` (`lang`, `order`, `gram`, `n`).
+
+    Each of the distinct `grams` gets its `bits` as a list, in the alphabetical order of languages.
+    """
+    seen = nodes.withColumnRenamed("gram", "end")
+    ends = grams.select("gram", F.posexplode(gram_ends(order)).alias("order", "end"))
+    wanted = pair_with_each(ends.withColumn("context", F.shiftright("end", 8)), "lang", languages)
+    known = join(wanted, saved(_contexts(seen), "contexts"), _CONTEXT, right_is_unique=True)
+    levels = join(known, seen, _END, "left", right_is_unique=True)
+
+    level = F.struct("order", "n", "total", "different", "excluded")
+    longest_first = F.sort_array(F.collect_list(level), asc=False).alias("levels")
+    paths = levels.groupBy("gram", "lang").agg(longest_first)
+    coded = paths.select("gram", F.struct("lang", _bits("levels").alias("bits")).alias("code"))
+    return coded.groupBy("gram").agg(F.sort_array(F.collect_list("code"))["bits"].alias("bits"))
+
+
+def gram_ends(order: int) -> Column:
+    """The ends of the column `gram`, from its last byte alone to that with `order` before it."""
+    return F.array(*(F.col("gram") % (256 << 8 * length) for length in range(order + 1)))
+
+
 def last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
     """The grams cut down to their last `count` bytes."""
     return grams & ((1 << 8 * count) - 1)
 
 
+def _contexts(seen: DataFrame) -> DataFrame:
+    """What `_Level` holds of each context, as a table."""
+    order, context = F.col("order"), F.shiftright("end", 8).alias("context")
+    shorter_end = F.expr("`end` % shiftleft(1L, 8 * `order`)").alias("end")
+    shortened = seen.select("lang", "n", context, (order - 1).alias("order"), shorter_end)
+    below = seen.withColumnRenamed("n", "below")
+    placed = join(shortened, below, _END, "left", right_is_unique=True)
+    return placed.groupBy("lang", (order + 1).alias("order"), "context").agg(
+        F.sum("n").alias("total"),
+        F.count("*").alias("different"),
+        F.sum(F.coalesce("below", F.lit(1))).alias("excluded"),
+    )
+
+
+def _bits(levels: str) -> Column:
+    """A byte's code length, from its known contexts with the longest first."""
+
+    def state(chance: Column, excluded: Column, coded: Column) -> Column:
+        return F.struct(chance.alias("chance"), excluded.alias("excluded"), coded.alias("coded"))
+
+    def step(so_far: Column, level: Column) -> Column:
+        escape = level["different"]
+        share = F.coalesce(level["n"], escape) / (level["total"] - so_far["excluded"] + escape)
+        after = state(so_far["chance"] * share, level["excluded"], level["n"].isNotNull())
+        return F.when(so_far["coded"], so_far).otherwise(after)
+
+    def finish(last: Column) -> Column:
+        remaining = F.when(last["coded"], 1).otherwise(_ALPHABET - last["excluded"])
+        return -F.log2(last["chance"] / remaining)
+
+    return F.aggregate(levels, state(F.lit(1.0), F.lit(0).cast("long"), F.lit(False)), step, finish)
+
+
 def _look_up(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.searchsorted(ordered, wanted).clip(max=len(ordered) - 1)
     return places, ordered[places] == wanted

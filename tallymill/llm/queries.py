@@ -12,7 +12,7 @@ from tallymill.llm.dedup.exact import mark_duplicates
 from tallymill.llm.dedup.lines import remove_repeated_lines
 from tallymill.llm.dedup.simhash import group_near_duplicates
 from tallymill.llm.models import crf, quality
-from tallymill.llm.models.language import fit_languages, identify_language
+from tallymill.llm.models.language import fit_languages, with_language
 from tallymill.llm.models.main_text import fit_main_text, label_by_markup, main_text
 from tallymill.llm.tasks import utf8
 from tallymill.llm.tokens.bpe import BytePairTokenizer
@@ -78,8 +78,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, by models of all documents that are not held out."""
     docs = load(spark, data_dir, "documents")
-    found = identify_language("text", fit_languages(docs.where(~held_out()))).alias("found")
-    identified = docs.select("doc_id", held_out().alias("held_out"), found)
+    model = fit_languages(docs.where(~held_out()))
+    texts = docs.select("doc_id", held_out().alias("held_out"), "text")
+    identified = with_language(texts, model, "found")
     predicted = F.col("found.lang").alias("lang_pred")
     return identified.select("doc_id", "held_out", predicted, "found.score")
 

@@ -4,10 +4,11 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.llm import queries
-from tallymill.llm.models.language import fit_languages, identify_language
-from tests.helpers import rows_of
+from tallymill.llm.models.language import fit_languages, identify_language, with_language
+from tests.helpers import bag, rows_of
 from tests.llm.helpers import prose, with_clashing_columns
 
 TRAINING = "lang string, text string"
@@ -50,9 +51,49 @@ def test_code_lengths_equal_those_of_a_plain_coder(table, documents, order):
     )
 
 
-def test_a_pruned_tree_is_bounded_and_its_chances_still_sum_to_one(table):
-    (tree,) = fit_languages(table(TRAINING, [("xx", prose(1, 3000))]), max_nodes=400).trees()
-    assert 0 < tree.size <= 400
+def test_rare_grams_count_however_much_text_a_language_has(table, documents):
+    training, texts = [prose(1, 100_000), "quiz"], ["quiz", prose(2, 30)]
+    model = fit_languages(table(TRAINING, [("xx", text) for text in training]))
+    assert [bits for *_, bits in identified(documents, model, texts)] == pytest.approx(
+        [plain_code_length(training, text, model.order) for text in texts]
+    )
+
+
+@pytest.mark.parametrize("order", [0, 3, 6])
+def test_joined_code_lengths_equal_those_of_a_plain_coder(table, documents, order):
+    training = {"xx": [prose(1, 200), "é\x00"], "yy": [prose(2, 50), "quiz"]}
+    texts = [prose(3, 30), prose(2, 50), "q", "thé \x00 中"]
+    rows = [(lang, text) for lang, known in training.items() for text in known]
+    model = fit_languages(table(TRAINING, rows), order, max_nodes=10)
+    found = with_language(documents(enumerate(texts)), model, "found")
+    answers = dict(rows_of(found.select("text", "found")))
+    for text in texts:
+        bits, lang = min((plain_code_length(training[xx], text, order), xx) for xx in training)
+        assert answers[text][::2] == (lang, pytest.approx(bits))
+
+
+def test_a_join_answers_every_row_as_the_broadcast_trees_do(table, as_if_large):
+    training = table(TRAINING, [("b", "aa"), ("a", "aa"), ("z", "zz"), (None, "qq"), ("e", "")])
+    rows = [(None, None), (1, ""), (1, "12 ?"), (2, "zz a"), *[(None, "aa" * 99)] * 30]
+    docs = with_clashing_columns(table("doc_id bigint, text string", rows))
+    joined = with_language(docs, fit_languages(training, max_nodes=1), "found")
+    direct = with_language(docs, fit_languages(training), "found")
+    assert joined.dtypes == direct.dtypes
+    rounded = F.struct("found.lang", F.round("found.score", 9), F.round("found.bits", 6))
+    assert bag(joined.withColumn("found", rounded)) == bag(direct.withColumn("found", rounded))
+
+
+def test_trees_beyond_the_bound_stay_whole_and_are_not_broadcast(table):
+    training = table(TRAINING, [("xx", prose(1, 3000))])
+    model, (tree,) = fit_languages(training, max_nodes=400), fit_languages(training).trees()
+    assert model.trees is None
+    assert model.nodes.count() == tree.size > 400
+    with pytest.raises(ValueError, match="with_language"):
+        identify_language("text", model)
+
+
+def test_the_chances_of_a_tree_sum_to_one(table):
+    (tree,) = fit_languages(table(TRAINING, [("xx", prose(1, 3000))])).trees()
     for context in (b" th", b"her", b"qqq", b"\xff\xff\xff"):
         grams = (int.from_bytes(context) << 8) + np.arange(256)
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
