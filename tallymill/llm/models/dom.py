@@ -1,6 +1,7 @@
 """A web page as a tree of its block elements, whose leaves are the blocks of visible text."""
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from enum import Enum, auto
 from html.parser import HTMLParser
@@ -46,8 +47,6 @@ _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
-# As in browsers, elements below this depth become siblings; their text is kept.
-_MAX_DEPTH = 256
 
 
 class Cue(Enum):
@@ -96,7 +95,10 @@ def parse_page(html: str) -> Page:
 class _OpenElement:
     tag: str
     node: int
-    is_block: bool
+    # Where among the open elements the nearest block is, and the nearest block or unseen tag. No
+    # tag has to search for them, so the time stays linear however deep a page is.
+    block: int
+    scope: int
     in_link: bool = False
     in_code: bool = False
     unseen: bool = False
@@ -106,23 +108,26 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes, self.title = [Node(parent=-1, depth=0, tag="html")], ""
-        self._open = [_OpenElement("", node=0, is_block=True)]
+        self._open = [_OpenElement("", node=0, block=0, scope=0)]
+        self._places = defaultdict(list)
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self._end_implied(tag)
-        if tag in ("br", "hr") or (is_block and len(self._open) >= _MAX_DEPTH):
+        if tag in ("br", "hr"):
             self.handle_data(" ")
-        if tag in _VOID_TAGS or len(self._open) >= _MAX_DEPTH + (tag in _UNSEEN_TAGS):
+        if tag in _VOID_TAGS:
             return
+        index = len(self._open)
         attributes, outer = {name: value or "" for name, value in attrs}, self._open[-1]
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         element = _OpenElement(
             tag,
             outer.node,
-            is_block,
+            block=index if is_block else outer.block,
+            scope=index if is_block or tag in _UNSEEN_TAGS else outer.scope,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
             in_code=outer.in_code or tag in ("pre", "code"),
             unseen=outer.unseen or tag in _UNSEEN_TAGS or bool(hidden and tag != "body"),
@@ -133,19 +138,19 @@ class _TreeBuilder(HTMLParser):
             self._add_node(tag=tag, classes=attributes.get("class", ""), cue=cue)
             element.node = len(self.nodes) - 1
         self._open.append(element)
+        self._places[tag].append(index)
 
     def handle_endtag(self, tag: str) -> None:
-        for index in range(len(self._open) - 1, 0, -1):
-            if self._open[index].tag == tag:
-                ended, *inside = self._open[index:]
-                if ended.is_block or ended.unseen or not any(each.is_block for each in inside):
-                    self._close_from(index)
-                elif tag == "a":
-                    # A link that ends inside a block leaves the block open.
-                    for element in (ended, *inside):
-                        element.in_link = False
-                return
-        if tag in _BLOCK_TAGS or tag == "br":
+        if places := self._places.get(tag):
+            index = places[-1]
+            ended = self._open[index]
+            if tag in _BLOCK_TAGS or ended.unseen or self._open[-1].block < index:
+                self._close_from(index)
+            elif tag == "a" and ended.in_link:
+                # A link that ends inside a block leaves the block open.
+                for element in self._open[index:]:
+                    element.in_link = False
+        elif tag in _BLOCK_TAGS or tag == "br":
             self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
@@ -170,16 +175,15 @@ class _TreeBuilder(HTMLParser):
         self.nodes.append(Node(parent, self.nodes[parent].depth + 1, **fields))
 
     def _end_implied(self, tag: str) -> None:
-        for index in range(len(self._open) - 1, 0, -1):
-            if self._open[index].tag == "p" or self._open[index].tag in _ENDED_BY.get(tag, ()):
-                self._close_from(index)
-            elif self._open[index].is_block or self._open[index].tag in _UNSEEN_TAGS:
-                return
+        ended = ("p", *_ENDED_BY.get(tag, ()))
+        while self._open[self._open[-1].scope].tag in ended:
+            self._close_from(self._open[-1].scope)
 
     def _close_from(self, index: int) -> None:
         if self._open[-1].node != self._open[index - 1].node:
             self.end_block()
-        del self._open[index:]
+        while len(self._open) > index:
+            self._places[self._open.pop().tag].pop()
 
 
 def _cue(tag: str, attributes: dict[str, str]) -> Cue:

@@ -17,7 +17,7 @@ from tallymill.llm.models.main_text import (
 )
 from tests.helpers import bag, rows_of
 from tests.llm.helpers import prose, with_clashing_columns
-from tests.llm.layouts import LAYOUTS, page
+from tests.llm.layouts import BLURB, LAYOUTS, LEGAL, MENU, page
 
 # Broken markup that is made up for these tests.
 SHARDS = "<p> </p> <div> </div> <a href=x> </a> <![x <!-- --> <script> </script> < & &#x <li> text"
@@ -98,6 +98,20 @@ def test_odd_pages(extract):
     assert extract([*pages, *pages]) == [*pages.values()] * 2
 
 
+def test_menus_and_footers_of_deep_pages_are_left_out(extract):
+    story = f"{prose(1, 60)}."
+    body = f"""<nav>{MENU}</nav><article><h1>Title</h1><p>{story}</p><p hidden>secret</p>
+        <aside><div><p>{BLURB}</p></div></aside></article><footer><p>{LEGAL}</p></footer>"""
+    pages = [tag * depth + body for tag in ("<font>", "<div>") for depth in (0, 254, 300, 5000)]
+    assert extract(pages) == [f"Title {story}"] * len(pages)
+
+
+def test_links_and_stray_end_tags_are_read_at_any_depth():
+    markup = "<span>" * 20_000 + '<p><a href="/">link</a></i><p>text' * 5000
+    blocks = [(node.text, node.linked) for node in parse_page(markup).nodes if node.text]
+    assert blocks == [("link", 1.0), ("text", 0.0)] * 5000
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(SHARDS.split()) | st.text(max_size=3), max_size=30))
 def test_any_text_parses_to_a_tree(pieces):
