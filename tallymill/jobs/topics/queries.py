@@ -10,7 +10,7 @@ from tallymill.jobs.topics import pacing, records
 from tallymill.jobs.topics.database_load import DatabaseLoad
 from tallymill.plans.reuse import scratch_path
 from tallymill.sources.database import configured_database
-from tallymill.sources.datasets import load
+from tallymill.sources.datasets import dataset_path, load
 from tallymill.streaming import control
 from tallymill.streaming.brokers import RecordFiles, Subscription
 from tallymill.streaming.live import LiveTable
@@ -87,7 +87,8 @@ def topic_rate_limited_intake(
 ) -> DataFrame:
     """The offsets taken in per batch and partition, at no more than 500 records a second each."""
     audit = records.offset_audit(spark, scratch_path(spark, "offset-audit"))
-    pacing.PacedIntake(spark, _archive(data_dir), audit, rate).drain()
+    backlog = RecordFiles(dataset_path(data_dir, "topic_records"))
+    pacing.PacedIntake(spark, backlog, audit, rate).drain()
     return audit.read().withColumn("max_records", F.lit(rate).cast("bigint"))
 
 
